@@ -1,0 +1,33 @@
+"""Spark history and dashboard jobs against their SQL definitions on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from pricetide.plans import dashboard, history
+from pricetide.sql_checks import sql_for
+from tests.conftest import assert_same_rows
+
+JOBS = {
+    "price_changes": history.price_changes,
+    "latest_drop": history.latest_drop,
+    "latest_prices": history.latest_prices,
+    "price_as_of": history.price_as_of,
+    "last_movement": history.last_movement,
+    "delta_log": history.delta_log,
+    "sparkline": history.sparkline,
+    "top_movers": dashboard.top_movers,
+    "activity_feed": dashboard.activity_feed,
+    "dashboard_stats": dashboard.dashboard_stats,
+    "count_tracked": dashboard.count_tracked,
+    "count_price_drops": dashboard.count_price_drops,
+    "watchlist_view": dashboard.watchlist_view,
+    "product_sites": dashboard.product_sites,
+    "orphan_products": dashboard.orphan_products,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, duck, tables_dir, name):
+    df = JOBS[name](spark, tables_dir)
+    assert_same_rows(df, duck, sql_for(name))
