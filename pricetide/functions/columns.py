@@ -82,7 +82,7 @@ def clean_price(c: ColumnOrName, empty_as_zero: bool = True) -> Column:
     a number (two dots, a lone dot) reads as NULL so callers can reject it.
     """
     cleaned = price_text(c)
-    value = F.round(F.try_cast(cleaned, "decimal(38,10)"), 2).cast("decimal(38,2)")
+    value = F.round(cleaned.try_cast("decimal(38,10)"), 2).cast("decimal(38,2)")
     parsed = F.when(price_text_readable(cleaned), value)
     if empty_as_zero:
         return F.when(cleaned == "", F.lit(0).cast("decimal(38,2)")).otherwise(parsed)
@@ -91,7 +91,7 @@ def clean_price(c: ColumnOrName, empty_as_zero: bool = True) -> Column:
 
 def to_money(c: ColumnOrName) -> Column:
     """Narrow a wide decimal to DECIMAL(10,2); NULL when it does not fit."""
-    return F.try_cast(_col(c), "decimal(10,2)")
+    return _col(c).try_cast("decimal(10,2)")
 
 
 # ---------------------------------------------------------------- urls
