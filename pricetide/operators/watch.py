@@ -70,20 +70,19 @@ def _none(v):
     return v
 
 
-def apply_link_commands(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one link's commands in seq order and report outcomes and the final state."""
-    pdf = pdf.sort_values("seq")
-    first = pdf.iloc[0]
-    link = first["link"]
-    init_id = _none(first["init_product_id"])
+def apply_link_commands(rows: list) -> list[dict]:
+    """Apply one link's commands (rows sorted by seq) and report outcomes and the final state."""
+    first = rows[0]
+    link = first.link
+    init_id = _none(first.init_product_id)
     init_id = int(init_id) if init_id is not None else None
     exists, cur_id, is_new = init_id is not None, init_id, False
     initial_deleted = False
     watch: dict[int, tuple] = {}
-    for row in pdf.itertuples(index=False):
+    for row in rows:
         if bool(_none(row.init_watch)):
             watch[int(row.user_id)] = (_none(row.init_target), _none(row.init_notify))
-    others = int(_none(first["init_watchers"]) or 0) - len(watch)
+    others = int(_none(first.init_watchers) or 0) - len(watch)
     created = None
     out = []
 
@@ -91,7 +90,7 @@ def apply_link_commands(pdf: pd.DataFrame) -> pd.DataFrame:
         out.append({"kind": "outcome", "link": link, "seq": seq, "status": status,
                     "product_deleted": deleted})
 
-    for row in pdf.itertuples(index=False):
+    for row in rows:
         seq, user, action = int(row.seq), int(row.user_id), row.action
         known = bool(_none(row.known_user))
         ref = _none(row.ref_product_id)
@@ -155,6 +154,10 @@ def apply_link_commands(pdf: pd.DataFrame) -> pd.DataFrame:
                     "tracked_product_id": cur_id, "price": created["price"], "at": created["at"]})
     if initial_deleted:
         out.append({"kind": "dropped", "link": link, "tracked_product_id": init_id})
+    return out
+
+
+def _frame(out: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(out, columns=[f.name for f in FOLD_OUT.fields])
     for name in ("kind", "link", "status", "product_name"):
         frame[name] = [v if isinstance(v, str) else None for v in frame[name]]
@@ -162,6 +165,26 @@ def apply_link_commands(pdf: pd.DataFrame) -> pd.DataFrame:
     return frame
 
 
+def fold_sorted_partition(batches):
+    """Apply each link's commands; input is clustered by link and sorted by (link, seq).
+
+    A link's commands may span Arrow batches, so the open group is carried
+    from one batch to the next.
+    """
+    group: list = []
+    for pdf in batches:
+        out: list[dict] = []
+        for row in pdf.itertuples(index=False):
+            if group and row.link != group[0].link:
+                out.extend(apply_link_commands(group))
+                group = []
+            group.append(row)
+        if out:
+            yield _frame(out)
+    if group:
+        yield _frame(apply_link_commands(group))
+
+
 def prepare_commands(commands: DataFrame, profile: DataFrame, products: DataFrame,
                      watchlist: DataFrame, actions: tuple[str, ...]) -> DataFrame:
     """Commands of the given kinds, one per seq, keyed by link, with what the fold needs."""
@@ -207,7 +230,10 @@ def apply_commands(commands: DataFrame, profile: DataFrame, products: DataFrame,
     """Apply the commands of the given kinds exactly as if one at a time in seq order."""
     prepared = prepare_commands(commands, profile, products, watchlist, actions)
     routed = prepared.filter(F.col("link").isNotNull())
-    folded = routed.groupBy("link").applyInPandas(apply_link_commands, FOLD_OUT)
+    clustered = routed.repartition("link").sortWithinPartitions("link", "seq")
+    # The fold feeds four outputs; materialise it once (a reliable checkpoint
+    # in the shared checkpoint folder, which also cuts the lineage).
+    folded = clustered.mapInPandas(fold_sorted_partition, FOLD_OUT).checkpoint()
     # Commands whose product id names no product and whose link is unknown.
     orphans = prepared.filter(F.col("link").isNull()).select(
         "seq",
