@@ -83,6 +83,8 @@ def apply_link_commands(rows: list) -> list[dict]:
         if bool(_none(row.init_watch)):
             watch[int(row.user_id)] = (_none(row.init_target), _none(row.init_notify))
     others = int(_none(first.init_watchers) or 0) - len(watch)
+    # Initial watches of commanding users are governed by this fold from now on.
+    governed = list(watch)
     created = None
     out = []
 
@@ -154,6 +156,8 @@ def apply_link_commands(rows: list) -> list[dict]:
                     "tracked_product_id": cur_id, "price": created["price"], "at": created["at"]})
     if initial_deleted:
         out.append({"kind": "dropped", "link": link, "tracked_product_id": init_id})
+    for user in governed:
+        out.append({"kind": "touched", "link": link, "user_id": user, "tracked_product_id": init_id})
     return out
 
 
