@@ -44,6 +44,7 @@ def write_watchlist_csv(rows: DataFrame, path: str) -> None:
     (cells.write.mode("overwrite").partitionBy("user_id")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
