@@ -134,8 +134,8 @@ def keyword_match(query: Column, name: Column, strip_category: bool = True) -> C
     """
     q = query
     if strip_category:
-        q = F.regexp_replace(q, "(?i)^(" + "|".join(CATEGORY_WORDS) + r")\s+", "")
-    words = F.filter(F.split(F.lower(q), r"\s+"), lambda w: F.length(w) >= 2)
+        q = F.regexp_replace(q, "(?iU)^(" + "|".join(CATEGORY_WORDS) + r")\s+", "")
+    words = F.filter(F.split(F.lower(q), r"(?U)\s+"), lambda w: F.length(w) >= 2)
     lowered = F.lower(F.coalesce(name, F.lit("")))
     return (F.size(words) == 0) | F.exists(words, lambda w: F.instr(lowered, w) > 0)
 

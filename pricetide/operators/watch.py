@@ -298,9 +298,21 @@ def final_watchlist(result: CommandResult) -> DataFrame:
         "user_id", "product_link", "target_price", "notify")
 
 
-def write_command_snapshot(spark: SparkSession, result: CommandResult, root: str) -> str:
-    """Publish the three tables together and write the outcomes beside them."""
+def write_command_snapshot(spark: SparkSession, result: CommandResult, root: str,
+                           products: DataFrame | None = None, history: DataFrame | None = None) -> str:
+    """Publish the three tables together and write the outcomes beside them.
+
+    When the previous ``products`` and ``history`` are given, new ids are
+    first checked against them.
+    """
+    from pricetide.operators.ids import check_new_ids
     from pricetide.operators.maintenance import publish_snapshot
+    if products is not None:
+        fresh = result.products.join(products.select("tracked_product_id"), "tracked_product_id", "left_anti")
+        check_new_ids(fresh, products, "tracked_product_id", "tracked_product")
+    if history is not None:
+        fresh = result.history.join(history.select("price_history_id"), "price_history_id", "left_anti")
+        check_new_ids(fresh, history, "price_history_id", "price_history")
     base = publish_snapshot(spark, {"tracked_product": result.products, "watchlist": result.watchlist,
                                     "price_history": result.history}, root)
     result.outcomes.write.mode("overwrite").parquet(os.path.join(base + "_outcomes"))

@@ -95,7 +95,7 @@ def test_command_snapshot_published_together(spark, tables_dir, scratch_dir):
               ("watch_command", "profile", "tracked_product", "watchlist", "price_history")]
     result = watch.apply_commands(*tables, actions=("track",))
     root = os.path.join(scratch_dir, "snapshots")
-    base = watch.write_command_snapshot(spark, result, root)
+    base = watch.write_command_snapshot(spark, result, root, products=tables[2], history=tables[4])
     assert current_snapshot(spark, root) == base
     for name in ("tracked_product", "watchlist", "price_history"):
         assert os.path.isdir(os.path.join(base, name))
@@ -125,3 +125,21 @@ def test_conform_fills_added_columns(spark, tables_dir):
     assert sorted(map(tuple, conform_table(current, "watchlist").collect())) == sorted(map(tuple, current.collect()))
     sessions = conform_table(load_table(spark, tables_dir, "user_session").drop("expired_at"), "user_session")
     assert sessions.filter("expired_at = TIMESTAMP_NTZ'2026-12-08 00:00:00'").count() == sessions.count()
+
+
+def test_maintenance_jobs_write_snapshots(spark, tables_dir, scratch_dir):
+    from pricetide.plans import accounts, search
+    paths = accounts.retention_sweep_job(spark, tables_dir, scratch_dir)
+    report = {r["table_name"]: (r["kept"], r["removed"]) for r in spark.read.parquet(paths["report"]).collect()}
+    for name in ("user_session", "product_search", "scraped_product"):
+        assert spark.read.parquet(paths[name]).count() == report[name][0]
+    paths = accounts.merge_accounts_job(spark, tables_dir, scratch_dir)
+    merged = spark.read.parquet(paths["profile"])
+    names = [r[0] for r in merged.select("username").collect()]
+    assert len(names) == len(set(names))
+    paths = search.store_offers_job(spark, tables_dir, scratch_dir)
+    stored = spark.read.parquet(paths["product_search"])
+    keys = stored.count()
+    assert keys == search.cache_misses(spark, tables_dir).select("term", "filters", "page_number").distinct().count()
+    offers = spark.read.parquet(paths["scraped_product"])
+    assert offers.select("scraped_product_id").distinct().count() == offers.count()
