@@ -9,6 +9,12 @@ import pytest
 
 from pricetide.plans import accounts
 from tests import sequential_model as model
+from tests.conftest import data_dir
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request):
+    return data_dir(request.param)
 
 
 def _records(tables_dir, name):
