@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.columns import history_order_desc, history_order_key, site_of
 from pricetide.operators.history import PRODUCT, ROW_ID, TIME, latest_drop, latest_prices, newest_steps
+from pricetide.operators.ranking import row_number_within
 from pricetide.schemas import DEFAULT_AS_OF
 
 
@@ -130,11 +131,13 @@ def watchlist_view(watchlist: DataFrame, products: DataFrame, history: DataFrame
     prods = products.select(PRODUCT, "product_name", "product_link", "latest_price", "created_at")
     enriched = prods.join(newest, PRODUCT, "left")
     rows = watchlist.select("user_id", PRODUCT, "target_price", "notify").join(enriched, PRODUCT)
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_first(),
-                                              F.col(PRODUCT).asc())
+    # Every watch is numbered, so a user with a very long watchlist is split
+    # across tasks rather than windowed in one.
+    rows = row_number_within(rows, ["user_id"], [F.col("created_at").desc_nulls_first(),
+                                                 F.col(PRODUCT).asc()], "rank")
     zero = F.lit(0).cast("decimal(10,2)")
     return rows.select(
-        "user_id", F.row_number().over(w).cast("int").alias("rank"), PRODUCT, "product_name",
+        "user_id", "rank", PRODUCT, "product_name",
         "product_link",
         F.coalesce("_newest", "latest_price", zero).alias("price"),
         F.coalesce("latest_price", zero).alias("latest_price"),

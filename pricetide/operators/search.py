@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.columns import history_order_key, site_of, strip_unicode, to_money
 from pricetide.operators.offers import KEY, validated_offers
+from pricetide.operators.ranking import row_number_within
 from pricetide.schemas import DEFAULT_AS_OF, SORT_MODES
 
 OFFER_FIELDS = ("name", "rating", "price", "description", "link", "image", "source_rank", "position")
@@ -87,14 +88,18 @@ def latest_search(searches: DataFrame) -> DataFrame:
 
 
 def key_offers(searches: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every cached offer with its search key, ranked within the key by the key's mode."""
+    """Every cached offer with its search key, ranked within the key by the key's mode.
+
+    A popular term gathers the offers of all its search rows under one key,
+    so the ranking uses :func:`row_number_within`, which splits a large key
+    over many tasks instead of one window partition.
+    """
     keyed = offers.join(
         searches.select("product_search_id", F.col("searched_product_name").alias("term")),
         "product_search_id")
-    w = Window.partitionBy(*KEY).orderBy(
-        *mode_order(F.col("filters"), [F.col("source_rank"), F.col("position"),
-                                       F.col("scraped_product_id")]))
-    return keyed.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = mode_order(F.col("filters"), [F.col("source_rank"), F.col("position"),
+                                          F.col("scraped_product_id")])
+    return row_number_within(keyed, list(KEY), order, "rank")
 
 
 def cached_answers(requests: DataFrame, searches: DataFrame, offers: DataFrame) -> DataFrame:
@@ -280,10 +285,12 @@ def search_results_page(requests: DataFrame, searches: DataFrame, offers: DataFr
     view = view.withColumn("source_site", site_of("product_link"))
     kept = view.join(expanded, "request_id").filter(
         keyword_match(F.col("query"), F.col("product_name"), True))
-    w = Window.partitionBy("request_id").orderBy("rank")
-    counted = Window.partitionBy("request_id")
-    out = kept.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
-        "has_more", F.count(F.lit(1)).over(counted) >= 10)
+    # A request on a popular term keeps many offers: renumber and count them
+    # without sending one request's rows through a single window task.
+    renumbered = row_number_within(kept.withColumnRenamed("rank", "_old_rank"), ["request_id"],
+                                   [F.col("_old_rank").asc()], "rank")
+    counts = kept.groupBy("request_id").agg((F.count(F.lit(1)) >= 10).alias("has_more"))
+    out = renumbered.join(counts, "request_id")
     return out.select("request_id", "rank", "product_name", "rating", "price", "product_link",
                       "image_url", "source_site", "description", "has_more")
 
