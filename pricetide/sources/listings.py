@@ -86,6 +86,7 @@ def json_listing_offers(raw_page: DataFrame, store_source: DataFrame) -> tuple[D
 
 _RAW_ITEM = T.StructType([
     T.StructField("page_id", T.LongType()),
+    T.StructField("platform", T.StringType()),
     T.StructField("position", T.IntegerType()),
     T.StructField("name", T.StringType()),
     T.StructField("href", T.StringType()),
@@ -157,29 +158,31 @@ def read_odoo_forms(body: str) -> list[tuple]:
 _CARD_READERS = {"woo": read_woo_cards, "odoo": read_odoo_forms}
 
 
-def _card_reader(platform: str):
-    read = _CARD_READERS[platform]
+def _read_cards(batches):
     names = [f.name for f in _RAW_ITEM.fields]
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for pid, body in zip(pdf["page_id"], pdf["body"]):
-                for pos, (name, href, price_text, img) in enumerate(read(body)):
-                    rows.append((pid, pos, name, href, price_text, img))
-            yield pd.DataFrame(rows, columns=names)
-    return run
-
-
-def html_listing_offers(raw_page: DataFrame, store_source: DataFrame, platform: str) -> DataFrame:
-    """Offers of a WooCommerce or Odoo shop's listing pages; prices kept wide."""
-    shop = shop_of(load_shops(store_source), platform)
-    pages = listing_pages(raw_page, shop).select("page_id", "body")
-    raw = pages.mapInPandas(_card_reader(platform), _RAW_ITEM)
+    for pdf in batches:
+        rows = []
+        for pid, platform, body in zip(pdf["page_id"], pdf["platform"], pdf["body"]):
+            for pos, (name, href, price_text, img) in enumerate(_CARD_READERS[platform](body)):
+                rows.append((pid, platform, pos, name, href, price_text, img))
+        yield pd.DataFrame(rows, columns=names)
+
+
+def html_listing_offers(raw_page: DataFrame, store_source: DataFrame,
+                        platforms: tuple[str, ...] = ("woo", "odoo")) -> DataFrame:
+    """Offers of the HTML shops' listing pages, all read in one pass; prices kept wide."""
+    shops = [shop_of(load_shops(store_source), p) for p in platforms]
+    shops = [s for s in shops if s is not None]
+    known = F.col("source").isin(*[s["source"] for s in shops]) if shops else F.lit(False)
+    pages = with_block_flags(raw_page.filter((F.col("kind") == "listing") & known)).filter("usable")
+    platform, base = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for shop in shops:
+        platform = F.when(F.col("source") == shop["source"], F.lit(shop["platform"])).otherwise(platform)
+        base = F.when(F.col("platform") == shop["platform"], F.lit(shop["base_url"])).otherwise(base)
+    raw = pages.select("page_id", platform.alias("platform"), "body").mapInPandas(_read_cards, _RAW_ITEM)
     price = F.coalesce(clean_price("price_text"), F.lit(0).cast("decimal(38,2)"))
-    base = F.lit(shop["base_url"])
     offers = raw.select(
-        "page_id", "position", "name", F.lit(0.0).alias("rating"), price.alias("price"),
+        "page_id", "platform", "position", "name", F.lit(0.0).alias("rating"), price.alias("price"),
         absolute_url("href", base).alias("link"), absolute_url("img", base).alias("image"),
         F.col("name").alias("description"))
     return offers.dropDuplicates(["page_id", "position"])
@@ -196,17 +199,15 @@ def extract_json_listing(raw_page: DataFrame, store_source: DataFrame) -> DataFr
 
 def extract_woo_listing(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
     """One offer per WooCommerce product card of the shop's usable listing pages."""
-    return _narrow(html_listing_offers(raw_page, store_source, "woo"))
+    return _narrow(html_listing_offers(raw_page, store_source, ("woo",)))
 
 
 def extract_odoo_listing(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
     """One offer per Odoo product form (or fallback container) of usable listing pages."""
-    return _narrow(html_listing_offers(raw_page, store_source, "odoo"))
+    return _narrow(html_listing_offers(raw_page, store_source, ("odoo",)))
 
 
 def listing_offers(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
     """Offers of every shop's listing pages with ``platform``; prices kept wide."""
     json_offers = json_listing_offers(raw_page, store_source)[0].withColumn("platform", F.lit("json"))
-    woo = html_listing_offers(raw_page, store_source, "woo").withColumn("platform", F.lit("woo"))
-    odoo = html_listing_offers(raw_page, store_source, "odoo").withColumn("platform", F.lit("odoo"))
-    return json_offers.unionByName(woo).unionByName(odoo)
+    return json_offers.unionByName(html_listing_offers(raw_page, store_source))
