@@ -74,13 +74,23 @@ def price_text_readable(cleaned: ColumnOrName) -> Column:
     return _col(cleaned).rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$")
 
 
-def clean_price(c: ColumnOrName, empty_as_zero: bool = True) -> Column:
+def clean_price(c: ColumnOrName, empty_as_zero: bool = True, strict: bool = False) -> Column:
     """Read a price text as DECIMAL(38,2): keep digits and dots, round half up to cents.
 
     ``Rs. 1,500`` reads as 0.15 because the abbreviation's dot is kept.  Empty
     text reads as 0 (or NULL when ``empty_as_zero`` is false); text that is not
     a number (two dots, a lone dot) reads as NULL so callers can reject it.
+
+    With ``strict`` the first number in the text is read instead, commas as
+    digit grouping: ``Rs. 1,500.00`` gives 1500.00 and ``1,000 - 2,000`` 1000.00.
     """
+    if strict:
+        first = F.regexp_extract(ascii_digits(c), r"([0-9][0-9,]*(\.[0-9]+)?)", 1)
+        number = F.regexp_replace(first, ",", "")
+        value = F.round(number.try_cast("decimal(38,10)"), 2).cast("decimal(38,2)")
+        if empty_as_zero:
+            return F.when(number == "", F.lit(0).cast("decimal(38,2)")).otherwise(value)
+        return F.when(number != "", value)
     cleaned = price_text(c)
     value = F.round(cleaned.try_cast("decimal(38,10)"), 2).cast("decimal(38,2)")
     parsed = F.when(price_text_readable(cleaned), value)
@@ -133,6 +143,12 @@ def abs_pct_or_zero(delta: ColumnOrName, base: ColumnOrName) -> Column:
     return F.when(b > 0, pct_one_decimal(F.abs(_col(delta)), b)).otherwise(F.lit(0.0))
 
 
+def discount_amount(list_price: ColumnOrName, price: ColumnOrName, clamp: bool = True) -> Column:
+    """List price minus price; floored at 0 unless ``clamp`` is false (Odoo keeps negatives)."""
+    diff = _col(list_price) - _col(price)
+    return F.greatest(F.lit(0).cast("decimal(38,2)"), diff) if clamp else diff
+
+
 # ---------------------------------------------------------------- display texts
 
 def indian_money(amount: ColumnOrName) -> Column:

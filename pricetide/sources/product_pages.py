@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricetide.functions.columns import clean_price, to_money
+from pricetide.functions.columns import clean_price, discount_amount, to_money
 from pricetide.sources.html_tree import parse_html, tag_is
 from pricetide.sources.pages import load_shops, route_url, with_block_flags
 
@@ -198,12 +198,13 @@ def finish_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     struck = clean_price("list_text", empty_as_zero=False)
     whole = clean_price("block_text", empty_as_zero=False)
     woo_price = F.when(~has_block, zero).when(paired, sale).otherwise(whole)
-    woo_discount = F.when(has_block & paired, F.greatest(zero, struck - sale)).otherwise(zero)
+    woo_discount = F.when(has_block & paired, discount_amount(struck, sale)).otherwise(zero)
     woo_bad = has_block & F.when(paired, sale.isNull() | struck.isNull()).otherwise(whole.isNull())
     # Odoo
     shown = F.when(has_block, clean_price("price_text")).otherwise(zero)
     listed = clean_price("list_text")
-    odoo_discount = F.when(F.col("list_text").isNotNull(), listed - shown).otherwise(zero)
+    odoo_discount = F.when(F.col("list_text").isNotNull(),
+                           discount_amount(listed, shown, clamp=False)).otherwise(zero)
     odoo_bad = shown.isNull() | (F.col("list_text").isNotNull() & listed.isNull())
 
     price = (F.when(platform == "json", ld_price).when(platform == "woo", woo_price)

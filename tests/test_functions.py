@@ -32,6 +32,10 @@ def test_clean_price_cases(spark):
     for text, want in cases.items():
         assert _one(spark, clean_price(F.col("v")), text) == want, text
     assert _one(spark, clean_price(F.col("v"), empty_as_zero=False), "Call us") is None
+    strict = {"Rs. 1,500.00": Decimal("1500.00"), "1,000 - 2,000": Decimal("1000.00"), "Call us": Decimal("0.00"),
+              "१,२३४.५": Decimal("1234.50")}
+    for text, want in strict.items():
+        assert _one(spark, clean_price(F.col("v"), strict=True), text) == want, text
 
 
 def test_site_of_cases(spark):
