@@ -36,6 +36,13 @@ def history_order_key(recorded_at: ColumnOrName = "recorded_at",
     return F.struct(rt.isNull().alias("t_null"), rt.alias("t"), _col(row_id).alias("id"))
 
 
+# ---------------------------------------------------------------- literals
+
+def ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive ``datetime``, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 # ---------------------------------------------------------------- text helpers
 
 def strip_unicode(c: ColumnOrName) -> Column:

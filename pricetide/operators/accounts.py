@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.columns import ntz
+
 from pricetide.functions.columns import strip_unicode
 from pricetide.schemas import DEFAULT_AS_OF
 
@@ -21,7 +23,7 @@ PROFILE_FIELDS = ("full_name", "email", "phone_number")
 
 
 def _ts(value: _dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def profile_view(profile: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.columns import ntz
+
 from pricetide.functions.columns import history_order_desc, history_order_key, site_of
 from pricetide.operators.history import PRODUCT, ROW_ID, TIME, latest_drop, latest_prices, newest_steps
 from pricetide.operators.ranking import row_number_within
@@ -22,7 +24,7 @@ from pricetide.schemas import DEFAULT_AS_OF
 
 
 def _ts(value: _dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def product_sites(products: DataFrame) -> DataFrame:

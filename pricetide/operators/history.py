@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.columns import (
     abs_pct_or_zero, day_label, history_order_desc, history_order_key, indian_money,
-    iso_timestamp, pct_one_decimal,
+    iso_timestamp, ntz, pct_one_decimal,
 )
 
 PRODUCT = "tracked_product_id"
@@ -102,7 +102,7 @@ def latest_prices(history: DataFrame) -> DataFrame:
 
 def price_as_of(history: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """Each product's last observation strictly before ``cutoff`` (NULL times never qualify)."""
-    before = history.filter(F.col(TIME) < F.lit(cutoff).cast("timestamp_ntz"))
+    before = history.filter(F.col(TIME) < ntz(cutoff))
     last = before.groupBy(PRODUCT).agg(
         F.max_by(F.struct(ROW_ID, "price", TIME), history_order_key()).alias("p"))
     return last.select(PRODUCT, f"p.{ROW_ID}", "p.price", f"p.{TIME}")

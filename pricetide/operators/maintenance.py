@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.functions.columns import ntz
+
 from pricetide.schemas import DEFAULT_AS_OF
 
 
@@ -19,7 +21,7 @@ def purge_search_cache(searches: DataFrame, offers: DataFrame, as_of: _dt.dateti
     A NULL creation time is kept.  Offers are kept by a semi-join on the
     removed searches' complement, so orphans of other causes stay untouched.
     """
-    cutoff = F.lit(as_of - ttl).cast("timestamp_ntz")
+    cutoff = ntz(as_of - ttl)
     removed = searches.filter(F.coalesce(F.col("created_at") < cutoff, F.lit(False)))
     kept = searches.filter(~F.coalesce(F.col("created_at") < cutoff, F.lit(False)))
     kept_offers = offers.join(removed.select("product_search_id"), "product_search_id", "left_anti")

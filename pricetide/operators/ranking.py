@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.session import reliable_checkpoint
+
 
 def _column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,9 +35,9 @@ def row_number_within(df: DataFrame, group: list[str], order: list[Column], name
     # Partition ids and positions must be identical in both uses below, so the
     # placed rows are materialised once (a reliable checkpoint in the shared
     # checkpoint folder) instead of being recomputed per branch.
-    placed = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())).checkpoint()
+    placed = reliable_checkpoint(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                                 .withColumn("_pid", F.spark_partition_id())
+                                 .withColumn("_pos", F.monotonically_increasing_id()))
     keys = [f"_g{i}" for i in range(len(group))]
     runs = placed.groupBy(F.col("_pid").alias("_rpid"), *[F.col(g).alias(k) for g, k in zip(group, keys)]) \
         .agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_len"))

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.columns import history_order_key, site_of, strip_unicode, to_money
+from pricetide.functions.columns import history_order_key, ntz, site_of, strip_unicode, to_money
 from pricetide.operators.offers import KEY, validated_offers
 from pricetide.operators.ranking import row_number_within
 from pricetide.schemas import DEFAULT_AS_OF, SORT_MODES
@@ -253,7 +253,7 @@ def store_offers(requests: DataFrame, searches: DataFrame, offers: DataFrame,
     new_searches = misses.select(
         new_search_id(F.col("term"), F.col("filters"), F.col("page_number"), as_of).alias("product_search_id"),
         F.col("term").alias("searched_product_name"),
-        F.lit(as_of).cast("timestamp_ntz").alias("created_at"), "filters", "page_number")
+        ntz(as_of).alias("created_at"), "filters", "page_number")
     good = validated_offers(raw_page, store_source).filter("good")
     stored = new_searches.join(
         good.withColumnRenamed("term", "searched_product_name"),

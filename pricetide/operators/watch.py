@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricetide.session import reliable_checkpoint
+
 ID_MASK = 0x7FFFFFFFFFFFFFFF
 PRICE_LIMIT = Decimal(100_000_000)
 PLAIN_PRICE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
@@ -237,7 +239,7 @@ def apply_commands(commands: DataFrame, profile: DataFrame, products: DataFrame,
     clustered = routed.repartition("link").sortWithinPartitions("link", "seq")
     # The fold feeds four outputs; materialise it once (a reliable checkpoint
     # in the shared checkpoint folder, which also cuts the lineage).
-    folded = clustered.mapInPandas(fold_sorted_partition, FOLD_OUT).checkpoint()
+    folded = reliable_checkpoint(clustered.mapInPandas(fold_sorted_partition, FOLD_OUT))
     # Commands whose product id names no product and whose link is unknown.
     orphans = prepared.filter(F.col("link").isNull()).select(
         "seq",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from pricetide.operators import accounts as acc
 from pricetide.operators import maintenance as mnt
 from pricetide.operators import watch
+from pricetide.operators.ids import check_new_ids
 from pricetide.schemas import DEFAULT_AS_OF
+from pricetide.session import reliable_checkpoint
 from pricetide.sources.tables import conform_table, load_table
 
 
@@ -40,11 +43,9 @@ def merge_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_accounts_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Append accepted sign-ups to a new profile snapshot and write one outcome per sign-up."""
-    import os
-    from pricetide.operators.ids import check_new_ids
     profile = _t(spark, tables_dir, "profile")
     accepted, outcomes = acc.merge_accounts(_t(spark, tables_dir, "account_event"), profile)
-    accepted = accepted.checkpoint()
+    accepted = reliable_checkpoint(accepted)
     check_new_ids(accepted, profile, "user_id", "profile")
     paths = {"profile": os.path.join(out_dir, "profile"), "outcomes": os.path.join(out_dir, "signup_outcome")}
     profile.unionByName(acc.new_profile_rows(accepted)).write.mode("overwrite").parquet(paths["profile"])
@@ -126,7 +127,6 @@ def _write(df: DataFrame, path: str) -> str:
 def purge_sessions_job(spark: SparkSession, tables_dir: str, out_dir: str,
                        as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, str]:
     """Write the kept sessions as the new snapshot and the purged ones apart."""
-    import os
     kept, purged = acc.purge_sessions(_t(spark, tables_dir, "user_session"), as_of)
     return {"user_session": _write(kept, os.path.join(out_dir, "user_session")),
             "purged": _write(purged, os.path.join(out_dir, "user_session_purged"))}
@@ -136,7 +136,6 @@ def retention_sweep_job(spark: SparkSession, tables_dir: str, out_dir: str,
                         as_of: _dt.datetime = DEFAULT_AS_OF,
                         ttl: _dt.timedelta = _dt.timedelta(0)) -> dict[str, str]:
     """Write new snapshots of the sessions and the search cache, and the kept/removed report."""
-    import os
     kept_sessions, _ = acc.purge_sessions(_t(spark, tables_dir, "user_session"), as_of)
     kept_searches, kept_offers = mnt.purge_search_cache(_t(spark, tables_dir, "product_search"),
                                                         _t(spark, tables_dir, "scraped_product"), as_of, ttl)
@@ -149,7 +148,6 @@ def retention_sweep_job(spark: SparkSession, tables_dir: str, out_dir: str,
 
 def cascade_delete_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write the surviving rows of each child table as its new snapshot."""
-    import os
     t = {n: _t(spark, tables_dir, n) for n in (
         "product_search", "scraped_product", "profile", "tracked_product", "watchlist", "price_history")}
     kept = mnt.cascade_delete(t["product_search"], t["scraped_product"], t["profile"],
@@ -158,7 +156,6 @@ def cascade_delete_job(spark: SparkSession, tables_dir: str, out_dir: str) -> di
 
 
 def patch_watchlist_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    import os
     watchlist, outcomes = watch.patch_watchlist(_t(spark, tables_dir, "watch_command"),
                                                 _t(spark, tables_dir, "watchlist"))
     return {"watchlist": _write(watchlist, os.path.join(out_dir, "watchlist")),
@@ -166,7 +163,6 @@ def patch_watchlist_job(spark: SparkSession, tables_dir: str, out_dir: str) -> d
 
 
 def patch_profiles_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    import os
     profile, outcomes = acc.patch_profiles(_t(spark, tables_dir, "account_event"), _t(spark, tables_dir, "profile"))
     return {"profile": _write(profile, os.path.join(out_dir, "profile")),
             "outcomes": _write(outcomes, os.path.join(out_dir, "profile_update_outcome"))}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricetide.operators import collect as collect_ops
 from pricetide.operators import dashboard
 from pricetide.schemas import DEFAULT_AS_OF
+from pricetide.session import reliable_checkpoint
 from pricetide.sources.tables import load_table
 
 _MAX_ID = 2**63 - 1
@@ -45,7 +46,7 @@ def _collected(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_dashboards(spark: SparkSession, tables_dir: str,
                        as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Dashboard stats of every user after adding the newly collected observations."""
-    rows = _collected(spark, tables_dir).checkpoint()
+    rows = reliable_checkpoint(_collected(spark, tables_dir))
     history = extend_history(load_table(spark, tables_dir, "price_history"), rows)
     return dashboard.dashboard_stats(load_table(spark, tables_dir, "profile"),
                                      load_table(spark, tables_dir, "watchlist"), history, as_of)
@@ -54,7 +55,7 @@ def refresh_dashboards(spark: SparkSession, tables_dir: str,
 def refresh_dashboards_job(spark: SparkSession, tables_dir: str, out_dir: str,
                            as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, str]:
     """Write the extended history once, then the three dashboard tables computed from it."""
-    rows = _collected(spark, tables_dir).checkpoint()
+    rows = reliable_checkpoint(_collected(spark, tables_dir))
     extended = extend_history(load_table(spark, tables_dir, "price_history"), rows)
     paths = {name: os.path.join(out_dir, name) for name in
              ("price_history", "dashboard_stats", "top_movers", "activity_feed")}

@@ -6,11 +6,14 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.operators import offers as offer_ops
+from pricetide.operators.ids import check_new_ids
 from pricetide.operators import search as ops
 from pricetide.schemas import DEFAULT_AS_OF
 from pricetide.sources.pages import load_shops
+from pricetide.session import reliable_checkpoint
 from pricetide.sources.tables import load_table
 
 
@@ -109,21 +112,18 @@ def approx_term_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_offers_job(spark: SparkSession, tables_dir: str, out_dir: str,
                      as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, str]:
     """Append one search row per distinct missed key and its good offers (with new unique ids)."""
-    from pyspark.sql import functions as F
-
-    from pricetide.operators.ids import check_new_ids
     searches = _t(spark, tables_dir, "product_search")
     offers = _t(spark, tables_dir, "scraped_product")
     new_searches, new_offers = ops.store_offers(_t(spark, tables_dir, "search_request"), searches, offers,
                                                 _t(spark, tables_dir, "raw_page"),
                                                 _t(spark, tables_dir, "store_source"), as_of)
-    new_searches = new_searches.checkpoint()
+    new_searches = reliable_checkpoint(new_searches)
     check_new_ids(new_searches, searches, "product_search_id", "product_search")
-    rows = new_offers.select(
+    rows = reliable_checkpoint(new_offers.select(
         F.xxhash64(F.lit("scraped_product"), "product_search_id", "source_rank", "position")
         .bitwiseAND(F.lit(ops.ID_MASK)).alias("scraped_product_id"),
         "product_search_id", "page_number", "filters", "name", "rating", "price", "description", "link",
-        "image", "source_rank", "position").checkpoint()
+        "image", "source_rank", "position"))
     check_new_ids(rows, offers, "scraped_product_id", "scraped_product")
     paths = {"product_search": os.path.join(out_dir, "product_search"),
              "scraped_product": os.path.join(out_dir, "scraped_product")}

@@ -64,3 +64,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    Used where a result is read more than once and must not be recomputed
+    differently (or at all) after a lost executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

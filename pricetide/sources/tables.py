@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from pricetide.functions.columns import ntz
 from pyspark.sql import types as T
 
 from pricetide.schemas import ADDED_COLUMNS, DEFAULT_AS_OF, TABLE_SCHEMAS
@@ -59,7 +61,7 @@ def load_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 
 
 def _ts(value: _dt.datetime) -> Column:
-    return F.lit(value).cast(T.TimestampNTZType())
+    return ntz(value)
 
 
 def conform_table(df: DataFrame, name: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
