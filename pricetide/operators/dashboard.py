@@ -148,15 +148,6 @@ def watchlist_view(watchlist: DataFrame, products: DataFrame, history: DataFrame
         site_of("product_link").alias("source_site"))
 
 
-def user_overview(profile: DataFrame, view: DataFrame) -> DataFrame:
-    """Per profile, its watchlist view rows as one ordered array (empty when nothing is watched)."""
-    item = F.struct(*[F.col(c) for c in view.columns if c != "user_id"])
-    grouped = view.groupBy("user_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
-    return profile.select("user_id", "username").join(grouped, "user_id", "left").select(
-        "user_id", "username",
-        F.coalesce("items", F.array().cast(grouped.schema["items"].dataType)).alias("items"))
-
-
 def orphan_products(products: DataFrame, watchlist: DataFrame, history: DataFrame) -> DataFrame:
     """Tracked products nobody watches, with the number of their observations."""
     orphans = products.join(watchlist.select(PRODUCT), PRODUCT, "left_anti")
