@@ -111,23 +111,33 @@ def approx_term_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_offers_job(spark: SparkSession, tables_dir: str, out_dir: str,
                      as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, str]:
-    """Append one search row per distinct missed key and its good offers (with new unique ids)."""
+    """Append one search row per distinct missed key and its good offers (with new unique ids).
+
+    Ids derive from the key and ``as_of``; rows an earlier (possibly
+    interrupted) run already appended under ``out_dir`` are skipped, so a
+    re-run appends nothing twice.
+    """
     searches = _t(spark, tables_dir, "product_search")
     offers = _t(spark, tables_dir, "scraped_product")
+    paths = {"product_search": os.path.join(out_dir, "product_search"),
+             "scraped_product": os.path.join(out_dir, "scraped_product")}
     new_searches, new_offers = ops.store_offers(_t(spark, tables_dir, "search_request"), searches, offers,
                                                 _t(spark, tables_dir, "raw_page"),
                                                 _t(spark, tables_dir, "store_source"), as_of)
-    new_searches = reliable_checkpoint(new_searches)
-    check_new_ids(new_searches, searches, "product_search_id", "product_search")
-    rows = reliable_checkpoint(new_offers.select(
+    rows = new_offers.select(
         F.xxhash64(F.lit("scraped_product"), "product_search_id", "source_rank", "position")
         .bitwiseAND(F.lit(ops.ID_MASK)).alias("scraped_product_id"),
         "product_search_id", "page_number", "filters", "name", "rating", "price", "description", "link",
-        "image", "source_rank", "position"))
+        "image", "source_rank", "position")
+    new_searches = new_searches.select("product_search_id", "searched_product_name", "created_at")
+    if os.path.isdir(paths["product_search"]):
+        done = spark.read.parquet(paths["product_search"]).select("product_search_id")
+        new_searches = new_searches.join(done, "product_search_id", "left_anti")
+        rows = rows.join(done, "product_search_id", "left_anti")
+    new_searches = reliable_checkpoint(new_searches)
+    check_new_ids(new_searches, searches, "product_search_id", "product_search")
+    rows = reliable_checkpoint(rows)
     check_new_ids(rows, offers, "scraped_product_id", "scraped_product")
-    paths = {"product_search": os.path.join(out_dir, "product_search"),
-             "scraped_product": os.path.join(out_dir, "scraped_product")}
-    new_searches.select("product_search_id", "searched_product_name", "created_at") \
-        .write.mode("append").parquet(paths["product_search"])
+    new_searches.write.mode("append").parquet(paths["product_search"])
     rows.write.mode("append").parquet(paths["scraped_product"])
     return paths

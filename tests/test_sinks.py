@@ -143,3 +143,6 @@ def test_maintenance_jobs_write_snapshots(spark, tables_dir, scratch_dir):
     assert keys == search.cache_misses(spark, tables_dir).select("term", "filters", "page_number").distinct().count()
     offers = spark.read.parquet(paths["scraped_product"])
     assert offers.select("scraped_product_id").distinct().count() == offers.count()
+    search.store_offers_job(spark, tables_dir, scratch_dir)
+    assert spark.read.parquet(paths["product_search"]).count() == keys
+    assert spark.read.parquet(paths["scraped_product"]).count() == offers.count()
