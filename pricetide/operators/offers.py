@@ -71,11 +71,16 @@ def validate_offers(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
     return validated_offers(raw_page, store_source).select(*KEY, "pool_rank", "good", "reject_reason")
 
 
-def write_validated_offers(validated: DataFrame, out_dir: str) -> None:
-    """Good offers and rejected offers (with reason) into separate folders."""
-    validated.filter("good").drop("good", "reject_reason").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "offer_good"))
-    validated.filter("NOT good").write.mode("overwrite").parquet(os.path.join(out_dir, "offer_reject"))
+def write_validated_offers(validated: DataFrame, out_dir: str) -> dict[str, str]:
+    """Good offers and rejected offers (with reason) into separate folders, in one pass.
+
+    The pooled offers are extracted from page bodies, so they are written
+    once, partitioned by ``good``: ``good=true`` holds the storable offers and
+    ``good=false`` the rejects with their reason.
+    """
+    root = os.path.join(out_dir, "validated_offers")
+    validated.write.mode("overwrite").partitionBy("good").parquet(root)
+    return {"good": os.path.join(root, "good=true"), "rejects": os.path.join(root, "good=false")}
 
 
 def normalize_offers(offers: DataFrame) -> DataFrame:

@@ -72,6 +72,13 @@ def validate_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offer_ops.validate_offers(_t(spark, tables_dir, "raw_page"), _t(spark, tables_dir, "store_source"))
 
 
+def validate_offers_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write pooled offers split into storable ones and rejects with their reason."""
+    return offer_ops.write_validated_offers(
+        offer_ops.validated_offers(_t(spark, tables_dir, "raw_page"), _t(spark, tables_dir, "store_source")),
+        out_dir)
+
+
 def normalize_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offer_ops.normalize_offers(_t(spark, tables_dir, "scraped_product"))
 

@@ -101,9 +101,12 @@ def ingest_raw_pages(pages: DataFrame) -> DataFrame:
 
 
 def write_ingested_pages(ingested: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write usable pages to a clean table and the others, with reason, to quarantine."""
-    clean = os.path.join(out_dir, "raw_page_clean")
-    quarantine = os.path.join(out_dir, "raw_page_quarantine")
-    ingested.filter("usable").drop("usable", "reason").write.mode("overwrite").parquet(clean)
-    ingested.filter("NOT usable").write.mode("overwrite").parquet(quarantine)
-    return {"clean": clean, "quarantine": quarantine}
+    """Write usable pages to a clean table and the others, with reason, to quarantine.
+
+    One pass: the rows are written once, partitioned by ``usable``, so the
+    de-duplication of page bodies is not repeated per destination.  The clean
+    table is ``usable=true`` and the quarantine folder ``usable=false``.
+    """
+    root = os.path.join(out_dir, "raw_page_ingested")
+    ingested.write.mode("overwrite").partitionBy("usable").parquet(root)
+    return {"clean": os.path.join(root, "usable=true"), "quarantine": os.path.join(root, "usable=false")}

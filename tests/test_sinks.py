@@ -146,3 +146,27 @@ def test_maintenance_jobs_write_snapshots(spark, tables_dir, scratch_dir):
     search.store_offers_job(spark, tables_dir, scratch_dir)
     assert spark.read.parquet(paths["product_search"]).count() == keys
     assert spark.read.parquet(paths["scraped_product"]).count() == offers.count()
+
+
+def test_ingest_splits_clean_and_quarantine(spark, tables_dir, scratch_dir):
+    from pricetide.plans import pages as page_jobs
+    paths = page_jobs.ingest_raw_pages_job(spark, tables_dir, scratch_dir)
+    clean = spark.read.parquet(paths["clean"])
+    quarantine = spark.read.parquet(paths["quarantine"])
+    flags = page_jobs.flag_blocked_pages(spark, tables_dir)
+    assert clean.count() == flags.filter("usable").count()
+    assert quarantine.count() == flags.filter("NOT usable").count()
+    assert quarantine.filter("reason IS NULL").count() == 0
+    raw = pq.read_table(os.path.join(tables_dir, "raw_page.parquet")).to_pylist()
+    bodies = {r["page_id"]: r["body"] for r in raw}
+    assert all(bodies[r["page_id"]] == r["body"] for r in clean.select("page_id", "body").collect())
+
+
+def test_validated_offers_written_apart(spark, tables_dir, scratch_dir):
+    from pricetide.plans import search as search_jobs
+    paths = search_jobs.validate_offers_job(spark, tables_dir, scratch_dir)
+    verdicts = search_jobs.validate_offers(spark, tables_dir)
+    assert spark.read.parquet(paths["good"]).count() == verdicts.filter("good").count()
+    rejects = spark.read.parquet(paths["rejects"])
+    assert rejects.count() == verdicts.filter("NOT good").count()
+    assert rejects.filter("reject_reason IS NULL").count() == 0
