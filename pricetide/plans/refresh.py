@@ -17,23 +17,28 @@ from pricetide.sources.tables import load_table
 _MAX_ID = 2**63 - 1
 
 
-def extend_history(history: DataFrame, rows: DataFrame) -> DataFrame:
-    """Append collected rows with ids above every existing id, so they sort after equal times.
+def number_new_rows(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """Collected rows as history rows (keeping ``page_id``) with ids above every existing id.
 
-    New id = max existing id + 1 + (page_id - smallest new page_id): distinct
-    and deterministic under re-execution.  The two bounds are scalar
-    aggregates read on the driver.
+    New id = max existing id + 1 + (page_id - smallest new page_id): distinct,
+    deterministic under re-execution, and larger than every existing id, so
+    new rows sort after existing rows with an equal time.  The two bounds are
+    scalar aggregates read on the driver.
     """
     top = history.agg(F.max("price_history_id")).first()[0] or 0
     low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
     if low is None:
-        return history
+        low = high = 0
     if top + 1 + (high - low) > _MAX_ID:
         raise OverflowError("no room for new observation ids above the existing ones")
-    new = rows.select(
+    return rows.select(
         (F.col("page_id") + F.lit(top + 1 - low)).alias("price_history_id"),
-        "tracked_product_id", "price", "discount", "recorded_at")
-    return history.unionByName(new)
+        "tracked_product_id", "price", "discount", "recorded_at", "page_id")
+
+
+def extend_history(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The history with the collected rows appended (see :func:`number_new_rows`)."""
+    return history.unionByName(number_new_rows(history, rows).drop("page_id"))
 
 
 def _collected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,14 +59,25 @@ def refresh_dashboards(spark: SparkSession, tables_dir: str,
 
 def refresh_dashboards_job(spark: SparkSession, tables_dir: str, out_dir: str,
                            as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, str]:
-    """Write the extended history once, then the three dashboard tables computed from it."""
-    rows = reliable_checkpoint(_collected(spark, tables_dir))
-    extended = extend_history(load_table(spark, tables_dir, "price_history"), rows)
+    """Append the new observations (partitioned by day), then write the three dashboard tables.
+
+    Only newly collected rows are written to ``out_dir/price_history`` (with
+    their ``page_id``, so pages collected by an earlier run are skipped); the
+    dashboards read the stored history together with everything appended,
+    so the history itself is never rewritten.
+    """
     paths = {name: os.path.join(out_dir, name) for name in
              ("price_history", "dashboard_stats", "top_movers", "activity_feed")}
-    (extended.withColumn("day", F.to_date("recorded_at"))
-     .write.mode("overwrite").partitionBy("day").parquet(paths["price_history"]))
-    history = spark.read.parquet(paths["price_history"]).drop("day")
+    base = load_table(spark, tables_dir, "price_history")
+    earlier = spark.read.parquet(paths["price_history"]) if os.path.isdir(paths["price_history"]) else None
+    current = base if earlier is None else base.unionByName(earlier.select(*base.columns))
+    rows = _collected(spark, tables_dir)
+    if earlier is not None:
+        rows = rows.join(earlier.select("page_id"), "page_id", "left_anti")
+    fresh = number_new_rows(current, reliable_checkpoint(rows))
+    fresh.withColumn("day", F.to_date("recorded_at")).write.mode("append").partitionBy("day") \
+        .parquet(paths["price_history"])
+    history = base.unionByName(spark.read.parquet(paths["price_history"]).select(*base.columns))
     watchlist = load_table(spark, tables_dir, "watchlist")
     products = load_table(spark, tables_dir, "tracked_product")
     dashboard.dashboard_stats(load_table(spark, tables_dir, "profile"), watchlist, history, as_of) \

@@ -84,10 +84,12 @@ def test_collect_job_is_idempotent(spark, tables_dir, scratch_dir):
 
 def test_refresh_job_writes_dashboards(spark, tables_dir, scratch_dir):
     paths = refresh.refresh_dashboards_job(spark, tables_dir, scratch_dir)
-    history = spark.read.parquet(paths["price_history"])
-    assert history.count() == load_table(spark, tables_dir, "price_history").count() + \
-        pages.collect_prices(spark, tables_dir).count()
-    assert spark.read.parquet(paths["dashboard_stats"]).count() == load_table(spark, tables_dir, "profile").count()
+    appended = spark.read.parquet(paths["price_history"])
+    assert appended.count() == pages.collect_prices(spark, tables_dir).count()
+    stats = {tuple(r) for r in spark.read.parquet(paths["dashboard_stats"]).collect()}
+    assert stats == {tuple(r) for r in refresh.refresh_dashboards(spark, tables_dir).collect()}
+    refresh.refresh_dashboards_job(spark, tables_dir, scratch_dir)
+    assert spark.read.parquet(paths["price_history"]).count() == appended.count()
 
 
 def test_command_snapshot_published_together(spark, tables_dir, scratch_dir):
