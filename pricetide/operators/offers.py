@@ -83,19 +83,24 @@ def write_validated_offers(validated: DataFrame, out_dir: str) -> dict[str, str]
     return {"good": os.path.join(root, "good=true"), "rejects": os.path.join(root, "good=false")}
 
 
-def normalize_offers(offers: DataFrame) -> DataFrame:
-    """Cached offers as the browser shows them: defaults, zero price as unknown, a site label."""
+def display_columns() -> list[F.Column]:
+    """Offer fields as the browser shows them: defaults, zero price as unknown, a site label."""
     link = F.when(F.col("link").isNull() | (F.col("link") == ""), F.lit("#")).otherwise(F.col("link"))
     zero = F.lit(0).cast("decimal(10,2)")
-    return offers.select(
-        "scraped_product_id",
+    return [
         F.coalesce("name", F.lit("")).alias("product_name"),
         F.coalesce("rating", F.lit(0.0)).alias("rating"),
         F.nullif(F.col("price"), zero).alias("price"),
         link.alias("product_link"),
         F.coalesce("image", F.lit("")).alias("image_url"),
         F.coalesce("description", F.lit("")).alias("description"),
-        site_of(link).alias("source_site"))
+        site_of(link).alias("source_site"),
+    ]
+
+
+def normalize_offers(offers: DataFrame) -> DataFrame:
+    """Cached offers as the browser shows them (see :func:`display_columns`)."""
+    return offers.select("scraped_product_id", *display_columns())
 
 
 def format_offer_cards(offers: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.columns import history_order_key, ntz, site_of, strip_unicode, to_money
-from pricetide.operators.offers import KEY, validated_offers
+from pricetide.functions.columns import history_order_key, ntz, strip_unicode, to_money
+from pricetide.operators.offers import KEY, display_columns, validated_offers
 from pricetide.operators.ranking import row_number_within
 from pricetide.schemas import DEFAULT_AS_OF, SORT_MODES
 
@@ -273,16 +273,7 @@ def search_results_page(requests: DataFrame, searches: DataFrame, offers: DataFr
     as_typed = requests.drop("product_search").join(
         expanded.withColumnRenamed("query", "product_search"), "request_id")
     answered = search_offers(as_typed, searches, offers, raw_page, store_source, as_of)
-    view = answered.select(
-        "request_id", "rank",
-        F.coalesce("name", F.lit("")).alias("product_name"),
-        F.coalesce("rating", F.lit(0.0)).alias("rating"),
-        F.nullif(F.col("price"), F.lit(0).cast("decimal(10,2)")).alias("price"),
-        F.when(F.col("link").isNull() | (F.col("link") == ""), F.lit("#")).otherwise(F.col("link"))
-        .alias("product_link"),
-        F.coalesce("image", F.lit("")).alias("image_url"),
-        F.coalesce("description", F.lit("")).alias("description"))
-    view = view.withColumn("source_site", site_of("product_link"))
+    view = answered.select("request_id", "rank", *display_columns())
     kept = view.join(expanded, "request_id").filter(
         keyword_match(F.col("query"), F.col("product_name"), True))
     # A request on a popular term keeps many offers: renumber and count them
