@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pandas as pd
@@ -22,11 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricetide.operators.ids import check_new_ids
+from pricetide.operators.maintenance import publish_snapshot
 from pricetide.session import reliable_checkpoint
 
 ID_MASK = 0x7FFFFFFFFFFFFFFF
 PRICE_LIMIT = Decimal(100_000_000)
-PLAIN_PRICE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# A typed price: optional spaces and sign, digits, an optional point and digits.
+_PLAIN_PRICE = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$", re.ASCII)
 
 FOLD_OUT = T.StructType([
     T.StructField("kind", T.StringType()),            # outcome | watch | product | observation | dropped
@@ -52,8 +56,7 @@ def _stable_id(*parts) -> int:
 
 def parse_typed_price(text) -> Decimal | None:
     """A typed price: plain decimal text rounded half away from zero to cents, within DECIMAL(10,2)."""
-    import re
-    if text is None or not re.match(PLAIN_PRICE, text, flags=re.ASCII):
+    if text is None or not _PLAIN_PRICE.match(text):
         return None
     try:
         value = Decimal(text.strip()).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
@@ -307,8 +310,6 @@ def write_command_snapshot(spark: SparkSession, result: CommandResult, root: str
     When the previous ``products`` and ``history`` are given, new ids are
     first checked against them.
     """
-    from pricetide.operators.ids import check_new_ids
-    from pricetide.operators.maintenance import publish_snapshot
     if products is not None:
         fresh = result.products.join(products.select("tracked_product_id"), "tracked_product_id", "left_anti")
         check_new_ids(fresh, products, "tracked_product_id", "tracked_product")

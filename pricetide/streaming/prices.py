@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import os
+import pickle
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -152,8 +154,6 @@ def newest_events_with_state(key, batches, state):
     Rows older than the newest k+1 can never be an event of the feed or the
     predecessor of one, so the state stays small however late rows arrive.
     """
-    import base64
-    import pickle
     parts = [pickle.loads(base64.b64decode(state.get[0]))] if state.exists else []
     parts.extend(pdf[["price_history_id", "price", "recorded_at"]] for pdf in batches)
     rows = pd.concat([p for p in parts if len(p)], ignore_index=True).drop_duplicates("price_history_id")
@@ -174,7 +174,6 @@ def user_feed(events: DataFrame, watchlist: DataFrame, products: DataFrame, k: i
     """Per user, the k newest events of watched products."""
     named = events.join(products.select("tracked_product_id", "product_name"), "tracked_product_id")
     pooled = watchlist.select("user_id", "tracked_product_id").join(named, "tracked_product_id")
-    from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy(F.col("recorded_at").desc_nulls_first(),
                                               F.col("price_history_id").desc())
     ranked = pooled.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
@@ -183,7 +182,6 @@ def user_feed(events: DataFrame, watchlist: DataFrame, products: DataFrame, k: i
 
 
 def _newest_per(rows: DataFrame, key: str) -> DataFrame:
-    from pyspark.sql import Window
     newest = Window.partitionBy(key)
     return rows.withColumn("_newest", F.max("batch_id").over(newest)).filter(
         F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id")
