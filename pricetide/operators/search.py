@@ -17,6 +17,7 @@ from pricetide.functions.columns import history_order_key, ntz, strip_unicode, t
 from pricetide.operators.offers import KEY, display_columns, validated_offers
 from pricetide.operators.ranking import row_number_within
 from pricetide.schemas import DEFAULT_AS_OF, SORT_MODES
+from pricetide.session import reliable_checkpoint
 
 OFFER_FIELDS = ("name", "rating", "price", "description", "link", "image", "source_rank", "position")
 ID_MASK = 0x7FFFFFFFFFFFFFFF
@@ -102,15 +103,73 @@ def key_offers(searches: DataFrame, offers: DataFrame) -> DataFrame:
     return row_number_within(keyed, list(KEY), order, "rank")
 
 
-def cached_answers(requests: DataFrame, searches: DataFrame, offers: DataFrame) -> DataFrame:
+def cached_keys(searches: DataFrame, offers: DataFrame) -> DataFrame:
+    """The distinct search keys that have at least one cached offer."""
+    keyed = offers.select("product_search_id", "page_number", "filters").join(
+        searches.select("product_search_id", F.col("searched_product_name").alias("term")),
+        "product_search_id")
+    return keyed.select(*KEY).distinct()
+
+
+def ranked_fetched_offers(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
+    """Good pooled offers of the newest landed listing pages, ranked per key by the key's mode.
+
+    A key pools at most one page per shop, so this window stays small.
+    """
+    good = validated_offers(raw_page, store_source).filter("good")
+    w = Window.partitionBy(*KEY).orderBy(
+        *mode_order(F.col("filters"), [F.col("source_rank"), F.col("position"), F.col("pool_rank")]))
+    return good.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+class SearchIndex:
+    """The static side of search answering, built once and reused for any batch of requests.
+
+    Holds the ranked cached offers per key, the newest search id per term,
+    the keys present in the cache and (when pages are given) the ranked good
+    offers of landed listing pages.  ``materialize`` checkpoints the parts a
+    long-running stream reads again in every micro-batch.
+    """
+
+    def __init__(self, searches: DataFrame, offers: DataFrame, raw_page: DataFrame | None = None,
+                 store_source: DataFrame | None = None, materialize: bool = False):
+        self.searches, self.offers = searches, offers
+        self.raw_page, self.store_source = raw_page, store_source
+        self.materialize = materialize
+        self._ranked = self._fetched = None
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return reliable_checkpoint(df) if self.materialize else df
+
+    @property
+    def ranked(self) -> DataFrame:
+        if self._ranked is None:
+            self._ranked = self._keep(key_offers(self.searches, self.offers))
+        return self._ranked
+
+    @property
+    def latest(self) -> DataFrame:
+        return latest_search(self.searches).select(
+            F.col("searched_product_name").alias("term"),
+            F.col("product_search_id").alias("reported_search_id"))
+
+    @property
+    def present(self) -> DataFrame:
+        return cached_keys(self.searches, self.offers)
+
+    @property
+    def fetched(self) -> DataFrame:
+        if self._fetched is None:
+            self._fetched = self._keep(ranked_fetched_offers(self.raw_page, self.store_source))
+        return self._fetched
+
+
+def cached_answers(requests: DataFrame, searches: DataFrame, offers: DataFrame,
+                   index: SearchIndex | None = None) -> DataFrame:
     """Valid requests joined to their key's ranked cached offers (all offer columns kept)."""
-    valid = _valid_requests(requests)
-    ranked = key_offers(searches, offers)
-    latest = latest_search(searches).select(
-        F.col("searched_product_name").alias("term"),
-        F.col("product_search_id").alias("reported_search_id"))
-    answers = valid.join(ranked, list(KEY))
-    return answers.join(latest, "term", "left")
+    index = index or SearchIndex(searches, offers)
+    answers = _valid_requests(requests).join(index.ranked, list(KEY))
+    return answers.join(index.latest, "term", "left")
 
 
 def cached_offers(requests: DataFrame, searches: DataFrame, offers: DataFrame) -> DataFrame:
@@ -119,14 +178,11 @@ def cached_offers(requests: DataFrame, searches: DataFrame, offers: DataFrame) -
         "request_id", "rank", "scraped_product_id", "reported_search_id")
 
 
-def cache_misses(requests: DataFrame, searches: DataFrame, offers: DataFrame) -> DataFrame:
+def cache_misses(requests: DataFrame, searches: DataFrame, offers: DataFrame,
+                 index: SearchIndex | None = None) -> DataFrame:
     """Valid requests whose key has no cached offer (each repeated request appears)."""
-    valid = _valid_requests(requests)
-    keyed = offers.select("product_search_id", "page_number", "filters").join(
-        searches.select("product_search_id", F.col("searched_product_name").alias("term")),
-        "product_search_id")
-    present = keyed.select(*KEY).distinct()
-    return valid.join(present, list(KEY), "left_anti").select("request_id", *KEY)
+    present = index.present if index is not None else cached_keys(searches, offers)
+    return _valid_requests(requests).join(present, list(KEY), "left_anti").select("request_id", *KEY)
 
 
 # ------------------------------------------------------------------ keyword filter
@@ -219,27 +275,24 @@ def new_search_id(term: Column, filters: Column, page: Column, as_of: _dt.dateti
 
 def fetched_answers(requests: DataFrame, searches: DataFrame, offers: DataFrame,
                     raw_page: DataFrame, store_source: DataFrame,
-                    as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                    as_of: _dt.datetime = DEFAULT_AS_OF, index: SearchIndex | None = None) -> DataFrame:
     """Missed requests answered from the good pooled offers of their key's landed pages."""
-    misses = cache_misses(requests, searches, offers)
-    good = validated_offers(raw_page, store_source).filter("good")
-    w = Window.partitionBy(*KEY).orderBy(
-        *mode_order(F.col("filters"), [F.col("source_rank"), F.col("position"), F.col("pool_rank")]))
-    ranked = good.withColumn("rank", F.row_number().over(w).cast("int"))
-    answered = misses.join(ranked, list(KEY))
+    index = index or SearchIndex(searches, offers, raw_page, store_source)
+    answered = cache_misses(requests, searches, offers, index).join(index.fetched, list(KEY))
     return answered.withColumn(
         "product_search_id", new_search_id(F.col("term"), F.col("filters"), F.col("page_number"), as_of))
 
 
 def search_offers(requests: DataFrame, searches: DataFrame, offers: DataFrame,
                   raw_page: DataFrame, store_source: DataFrame,
-                  as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                  as_of: _dt.datetime = DEFAULT_AS_OF, index: SearchIndex | None = None) -> DataFrame:
     """Every valid request answered with ranked offers: from the cache on a hit, else fetched."""
+    index = index or SearchIndex(searches, offers, raw_page, store_source)
     cols = ["request_id", "rank", "origin", "product_search_id", *OFFER_FIELDS]
-    hits = cached_answers(requests, searches, offers).select(
+    hits = cached_answers(requests, searches, offers, index).select(
         "request_id", "rank", F.lit("cache").alias("origin"),
         F.col("reported_search_id").alias("product_search_id"), *OFFER_FIELDS)
-    fetched = fetched_answers(requests, searches, offers, raw_page, store_source, as_of).select(
+    fetched = fetched_answers(requests, searches, offers, raw_page, store_source, as_of, index).select(
         "request_id", "rank", F.lit("fetched").alias("origin"), "product_search_id",
         *[to_money("price").alias("price") if c == "price" else c for c in OFFER_FIELDS])
     return hits.select(*cols).unionByName(fetched.select(*cols))
@@ -247,14 +300,15 @@ def search_offers(requests: DataFrame, searches: DataFrame, offers: DataFrame,
 
 def store_offers(requests: DataFrame, searches: DataFrame, offers: DataFrame,
                  raw_page: DataFrame, store_source: DataFrame,
-                 as_of: _dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+                 as_of: _dt.datetime = DEFAULT_AS_OF,
+                 index: SearchIndex | None = None) -> tuple[DataFrame, DataFrame]:
     """``(new_searches, new_offers)``: one search row per distinct missed key, and its good offers."""
-    misses = cache_misses(requests, searches, offers).select(*KEY).distinct()
+    misses = cache_misses(requests, searches, offers, index).select(*KEY).distinct()
     new_searches = misses.select(
         new_search_id(F.col("term"), F.col("filters"), F.col("page_number"), as_of).alias("product_search_id"),
         F.col("term").alias("searched_product_name"),
         ntz(as_of).alias("created_at"), "filters", "page_number")
-    good = validated_offers(raw_page, store_source).filter("good")
+    good = index.fetched if index is not None else validated_offers(raw_page, store_source).filter("good")
     stored = new_searches.join(
         good.withColumnRenamed("term", "searched_product_name"),
         ["searched_product_name", "filters", "page_number"])

@@ -62,14 +62,14 @@ def start_search_stream(spark: SparkSession, requests: DataFrame, searches: Data
     """
     answers_dir = os.path.join(folder, "answers")
     searches_dir = os.path.join(folder, "product_search")
-    schema_holder = {}
+    # The cache and the landed pages are static: rank and extract them once.
+    index = ops.SearchIndex(searches, offers, raw_page, store_source, materialize=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        answers = ops.search_offers(batch, searches, offers, raw_page, store_source, as_of)
-        schema_holder["answers"] = answers.schema
+        answers = ops.search_offers(batch, searches, offers, raw_page, store_source, as_of, index)
         write_batch(answers, answers_dir, batch_id)
-        new_searches, _ = ops.store_offers(batch, searches, offers, raw_page, store_source, as_of)
+        new_searches, _ = ops.store_offers(batch, searches, offers, raw_page, store_source, as_of, index)
         stored = read_sink(spark, searches_dir, new_searches.schema)
         fresh = new_searches.join(stored.select(*[F.col(c) for c in ("searched_product_name", "filters",
                                                                       "page_number")]),
