@@ -43,7 +43,8 @@ def table_counts(spark: SparkSession, name_col: str, parts: list[tuple[str, Data
     for name, before, after in parts:
         counted = before.select(F.lit(1).alias("_b"), F.lit(0).alias("_k")).unionByName(
             after.select(F.lit(0).alias("_b"), F.lit(1).alias("_k")))
-        agg = counted.agg(F.sum("_b").alias("_before"), F.sum("_k").alias("kept")).select(
+        agg = counted.agg(F.coalesce(F.sum("_b"), F.lit(0)).alias("_before"),
+                          F.coalesce(F.sum("_k"), F.lit(0)).alias("kept")).select(
             F.lit(name).alias(name_col), F.col("kept").cast("long").alias("kept"),
             (F.col("_before") - F.col("kept")).cast("long").alias("removed"))
         rows = agg if rows is None else rows.unionByName(agg)

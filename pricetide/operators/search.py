@@ -263,6 +263,11 @@ def plan_fetches(misses: DataFrame, shops) -> DataFrame:
                 params = F.create_map(F.lit("search"), F.col("term"), F.lit("order"), token)
         rows.append(F.struct(F.lit(shop["source"]).alias("source"), method.alias("method"),
                              url.alias("url"), params.alias("params"), body.alias("body")))
+    if not rows:
+        rows.append(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in (
+            ("source", "string"), ("method", "string"), ("url", "string"),
+            ("params", "map<string,string>"), ("body", "string"))]))
+        keys = keys.filter(F.lit(False))
     planned = keys.select(*KEY, F.explode(F.array(*rows)).alias("f"))
     return planned.select(*KEY, "f.source", "f.method", "f.url", "f.params", "f.body")
 

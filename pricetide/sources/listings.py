@@ -28,9 +28,10 @@ OFFER_COLUMNS = ("page_id", "position", "name", "rating", "price", "link", "imag
 _ROW_SCHEMA = "name STRING, slug STRING, averageRating STRING, defaultVariant STRING, image STRING"
 
 
-def listing_pages(raw_page: DataFrame, shop: Row) -> DataFrame:
-    """Usable listing pages of one shop (repeated deliveries still present)."""
-    pages = raw_page.filter((F.col("kind") == "listing") & (F.col("source") == shop["source"]))
+def listing_pages(raw_page: DataFrame, shop: Row | None) -> DataFrame:
+    """Usable listing pages of one shop (repeated deliveries still present); none without the shop."""
+    of_shop = (F.col("source") == shop["source"]) if shop is not None else F.lit(False)
+    pages = raw_page.filter((F.col("kind") == "listing") & of_shop)
     return with_block_flags(pages).filter("usable")
 
 
@@ -71,8 +72,9 @@ def json_listing_offers(raw_page: DataFrame, store_source: DataFrame) -> tuple[D
     price = F.round(_number_or_zero(
         F.from_json(F.col("o.defaultVariant"), "price STRING")["price"])[0], 2).cast("decimal(38,2)")
     slug = F.col("o.slug")
+    base_url = shop["base_url"] if shop is not None else ""
     link = F.when(slug.isNotNull() & (slug != ""),
-                  F.concat(F.lit(shop["base_url"]), F.lit("/"), slug)).otherwise(F.lit(""))
+                  F.concat(F.lit(base_url), F.lit("/"), slug)).otherwise(F.lit(""))
     cdn = F.from_json(F.col("o.image"), "cdn STRING")["cdn"]
     image = F.when(cdn.isNotNull() & (cdn != ""), cdn).otherwise(F.lit(""))
     offers = items.select(
