@@ -2,9 +2,10 @@
 
 Work is reduced per product first (one latest drop, at most k newest events,
 one newest/previous pair) and only then joined to the watchers, so a product
-watched by many users is processed once.  The watcher join is a shuffle join
-on the product id: the watchlist grows with the users and is never broadcast,
-and adaptive execution splits the partition of a hot product.  Per-user top-k
+watched by many users is processed once.  No side is broadcast by hint: the
+watcher join is a shuffle join on the product id unless Spark's own size
+estimate puts one side under ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution splits the partition of a hot product.  Per-user top-k
 uses a ``row_number`` limit that Spark applies partially before the shuffle.
 """
 
