@@ -13,6 +13,7 @@ from pricetide.operators import dashboard
 from pricetide.schemas import DEFAULT_AS_OF
 from pricetide.session import reliable_checkpoint
 from pricetide.sources.tables import load_table
+from pricetide.streaming.common import read_parquet_if_present
 
 _MAX_ID = 2**63 - 1
 
@@ -69,7 +70,7 @@ def refresh_dashboards_job(spark: SparkSession, tables_dir: str, out_dir: str,
     paths = {name: os.path.join(out_dir, name) for name in
              ("price_history", "dashboard_stats", "top_movers", "activity_feed")}
     base = load_table(spark, tables_dir, "price_history")
-    earlier = spark.read.parquet(paths["price_history"]) if os.path.isdir(paths["price_history"]) else None
+    earlier = read_parquet_if_present(spark, paths["price_history"])
     current = base if earlier is None else base.unionByName(earlier.select(*base.columns))
     rows = _collected(spark, tables_dir)
     if earlier is not None:

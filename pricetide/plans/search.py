@@ -15,6 +15,7 @@ from pricetide.schemas import DEFAULT_AS_OF
 from pricetide.sources.pages import load_shops
 from pricetide.session import reliable_checkpoint
 from pricetide.sources.tables import load_table
+from pricetide.streaming.common import read_parquet_if_present
 
 
 def _t(spark, tables_dir, name):
@@ -137,8 +138,9 @@ def store_offers_job(spark: SparkSession, tables_dir: str, out_dir: str,
         "product_search_id", "page_number", "filters", "name", "rating", "price", "description", "link",
         "image", "source_rank", "position")
     new_searches = new_searches.select("product_search_id", "searched_product_name", "created_at")
-    if os.path.isdir(paths["product_search"]):
-        done = spark.read.parquet(paths["product_search"]).select("product_search_id")
+    done = read_parquet_if_present(spark, paths["product_search"])
+    if done is not None:
+        done = done.select("product_search_id")
         new_searches = new_searches.join(done, "product_search_id", "left_anti")
         rows = rows.join(done, "product_search_id", "left_anti")
     new_searches = reliable_checkpoint(new_searches)

@@ -16,7 +16,9 @@ from pricetide.operators.collect import observation_id
 from pricetide.sources.pages import load_shops
 from pricetide.sources.product_pages import finish_prices, read_product_pages, usable_product_pages
 from pricetide.sources.tables import load_table
-from pricetide.streaming.common import read_sink, read_table_stream, run_available, run_folder, write_batch
+from pricetide.streaming.common import (
+    latest_per_key, read_sink, read_table_stream, run_available, run_folder, write_batch, write_keyed_batch,
+)
 
 COLLECTED = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("tracked_product_id", T.LongType()),
@@ -181,12 +183,6 @@ def user_feed(events: DataFrame, watchlist: DataFrame, products: DataFrame, k: i
                          "old_price", "new_price", "recorded_at")
 
 
-def _newest_per(rows: DataFrame, key: str) -> DataFrame:
-    newest = Window.partitionBy(key)
-    return rows.withColumn("_newest", F.max("batch_id").over(newest)).filter(
-        F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id")
-
-
 def start_feed_stream(spark: SparkSession, history: DataFrame, watchlist: DataFrame, products: DataFrame,
                       folder: str):
     """Maintain product events in state and refresh the feeds of the users they touch."""
@@ -198,13 +194,16 @@ def start_feed_stream(spark: SparkSession, history: DataFrame, watchlist: DataFr
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         changed = batch.select("tracked_product_id").distinct()
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id)), events_dir, batch_id)
-        schema = T.StructType(EVENT.fields + [T.StructField("batch_id", T.LongType())])
-        current = _newest_per(read_sink(spark, events_dir, schema).withColumn(
-            "batch_id", F.col("batch_id")), "tracked_product_id")
+        write_keyed_batch(batch, events_dir, batch_id, EVENT, ["tracked_product_id"])
+        current = latest_per_key(spark, events_dir, EVENT, ["tracked_product_id"], upto=batch_id)
         users = watchlist.join(changed, "tracked_product_id", "left_semi").select("user_id").distinct()
-        feed = user_feed(current, watchlist.join(users, "user_id", "left_semi"), products)
-        write_batch(feed.withColumn("batch_id", F.lit(batch_id)), feed_dir, batch_id)
+        feed = user_feed(current.drop("batch_id"), watchlist.join(users, "user_id", "left_semi"), products)
+        # A user whose feed is recomputed gets all of its rows replaced (an empty
+        # feed writes a marker row so the older rows stop counting).
+        marked = feed.unionByName(users.join(feed.select("user_id").distinct(), "user_id", "left_anti")
+                                  .select("user_id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                       for f in FEED.fields if f.name != "user_id"]))
+        write_keyed_batch(marked, feed_dir, batch_id, FEED, ["user_id"])
         batch.unpersist()
 
     run_available(events.writeStream.outputMode("update").foreachBatch(sink).option(
@@ -221,8 +220,8 @@ FEED = T.StructType([
 
 def current_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's newest refreshed feed."""
-    schema = T.StructType(FEED.fields + [T.StructField("batch_id", T.LongType())])
-    return _newest_per(read_sink(spark, os.path.join(folder, "feed"), schema), "user_id")
+    latest = latest_per_key(spark, os.path.join(folder, "feed"), FEED, ["user_id"])
+    return latest.filter(F.col("rank").isNotNull()).drop("batch_id")
 
 
 def stream_activity_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

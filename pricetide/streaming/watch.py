@@ -14,14 +14,14 @@ import os
 import pickle
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pricetide.operators import watch as ops
 from pricetide.sources.tables import load_table
-from pricetide.streaming.common import read_sink, read_table_stream, run_available, run_folder, write_batch
+from pricetide.streaming.common import latest_per_key, read_table_stream, run_available, run_folder, write_keyed_batch
 
 LOG_STATE = T.StructType([T.StructField("log", T.StringType())])
 
@@ -53,18 +53,15 @@ def start_watch_stream(spark: SparkSession, commands: DataFrame, profile: DataFr
         replay_link_log, ops.FOLD_OUT, LOG_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id)), os.path.join(folder, "links"), batch_id)
+        write_keyed_batch(batch, os.path.join(folder, "links"), batch_id, ops.FOLD_OUT, ["link"])
 
     run_available(results.writeStream.outputMode("update").foreachBatch(sink).option(
         "checkpointLocation", os.path.join(folder, "checkpoint")))
 
 
 def latest_link_results(spark: SparkSession, folder: str) -> DataFrame:
-    schema = T.StructType(ops.FOLD_OUT.fields + [T.StructField("batch_id", T.LongType())])
-    rows = read_sink(spark, os.path.join(folder, "links"), schema)
-    newest = Window.partitionBy("link")
-    return rows.withColumn("_newest", F.max("batch_id").over(newest)).filter(
-        F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id")
+    """Each link's newest replay result."""
+    return latest_per_key(spark, os.path.join(folder, "links"), ops.FOLD_OUT, ["link"]).drop("batch_id")
 
 
 def current_watchlist(spark: SparkSession, folder: str, products: DataFrame, watchlist: DataFrame

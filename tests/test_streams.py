@@ -11,7 +11,7 @@ import pytest
 
 from pricetide.plans import accounts, dashboard, pages, search
 from pricetide.sources.tables import load_table
-from pricetide.streaming import prices, watch
+from pricetide.streaming import common, prices, watch
 from pricetide.streaming import search as search_stream
 from pricetide.streaming.common import read_sink, read_table_stream
 
@@ -52,7 +52,7 @@ def test_price_stream_restart_equals_batch(spark, tables_dir, scratch_dir):
     for batch in (files[:3], files[3:]):
         for f in batch:
             shutil.copy(f, landing)
-        stream = read_table_stream(spark, landing, "raw_page", max_files_per_trigger=1)
+        stream = read_table_stream(spark, landing, "raw_page", 1, file_glob="*.parquet")
         prices.start_price_stream(spark, stream, products, shops, folder)
     assert _rows(prices.collected_rows(spark, folder)) == _rows(pages.collect_prices(spark, tables_dir))
 
@@ -75,29 +75,31 @@ def test_change_stream_equals_one_at_a_time(spark, tables_dir, scratch_dir):
     parts = os.path.join(scratch_dir, "history")
     _split(tables_dir, "price_history", parts, 5, sort_by="price_history_id")
     folder = os.path.join(scratch_dir, "run")
-    prices.start_change_stream(spark, read_table_stream(spark, parts, "price_history", 1), folder)
+    prices.start_change_stream(spark, read_table_stream(spark, parts, "price_history", 1, file_glob="*.parquet"), folder)
     got = {r["price_history_id"]: (r["old_price"], r["late"])
            for r in read_sink(spark, os.path.join(folder, "changes"), prices.CHANGE).collect()}
     assert got == _sequential_changes(tables_dir)
 
 
-def test_feed_stream_with_late_rows_equals_batch(spark, tables_dir, scratch_dir):
+def test_feed_stream_with_late_rows_equals_batch(spark, tables_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
     parts = os.path.join(scratch_dir, "history")
     _split(tables_dir, "price_history", parts, 4, shuffle_seed=3)
     folder = os.path.join(scratch_dir, "run")
-    prices.start_feed_stream(spark, read_table_stream(spark, parts, "price_history", 1),
+    prices.start_feed_stream(spark, read_table_stream(spark, parts, "price_history", 1, file_glob="*.parquet"),
                              load_table(spark, tables_dir, "watchlist"),
                              load_table(spark, tables_dir, "tracked_product"), folder)
     assert _rows(prices.current_feeds(spark, folder)) == _rows(dashboard.activity_feed(spark, tables_dir))
 
 
-def test_watch_stream_out_of_order_equals_replay(spark, tables_dir, scratch_dir):
+def test_watch_stream_out_of_order_equals_replay(spark, tables_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
     parts = os.path.join(scratch_dir, "commands")
     _split(tables_dir, "watch_command", parts, 4, shuffle_seed=11, repeat_first=True)
     folder = os.path.join(scratch_dir, "run")
     products = load_table(spark, tables_dir, "tracked_product")
     watchlist = load_table(spark, tables_dir, "watchlist")
-    watch.start_watch_stream(spark, read_table_stream(spark, parts, "watch_command", 1),
+    watch.start_watch_stream(spark, read_table_stream(spark, parts, "watch_command", 1, file_glob="*.parquet"),
                              load_table(spark, tables_dir, "profile"), products, watchlist, folder)
     got = _rows(watch.current_watchlist(spark, folder, products, watchlist))
     assert got == _rows(accounts.replay_watch_commands(spark, tables_dir))
@@ -108,7 +110,7 @@ def test_fetch_plan_stream_emits_each_key_once(spark, tables_dir, scratch_dir):
     _split(tables_dir, "search_request", parts, 4, shuffle_seed=5)
     folder = os.path.join(scratch_dir, "run")
     schema = search_stream.start_fetch_plan_stream(
-        spark, read_table_stream(spark, parts, "search_request", 1),
+        spark, read_table_stream(spark, parts, "search_request", 1, file_glob="*.parquet"),
         load_table(spark, tables_dir, "product_search"), load_table(spark, tables_dir, "scraped_product"),
         load_table(spark, tables_dir, "store_source"), folder)
     got = read_sink(spark, os.path.join(folder, "plan"), schema).drop("params")
@@ -124,7 +126,7 @@ def test_search_stream_equals_batch(spark, tables_dir, scratch_dir, parts_count)
     folder = os.path.join(scratch_dir, "run")
     static = [load_table(spark, tables_dir, n) for n in
               ("product_search", "scraped_product", "raw_page", "store_source")]
-    search_stream.start_search_stream(spark, read_table_stream(spark, parts, "search_request", 1), *static, folder)
+    search_stream.start_search_stream(spark, read_table_stream(spark, parts, "search_request", 1, file_glob="*.parquet"), *static, folder)
     batch = search.search_offers(spark, tables_dir)
     got = read_sink(spark, os.path.join(folder, "answers"), batch.schema)
     assert _rows(got.drop("product_search_id")) == _rows(batch.drop("product_search_id"))
