@@ -135,3 +135,56 @@ def test_search_stream_equals_batch(spark, tables_dir, scratch_dir, parts_count)
     assert len(keys) == len(set(keys))
     assert len(keys) == search.cache_misses(spark, tables_dir).select("term", "filters", "page_number") \
         .distinct().count()
+
+
+def _land_in_two_runs(files, landing, start):
+    """Land the first half of the files, run the stream, land the rest, run it again.
+
+    Landing times increase with the file order, as files arriving one after
+    another would have them.
+    """
+    os.makedirs(landing)
+    t0 = 1_700_000_000
+    for batch in (files[: len(files) // 2], files[len(files) // 2:]):
+        for f in batch:
+            target = os.path.join(landing, os.path.basename(f))
+            shutil.copy(f, target)
+            os.utime(target, (t0 + files.index(f), t0 + files.index(f)))
+        start()
+
+
+def test_watch_stream_restart_equals_replay(spark, tables_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "COMPACT_EVERY", 3)
+    files = _split(tables_dir, "watch_command", os.path.join(scratch_dir, "staging"), 6, shuffle_seed=4,
+                   repeat_first=True)
+    landing, folder = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "run")
+    products = load_table(spark, tables_dir, "tracked_product")
+    watchlist = load_table(spark, tables_dir, "watchlist")
+    profile = load_table(spark, tables_dir, "profile")
+    _land_in_two_runs(files, landing, lambda: watch.start_watch_stream(
+        spark, read_table_stream(spark, landing, "watch_command", 1, file_glob="*.parquet"),
+        profile, products, watchlist, folder))
+    got = _rows(watch.current_watchlist(spark, folder, products, watchlist))
+    assert got == _rows(accounts.replay_watch_commands(spark, tables_dir))
+
+
+def test_feed_stream_restart_equals_batch(spark, tables_dir, scratch_dir):
+    files = _split(tables_dir, "price_history", os.path.join(scratch_dir, "staging"), 4, shuffle_seed=9)
+    landing, folder = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "run")
+    watchlist = load_table(spark, tables_dir, "watchlist")
+    products = load_table(spark, tables_dir, "tracked_product")
+    _land_in_two_runs(files, landing, lambda: prices.start_feed_stream(
+        spark, read_table_stream(spark, landing, "price_history", 1, file_glob="*.parquet"),
+        watchlist, products, folder))
+    assert _rows(prices.current_feeds(spark, folder)) == _rows(dashboard.activity_feed(spark, tables_dir))
+
+
+def test_change_stream_restart_equals_one_at_a_time(spark, tables_dir, scratch_dir):
+    files = _split(tables_dir, "price_history", os.path.join(scratch_dir, "staging"), 4,
+                   sort_by="price_history_id")
+    landing, folder = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "run")
+    _land_in_two_runs(files, landing, lambda: prices.start_change_stream(
+        spark, read_table_stream(spark, landing, "price_history", 1, file_glob="*.parquet"), folder))
+    got = {r["price_history_id"]: (r["old_price"], r["late"])
+           for r in read_sink(spark, os.path.join(folder, "changes"), prices.CHANGE).collect()}
+    assert got == _sequential_changes(tables_dir)
