@@ -13,7 +13,9 @@ from pricetide.operators.offers import KEY
 from pricetide.schemas import DEFAULT_AS_OF
 from pricetide.sources.pages import load_shops
 from pricetide.sources.tables import load_table
-from pricetide.streaming.common import read_sink, read_table_stream, run_available, run_folder, write_batch
+from pricetide.streaming.common import (
+    latest_per_key, read_sink, read_table_stream, run_available, run_folder, write_batch, write_keyed_batch,
+)
 
 
 def _cache_keys(searches: DataFrame, offers: DataFrame) -> DataFrame:
@@ -51,6 +53,9 @@ def stream_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sink(spark, os.path.join(folder, "plan"), schema)
 
 
+STORED_KEY = ["searched_product_name", "filters", "page_number"]
+
+
 def start_search_stream(spark: SparkSession, requests: DataFrame, searches: DataFrame, offers: DataFrame,
                         raw_page: DataFrame, store_source: DataFrame, folder: str,
                         as_of: _dt.datetime = DEFAULT_AS_OF):
@@ -70,11 +75,10 @@ def start_search_stream(spark: SparkSession, requests: DataFrame, searches: Data
         answers = ops.search_offers(batch, searches, offers, raw_page, store_source, as_of, index)
         write_batch(answers, answers_dir, batch_id)
         new_searches, _ = ops.store_offers(batch, searches, offers, raw_page, store_source, as_of, index)
-        stored = read_sink(spark, searches_dir, new_searches.schema)
-        fresh = new_searches.join(stored.select(*[F.col(c) for c in ("searched_product_name", "filters",
-                                                                      "page_number")]),
-                                  ["searched_product_name", "filters", "page_number"], "left_anti")
-        write_batch(fresh, searches_dir, batch_id)
+        # Keys stored by earlier batches only: a replayed batch must store its keys again.
+        stored = latest_per_key(spark, searches_dir, new_searches.schema, STORED_KEY, upto=batch_id - 1)
+        fresh = new_searches.join(stored.select(*STORED_KEY), STORED_KEY, "left_anti")
+        write_keyed_batch(fresh, searches_dir, batch_id, new_searches.schema, STORED_KEY)
         batch.unpersist()
 
     run_available(requests.writeStream.foreachBatch(sink).option(
