@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from pricetide.functions.columns import absolute_url, ascii_digits, clean_price, to_money
 from pricetide.sources.html_tree import Element, parse_html, tag_is
-from pricetide.sources.pages import load_shops, shop_of, with_block_flags
+from pricetide.sources.pages import load_shops, shop_of, spread_for_python, with_block_flags
 
 OFFER_COLUMNS = ("page_id", "position", "name", "rating", "price", "link", "image", "description")
 
@@ -181,7 +181,8 @@ def html_listing_offers(raw_page: DataFrame, store_source: DataFrame,
     for shop in shops:
         platform = F.when(F.col("source") == shop["source"], F.lit(shop["platform"])).otherwise(platform)
         base = F.when(F.col("platform") == shop["platform"], F.lit(shop["base_url"])).otherwise(base)
-    raw = pages.select("page_id", platform.alias("platform"), "body").mapInPandas(_read_cards, _RAW_ITEM)
+    raw = spread_for_python(pages.select("page_id", platform.alias("platform"), "body")) \
+        .mapInPandas(_read_cards, _RAW_ITEM)
     price = F.coalesce(clean_price("price_text"), F.lit(0).cast("decimal(38,2)"))
     offers = raw.select(
         "page_id", "platform", "position", "name", F.lit(0.0).alias("rating"), price.alias("price"),

@@ -15,11 +15,22 @@ from pricetide.schemas import TABLE_SCHEMAS
 MAX_SHOPS = 64
 
 
+# Shop rows already read, per shop DataFrame (kept alive with its rows), so one
+# job's several extractors read the configuration once.
+_SHOPS_READ: dict[int, tuple[DataFrame, list[Row]]] = {}
+
+
 def load_shops(store_source: DataFrame) -> list[Row]:
     """The shop rows in pooling order, with a hard bound on their number."""
+    known = _SHOPS_READ.get(id(store_source))
+    if known is not None and known[0] is store_source:
+        return known[1]
     rows = store_source.orderBy("source_rank").limit(MAX_SHOPS + 1).collect()
     if len(rows) > MAX_SHOPS:
         raise ValueError(f"store_source holds more than {MAX_SHOPS} shops")
+    if len(_SHOPS_READ) > 256:
+        _SHOPS_READ.clear()
+    _SHOPS_READ[id(store_source)] = (store_source, rows)
     return rows
 
 
@@ -62,6 +73,22 @@ def route_pages(products: DataFrame, store_source: DataFrame) -> DataFrame:
                          platform_source(F.col("platform"), shops).alias("source"))
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy step at least one task per core.
+
+    A small landed file is a single scan split, which would parse every page
+    in one Python worker.  Only when the scan has fewer partitions than the
+    cluster has cores are the rows redistributed (round robin); a large scan
+    is left as it is, so page bodies are never shuffled at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def block_reason(status: Column | str = "status", body: Column | str = "body") -> Column:
     """Why a page is unusable: ``status`` (not 2xx), ``no_body`` or ``captcha``; NULL when usable.
 
