@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(10, 2)
 TS = T.TimestampNTZType()
 
-# Default evaluation time of the per-user questions ("now" of the source app).
+# Default evaluation time ("now") of the per-user questions and retention jobs.
 DEFAULT_AS_OF = _dt.datetime(2026, 12, 1, 0, 0, 0)
 
 
@@ -71,7 +71,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("fetched_at", TS)),
 }
 
-# The seven tables the application stores; the rest are inputs and logs.
+# The seven stored tables; the rest are landed inputs and command logs.
 STORED_TABLES = ("profile", "user_session", "tracked_product", "watchlist", "price_history",
                  "product_search", "scraped_product")
 

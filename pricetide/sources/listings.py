@@ -58,13 +58,13 @@ def json_listing_offers(raw_page: DataFrame, store_source: DataFrame) -> tuple[D
         price_bad = _number_or_zero(F.from_json(o["defaultVariant"], "price STRING")["price"])[1]
         return F.coalesce(rating_bad | price_bad, F.lit(False))
 
-    judged = parsed.select(
+    checked = parsed.select(
         "page_id", "rows",
         F.when(F.col("rows").isNull(), F.lit("invalid_json"))
         .when(F.exists("rows", unreadable), F.lit("unreadable_number")).alias("reason"))
-    rejects = judged.filter(F.col("reason").isNotNull()).select("page_id", "reason") \
+    rejects = checked.filter(F.col("reason").isNotNull()).select("page_id", "reason") \
         .dropDuplicates(["page_id"])
-    items = judged.filter(F.col("reason").isNull()).select(
+    items = checked.filter(F.col("reason").isNull()).select(
         "page_id", F.posexplode("rows").alias("position", "o"))
     name = F.when(F.col("o.name").isNull() | (F.col("o.name") == ""), F.lit("")) \
         .otherwise(F.col("o.name"))

@@ -1,8 +1,8 @@
 """Straightforward one-command-at-a-time models of the command logs.
 
 They hold the whole state in Python dictionaries and apply each command in
-``seq`` order, exactly as the source application handles one request after
-another.  Tests compare the set-based Spark jobs with them.
+``seq`` order, one request after another.  Tests compare the set-based Spark
+jobs with them.
 """
 
 from __future__ import annotations

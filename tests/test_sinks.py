@@ -167,8 +167,8 @@ def test_ingest_splits_clean_and_quarantine(spark, tables_dir, scratch_dir):
 def test_validated_offers_written_apart(spark, tables_dir, scratch_dir):
     from pricetide.plans import search as search_jobs
     paths = search_jobs.validate_offers_job(spark, tables_dir, scratch_dir)
-    verdicts = search_jobs.validate_offers(spark, tables_dir)
-    assert spark.read.parquet(paths["good"]).count() == verdicts.filter("good").count()
+    outcomes = search_jobs.validate_offers(spark, tables_dir)
+    assert spark.read.parquet(paths["good"]).count() == outcomes.filter("good").count()
     rejects = spark.read.parquet(paths["rejects"])
-    assert rejects.count() == verdicts.filter("NOT good").count()
+    assert rejects.count() == outcomes.filter("NOT good").count()
     assert rejects.filter("reject_reason IS NULL").count() == 0
