@@ -138,3 +138,12 @@ def test_route_pages(spark, shops):
     got = {r[0]: (r[1], r[2]) for r in pages.route_pages(products, shops).collect()}
     assert got == {1: ("odoo", "odooshop"), 2: ("json", "jsonshop"), 3: ("woo", "wooshop"),
                    4: ("odoo", "odooshop")}
+
+
+def test_python_steps_get_a_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert pages.spread_for_python(narrow).rdd.getNumPartitions() >= cores
+    wide = spark.range(0, 100, numPartitions=cores * 2)
+    assert pages.spread_for_python(wide).rdd.getNumPartitions() == cores * 2
+    assert sorted(r[0] for r in pages.spread_for_python(narrow).collect()) == list(range(100))
