@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock for TIMESTAMP_NTZ columns,
 # adaptive execution for skewed watch and history keys, and ANSI arithmetic.
@@ -52,13 +53,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint directory, creating a local one only if unset.
+    """Return the session's checkpoint folder.
 
     Clusters name a shared folder in ``spark.checkpoint.dir``; that value is
-    always used.  The local fallback exists for single-machine runs and tests.
+    always used.  A temporary folder stands in only when Spark runs inside one
+    machine's process (``local[...]``); anywhere else executors could not read
+    it, so a missing setting is an error.
     """
     configured = checkpoint_dir(spark)
     if not configured:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="pricetide-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
@@ -66,11 +71,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def reliable_checkpoint(df):
-    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts the lineage at a table every executor can read, so a lost executor
+    costs no recomputation and later reads take only the columns they need.
+    The folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once (see :func:`stored`).
 
     Used where a result is read more than once and must not be recomputed
     differently (or at all) after a lost executor.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stored(df)
