@@ -10,8 +10,9 @@ prefix, and its encoding is computed once.
 from __future__ import annotations
 
 import json
-import struct
+from array import array
 from functools import lru_cache
+from itertools import chain
 from os.path import commonprefix
 
 import pandas as pd
@@ -54,7 +55,8 @@ class TrieEncoder:
         self.ids = {raw(token): i for token, i in ids.items() if i in self.parts or len(raw(token)) == 1}
         self.longest = max(map(len, self.ids))
         self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.spaced: dict[str, bytes] = {}  # the same for what follows a space
         self.cut_at = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -83,54 +85,72 @@ class TrieEncoder:
         self.apart[key] = fits
         return fits
 
-    def encode_words(self, words: list[str]) -> None:
+    def encode_words(self, words: set[str]) -> None:
         """Add the encodings of distinct ``words`` to ``known``.
 
         In sorted order the words are the leaves of their trie in depth-first
-        order; ``tokens`` and ``sizes`` hold the path from the root to the current
+        order; ``tokens`` and ``starts`` hold the path from the root to the current
         node, of which the next word keeps what both have in common.
         """
-        path, tokens, sizes, ids = b"", [0], [0], self.ids
-        for raw, word in sorted((word.encode(), word) for word in words):
+        path, tokens, starts = b"", [0], [0]
+        ids, longest, apart, stay_apart = self.ids, self.longest, self.apart, self._stay_apart
+        for raw, word in sorted([(word.encode(), word) for word in words]):
             depth = len(commonprefix((path, raw)))
-            del tokens[depth + 1:], sizes[depth + 1:]
+            del tokens[depth + 1:], starts[depth + 1:]
             for end in range(depth + 1, len(raw) + 1):
-                for start in range(max(0, end - self.longest), end):
+                # Only one token fits, so the order is free: most often the last one grows by a byte.
+                for start in chain((starts[-1],), range(end - 1, max(0, end - longest) - 1, -1)):
                     token = ids.get(raw[start:end])
-                    if token is not None and (start == 0 or self._stay_apart(tokens[start], token)):
-                        tokens.append(token)
-                        sizes.append(end - start)
-                        break
+                    if token is None:
+                        continue
+                    if start:
+                        pair = tokens[start], token
+                        fits = apart.get(pair)
+                        if not (stay_apart(*pair) if fits is None else fits):
+                            continue
+                    tokens.append(token)
+                    starts.append(start)
+                    break
             path, at, found = raw, len(raw), []
             while at:
                 found.append(tokens[at])
-                at -= sizes[at]
-            self.known[word] = struct.pack(f"<{len(found)}I", *reversed(found))
+                at = starts[at]
+            found.reverse()
+            self.known[word] = array("I", found).tobytes()
 
-    def _pieces(self, text: str) -> list[str]:
-        """Stretches that encode on their own: at single spaces where that is safe, else by the full pattern."""
-        if "  " in text:
-            return PIECES.findall(text)
-        head, *rest = text.split(" ")
-        return [head, *[" " + part for part in rest]] if head else [" " + part for part in rest]
+    def _learn(self, pieces: set[str], lead: str, into: dict[str, bytes]) -> None:
+        """Add the encoding of ``lead`` + piece for each piece to ``into``."""
+        cut = {piece: PIECES.findall(lead + piece) for piece in pieces}
+        self.encode_words(set().union(*cut.values()).difference(self.known))
+        for piece, words in cut.items():
+            into[piece] = self.known[words[0]] if len(words) == 1 else b"".join([self.known[word] for word in words])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        segments = []
-        for text in texts:
-            parts = self.cut_at.split(text or "") if self.cut_at and "<" in (text or "") else [text or ""]
-            segments.append([self._pieces(p) if i % 2 == 0 else p for i, p in enumerate(parts) if p])
-        known = self.known
-        new = {piece for parts in segments for part in parts if isinstance(part, list) for piece in part if piece not in known}
-        split = {piece: PIECES.findall(piece) for piece in new}
-        self.encode_words(list({word for words in split.values() for word in words if word not in known}))
-        for piece, words in split.items():
-            if len(words) != 1:
-                known[piece] = b"".join([known[word] for word in words])
-        return [b"".join([b"".join([known[piece] for piece in part]) if isinstance(part, list)
-                          else struct.pack("<I", self.special[part]) for part in parts]) for parts in segments]
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        A text is looked up in stretches between single spaces, where no word can
+        reach across; one with two spaces in a row is cut as a whole.
+        """
+        for memory in (self.known, self.spaced):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+        parts = [self.cut_at.split(text) if text and self.cut_at and "<" in text else [text or ""] for text in texts]
+        plain = [[PIECES.findall(part) if "  " in part else part.split(" ") for part in row[::2]] for row in parts]
+        whole = [["  " in part for part in row[::2]] for row in parts]
+        rows = [(pieces, flag) for row, flags in zip(plain, whole) for pieces, flag in zip(row, flags)]
+        self._learn(set().union(*[p if flag else p[:1] for p, flag in rows]).difference(self.known), "", self.known)
+        self._learn(set().union(*[p[1:] for p, flag in rows if not flag]).difference(self.spaced), " ", self.spaced)
+        known, spaced, out = self.known.__getitem__, self.spaced.__getitem__, []
+        for row, pieces, flags in zip(parts, plain, whole):
+            ids = []
+            for i, (piece, flag) in enumerate(zip(pieces, flags)):
+                if i:
+                    ids.append(array("I", [self.special[row[2 * i - 1]]]).tobytes())
+                ids += map(known, piece if flag else piece[:1])
+                if not flag:
+                    ids += map(spaced, piece[1:])
+            out.append(b"".join(ids))
+        return out
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are no UTF-8 become U+FFFD."""
