@@ -27,7 +27,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_
 REMEMBERED = 1_000_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters by which byte-level vocabularies write bytes: printable Latin-1 as itself, others from U+0100."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -39,7 +39,7 @@ class TrieEncoder:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        letters = _byte_letters()
+        letters = byte_letters()
         ids = spec["model"]["vocab"]
         raw = lambda token: bytes(letters[c] for c in token)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -157,7 +157,9 @@ class TrieEncoder:
         return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
-_encoder = lru_cache(maxsize=2)(TrieEncoder)
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> TrieEncoder:
+    return TrieEncoder(definition)
 
 
 def encode(text: Column, definition) -> Column:
