@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 #: How the text is cut before merging: contractions, letters, digits, other signs, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Distinct words that a Python worker remembers between batches.
-REMEMBERED = 1_000_000
+#: Distinct words that a Python worker remembers between texts.
+REMEMBERED = 500_000
+#: Texts encoded at a time, which bounds the lists of their words.
+SLICE = 500
 
 
 def byte_letters() -> dict[str, int]:
@@ -131,7 +133,7 @@ class TrieEncoder:
         A text is looked up in stretches between single spaces, where no word can
         reach across; one with two spaces in a row is cut as a whole.
         """
-        for memory in (self.known, self.spaced):
+        for memory in (self.known, self.spaced, self.apart):
             if len(memory) > REMEMBERED:
                 memory.clear()
         parts = [self.cut_at.split(text) if text and self.cut_at and "<" in text else [text or ""] for text in texts]
@@ -170,7 +172,9 @@ def encode(text: Column, definition) -> Column:
     """
     @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(_encoder(definition.value).encode(texts.tolist()), dtype=object)
+        encoder = _encoder(definition.value)
+        return pd.Series([ids for at in range(0, len(texts), SLICE) for ids in encoder.encode(texts[at:at + SLICE].tolist())],
+                         dtype=object)
 
     return of(text)
 
