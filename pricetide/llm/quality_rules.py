@@ -64,12 +64,12 @@ def thresholds(counted: DataFrame, min_group: int = MIN_GROUP, ranges: float = R
                            F.struct(*[limit(name).alias(name) for name in RATES]).alias(f"_{tag}"))
 
     groups = counted.select("lang", "source").distinct()
-    own, lang, every = (limits(sketches, ["lang", "source"], "own"), limits(by_lang, ["lang"], "lang"),
-                        limits(overall, [], "all").withColumn("_one", F.lit(1)))
+    own, lang = limits(sketches, ["lang", "source"], "own"), limits(by_lang, ["lang"], "lang")
+    last = limits(overall, [], "all").first()  # one row, for groups and languages that are too small
+    every = F.struct(*[F.lit(last["_all"][name] if last else None).cast("double").alias(name) for name in RATES])
     same = lambda tag, keys: reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{tag}_{k}")) for k in keys])
     return groups.join(own, same("own", ["lang", "source"]), "left").join(lang, same("lang", ["lang"]), "left") \
-        .withColumn("_one", F.lit(1)).join(every, "_one", "left") \
-        .select("lang", "source", F.coalesce("_own", "_lang", "_all").alias("limits"))
+        .select("lang", "source", F.coalesce("_own", "_lang", every).alias("limits"))
 
 
 def judged(docs: DataFrame, keep_text: bool = True, min_group: int = MIN_GROUP) -> DataFrame:
