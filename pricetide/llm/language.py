@@ -36,7 +36,7 @@ SWITCH = 12.0
 #: A language is a candidate for a script that holds this share of its letters.
 SCRIPT_SHARE = 0.01
 #: Characters handled at a time, which bounds a task's memory; a longer text is handled alone.
-SLICE = 3_000_000
+SLICE = 1_000_000
 
 
 @lru_cache(maxsize=1)

@@ -35,7 +35,7 @@ END = 2
 STEP_TOKENS = 64 * 4096
 #: Remainders held for packing at a time (their tokens), which bounds a task's memory.
 POOL_TOKENS = 8_000_000
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
 #: Stretches whose letters have one form and one lower case each, and no special token.
 LATIN = regex.compile(r"[\x00-;=-\u012F\u0131-\u024F]*").fullmatch
@@ -186,8 +186,8 @@ def pack(docs: DataFrame, definition, tiers: tuple[int, ...] = TIERS, end: int =
         for batch in batches:
             tail = array("I", [end]).tobytes()
             ids = batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None)
-            for at in range(0, len(batch), 1000):
-                for doc_id, tokens in zip(ids[at:at + 1000], encoder.encode(batch["text"][at:at + 1000].tolist())):
+            for at in range(0, len(batch), 500):
+                for doc_id, tokens in zip(ids[at:at + 500], encoder.encode(batch["text"][at:at + 500].tolist())):
                     packer.add(doc_id, tokens + tail)
                 if packer.held > POOL_TOKENS:
                     packer.pack()
