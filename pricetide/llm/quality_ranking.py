@@ -24,21 +24,19 @@ GROUP_ROWS = 64
 #: Score quantiles tried as the threshold.
 STEPS = 200
 
-_share = lambda count, of, scale: F.log1p(scale * F.col(count) / F.greatest(of, F.lit(1)))
-
-#: What the model sees of a text: shares on a logarithmic scale, so that a little junk already shows.
-FEATURES: dict[str, Column] = {
-    "length": F.log1p("n_words"),
-    "short": F.greatest(F.lit(0.0), 1 - F.col("n_words") / 20),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbols": _share("n_symbols", "word_chars", 50),
-    "upper": _share("n_upper", "word_chars", 10),
-    "digits": _share("n_digits", "word_chars", 10),
-    "exclaim": _share("n_exclaim", "n_words", 10),
-    "dup_lines": _share("n_dup_lines", "n_lines", 5),
-    "repeats": _share("n_repeat_words", "n_words", 5),
-    "echo": _share("n_echo_words", "n_words", 10),
-    "line_length": F.log1p(F.col("n_words") / F.greatest("n_lines", F.lit(1))),
+#: What the model sees of a text, as SQL over its counts: shares on a logarithmic scale, so that a little junk already shows.
+FEATURES = {
+    "length": "log1p(n_words)",
+    "short": "greatest(0.0D, 1 - n_words / 20)",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "symbols": "log1p(50 * n_symbols / greatest(word_chars, 1))",
+    "upper": "log1p(10 * n_upper / greatest(word_chars, 1))",
+    "digits": "log1p(10 * n_digits / greatest(word_chars, 1))",
+    "exclaim": "log1p(10 * n_exclaim / greatest(n_words, 1))",
+    "dup_lines": "log1p(5 * n_dup_lines / greatest(n_lines, 1))",
+    "repeats": "log1p(5 * n_repeat_words / greatest(n_words, 1))",
+    "echo": "log1p(10 * n_echo_words / greatest(n_words, 1))",
+    "line_length": "log1p(n_words / greatest(n_lines, 1))",
 }
 
 
@@ -105,7 +103,7 @@ def ranked(docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS) -> Da
     score is 0.5.
     """
     counted = docs.select("doc_id", measures(F.col("text")).alias("m")).select("doc_id", "m.*")
-    rows = stored(counted.select("doc_id", F.array(*[f.cast("double") for f in FEATURES.values()]).alias("features")))
+    rows = stored(counted.select("doc_id", F.array(*[F.expr(f).cast("double") for f in FEATURES.values()]).alias("features")))
     known = labels.where("quality IN (0, 1)").select(F.col("doc_id"), F.col("quality").cast("int").alias("quality"))
     train = stored(rows.join(known, "doc_id").select("quality", "features", F.xxhash64("features").alias("row"),
                                                      *[F.col("features")[i].alias(n) for i, n in enumerate(FEATURES)]))

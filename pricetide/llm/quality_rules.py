@@ -23,13 +23,13 @@ MIN_GROUP = 200
 #: A document fails beyond this many interquartile ranges from the quartile, plus the slack of the measure.
 RANGES = 6.0
 
-#: Measures (all per document, from the counts) with the slack that keeps groups without any spread usable.
+#: Measures, as SQL over a text's counts, with the slack that keeps groups without any spread usable.
 RATES = {
-    "symbol_rate": (F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), 0.05),
-    "dup_line_rate": (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.30),
-    "repeat_rate": (F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)), 0.25),
-    "echo_rate": (F.col("n_echo_words") / F.greatest("n_words", F.lit(1)), 0.10),
-    "upper_rate": (F.col("n_upper") / F.greatest("word_chars", F.lit(1)), 0.20),
+    "symbol_rate": ("n_symbols / greatest(word_chars, 1)", 0.05),
+    "dup_line_rate": ("n_dup_lines / greatest(n_lines, 1)", 0.30),
+    "repeat_rate": ("n_repeat_words / greatest(n_words, 1)", 0.25),
+    "echo_rate": ("n_echo_words / greatest(n_words, 1)", 0.10),
+    "upper_rate": ("n_upper / greatest(word_chars, 1)", 0.20),
 }
 
 
@@ -48,7 +48,7 @@ def thresholds(counted: DataFrame, min_group: int = MIN_GROUP, ranges: float = R
     Only documents that pass the fixed base rules shape the thresholds.
     """
     sketches = stored(counted.where(~_base_failed()).groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(rate.cast("double")).alias(name)
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.expr(rate).cast("double")).alias(name)
                                         for name, (rate, _) in RATES.items()]))
     merge = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RATES]]
     by_lang = sketches.groupBy("lang").agg(*merge)
@@ -87,7 +87,7 @@ def judged(docs: DataFrame, keep_text: bool = True, min_group: int = MIN_GROUP)
     own = [c for c in docs.columns if c not in results and (keep_text or c != "text")]
     counted = stored(measured(docs).select(F.struct(*own).alias("_doc"), "lang", "source", "_m.*"))
     limits = stored(thresholds(counted, min_group)).withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    within = reduce(lambda a, b: a & b, [rate <= F.col(f"limits.{name}") for name, (rate, _) in RATES.items()])
+    within = reduce(lambda a, b: a & b, [F.expr(rate) <= F.col(f"limits.{name}") for name, (rate, _) in RATES.items()])
     return counted.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")),
                         "left") \
         .withColumn("base_failed", _base_failed()) \

@@ -117,7 +117,7 @@ def _spanning_links(prints: np.ndarray, max_bits: int) -> tuple[list[int], list[
 def _compare(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
     """Links inside the groups of a partition that is sorted by group."""
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        prints = rows["fp"].to_numpy()
+        prints = rows["fp"].to_numpy().view(np.uint64)  # bits of signed numbers would be counted without the sign
         starts = np.flatnonzero(np.r_[True, (rows["anchor"].to_numpy()[1:] != rows["anchor"].to_numpy()[:-1])
                                       | (rows["first"].to_numpy()[1:] != rows["first"].to_numpy()[:-1])
                                       | (rows["second"].to_numpy()[1:] != rows["second"].to_numpy()[:-1])])
@@ -129,7 +129,7 @@ def _compare(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.Data
             a, b = _spanning_links(prints[start:end], max_bits)
             one.append(prints[start:end][a])
             two.append(prints[start:end][b])
-        one, two = np.concatenate(one), np.concatenate(two)
+        one, two = np.concatenate(one).view(np.int64), np.concatenate(two).view(np.int64)
         return pd.DataFrame({"a": np.minimum(one, two), "b": np.maximum(one, two)}).drop_duplicates()
 
     rest = None
