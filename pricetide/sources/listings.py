@@ -14,13 +14,17 @@ does not fit the stored precision can be reported instead of silently lost.
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+from typing import NamedTuple
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide.functions.columns import absolute_url, ascii_digits, clean_price, to_money
-from pricetide.sources.html_tree import Element, parse_html, tag_is
+from pricetide.sources.html_tree import Element, parse_html
 from pricetide.sources.pages import load_shops, shop_of, spread_for_python, with_block_flags
 
 OFFER_COLUMNS = ("page_id", "position", "name", "rating", "price", "link", "image", "description")
@@ -97,67 +101,85 @@ _RAW_ITEM = T.StructType([
 ])
 
 
-def _first_attr(el: Element | None, names: tuple[str, ...]) -> str:
-    if el is None:
-        return ""
-    for name in names:
-        value = el.get(name)
-        if value:
-            return value
-    return ""
-
-
-def read_woo_cards(body: str) -> list[tuple]:
-    """Raw (name, href, price text, image) of every WooCommerce product card, nested ones included."""
-    root = parse_html(body)
-    cards = root.find_all(lambda el: any(
-        "product-grid-item" in c or "type-product" in c for c in el.classes))
-    out = []
-    for card in cards:
-        title = card.find(tag_is("*", "wd-entities-title")) or card.find(tag_is("h3", "product-title"))
-        name = title.stripped_text() if title is not None else "Unknown Product"
-        if title is not None:
-            anchor = title.find(tag_is("a"))
-        else:
-            anchor = card.find(tag_is("a", "product-image-link"))
-        href = (anchor.get("href") or "") if anchor is not None else ""
-        amount = card.find(tag_is("span", "woocommerce-Price-amount"))
-        price_text = amount.stripped_text() if amount is not None else ""
-        img = _first_attr(card.find(tag_is("img")), ("data-lazy-src", "data-src", "src"))
-        out.append((name, href, price_text, img))
-    return out
-
-
-def read_odoo_forms(body: str) -> list[tuple]:
-    """Raw (name, href, price text, image) of every Odoo product form, with fallback containers."""
-    root = parse_html(body)
-    items = root.find_all(lambda el: el.tag == "form" and "/shop/cart/update" in (el.get("action") or ""))
-    if not items:
-        items = root.find_all(tag_is("*", "oe_Product")) or \
-            root.find_all(tag_is("*", "o_wsale_Product_grid_wrapper"))
-    out = []
-    for item in items:
-        title = (item.find(tag_is("*", "o_wsale_Products_item_title"))
-                 or item.find(lambda el: el.tag == "a" and el.get("itemprop") == "name")
-                 or item.find(tag_is("h6")))
-        name = title.stripped_text() if title is not None else "Unknown Product"
-        anchor = item.find(lambda el: el.tag == "a" and "/shop/Product/" in (el.get("href") or ""))
-        if anchor is None and title is not None and title.tag == "a":
-            anchor = title
-        href = (anchor.get("href") or "") if anchor is not None else ""
-        amount = (item.find(lambda el: el.get("itemprop") == "price")
-                  or item.find(tag_is("*", "oe_currency_value"))
-                  or item.find(tag_is("*", "Product_price")))
-        price_text = amount.stripped_text() if amount is not None else ""
-        picture = (item.find(tag_is("img", "img-fluid"))
-                   or item.find(lambda el: el.tag == "img" and el.get("itemprop") == "image")
-                   or item.find(tag_is("img")))
-        img = _first_attr(picture, ("data-src", "src"))
-        out.append((name, href, price_text, img))
-    return out
-
-
-_CARD_READERS = {"woo": read_woo_cards, "odoo": read_odoo_forms}
+class Layout(NamedTuple):
+    """Where a shop platform's listing pages hold their offers.
+
+    Each field lists selectors in order of preference: ``tag.class``,
+    ``tag[attribute=value]`` or ``tag[attribute*=part]``, with ``*`` for any tag.
+    """
+
+    cards: tuple[tuple[str, ...], ...]  # all matches of the first group that has any
+    name: tuple[str, ...]
+    link: tuple[str, ...]
+    price: tuple[str, ...]
+    image: tuple[str, ...]
+    image_attributes: tuple[str, ...]
+    title_holds_link: bool  # the link is the one inside the title, where there is a title
+
+
+LAYOUTS = {
+    "woo": Layout(
+        cards=(("*[class~*=product-grid-item]", "*[class~*=type-product]"),),
+        name=("*.wd-entities-title", "h3.product-title"), link=("a.product-image-link",),
+        price=("span.woocommerce-Price-amount",), image=("img",),
+        image_attributes=("data-lazy-src", "data-src", "src"), title_holds_link=True),
+    "odoo": Layout(
+        cards=(("form[action*=/shop/cart/update]",), ("*.oe_Product",), ("*.o_wsale_Product_grid_wrapper",)),
+        name=("*.o_wsale_Products_item_title", "a[itemprop=name]", "h6"), link=("a[href*=/shop/Product/]",),
+        price=("*[itemprop=price]", "*.oe_currency_value", "*.Product_price"),
+        image=("img.img-fluid", "img[itemprop=image]", "img"),
+        image_attributes=("data-src", "src"), title_holds_link=False),
+}
+
+_SELECTOR = re.compile(r"([\w*]+)(?:\.([\w-]+)|\[([\w-]+)(~?\*?=)(.+)\])?")
+
+
+@lru_cache(maxsize=None)
+def _selector(text: str):
+    """The test that a selector stands for."""
+    tag, cls, attribute, how, value = _SELECTOR.fullmatch(text).groups()
+    holds = {
+        None: lambda el: cls is None or el.has_class(cls),
+        "=": lambda el: el.get(attribute) == value,
+        "*=": lambda el: value in (el.get(attribute) or ""),
+        "~*=": lambda el: any(value in word for word in el.classes),
+    }[how]
+    return lambda el: tag in ("*", el.tag) and holds(el)
+
+
+def _first_matches(card: Element, selectors: tuple[str, ...]) -> dict[str, Element]:
+    """The first descendant for each selector, all found in one walk over the card."""
+    open_tests, found = {text: _selector(text) for text in selectors}, {}
+    for el in card.descendants():
+        for text in [text for text, test in open_tests.items() if test(el)]:
+            found[text] = el
+            del open_tests[text]
+        if not open_tests:
+            break
+    return found
+
+
+def read_cards(body: str, layout: Layout) -> list[tuple]:
+    """Raw (name, href, price text, image) of every product card of a page, nested ones included."""
+    matches = [[] for _ in layout.cards]
+    for el in parse_html(body).descendants():
+        for group, selectors in zip(matches, layout.cards):
+            if any(_selector(text)(el) for text in selectors):
+                group.append(el)
+    rows = []
+    for card in next(filter(None, matches), []):
+        found = _first_matches(card, layout.name + layout.link + layout.price + layout.image)
+        title, link, price, image = (next((found[text] for text in field if text in found), None)
+                                     for field in (layout.name, layout.link, layout.price, layout.image))
+        if title is not None and layout.title_holds_link:
+            link = _first_matches(title, ("a",)).get("a")
+        elif link is None and title is not None and title.tag == "a":
+            link = title
+        sources = [image.get(a) for a in layout.image_attributes] if image is not None else []
+        rows.append(("Unknown Product" if title is None else title.stripped_text(),
+                     (link.get("href") or "") if link is not None else "",
+                     "" if price is None else price.stripped_text(), next(filter(None, sources), "")))
+    return rows
 
 
 def _read_cards(batches):
@@ -165,7 +187,7 @@ def _read_cards(batches):
     for pdf in batches:
         rows = []
         for pid, platform, body in zip(pdf["page_id"], pdf["platform"], pdf["body"]):
-            for pos, (name, href, price_text, img) in enumerate(_CARD_READERS[platform](body)):
+            for pos, (name, href, price_text, img) in enumerate(read_cards(body, LAYOUTS[platform])):
                 rows.append((pid, platform, pos, name, href, price_text, img))
         yield pd.DataFrame(rows, columns=names)
 

@@ -3,34 +3,23 @@
 from __future__ import annotations
 
 import os
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricetide.schemas import TABLE_SCHEMAS
 
-# The shop table is configuration: one row per shop.  It is read to the
-# driver once per job to turn host patterns and sort tokens into literal
-# expressions; a table beyond this size is refused rather than collected.
-MAX_SHOPS = 64
-
-
-# Shop rows already read, per shop DataFrame (kept alive with its rows), so one
-# job's several extractors read the configuration once.
-_SHOPS_READ: dict[int, tuple[DataFrame, list[Row]]] = {}
+# Shop rows already read, so that one job's several extractors read the
+# configuration once; an entry goes with its DataFrame.
+_SHOPS_READ: WeakKeyDictionary[DataFrame, list[Row]] = WeakKeyDictionary()
 
 
 def load_shops(store_source: DataFrame) -> list[Row]:
-    """The shop rows in pooling order, with a hard bound on their number."""
-    known = _SHOPS_READ.get(id(store_source))
-    if known is not None and known[0] is store_source:
-        return known[1]
-    rows = store_source.orderBy("source_rank").limit(MAX_SHOPS + 1).collect()
-    if len(rows) > MAX_SHOPS:
-        raise ValueError(f"store_source holds more than {MAX_SHOPS} shops")
-    if len(_SHOPS_READ) > 256:
-        _SHOPS_READ.clear()
-    _SHOPS_READ[id(store_source)] = (store_source, rows)
+    """The shop table, in pooling order: configuration with one row for each shop."""
+    rows = _SHOPS_READ.get(store_source)
+    if rows is None:
+        rows = _SHOPS_READ[store_source] = store_source.orderBy("source_rank").collect()
     return rows
 
 
@@ -73,20 +62,13 @@ def route_pages(products: DataFrame, store_source: DataFrame) -> DataFrame:
                          platform_source(F.col("platform"), shops).alias("source"))
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python-heavy step at least one task per core.
+def spread_for_python(df: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal rows to ``tasks`` tasks before a Python step; by default they stay where they were read.
 
-    A small landed file is a single scan split, which would parse every page
-    in one Python worker.  Only when the scan has fewer partitions than the
-    cluster has cores are the rows redistributed (round robin); a large scan
-    is left as it is, so page bodies are never shuffled at scale.
+    Only useful where a few small files hold pages that take long to parse, since
+    it sends every page body over the network.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(tasks) if tasks else df
 
 
 def block_reason(status: Column | str = "status", body: Column | str = "body") -> Column:

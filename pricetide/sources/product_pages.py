@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal, InvalidOperation
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -68,51 +69,50 @@ def _number(value) -> Decimal:
     return out
 
 
+class _Reading(NamedTuple):
+    """What one script says; None where it says nothing.  ``complete``: no value in it was malformed."""
+
+    price: Decimal | None = None
+    discount: Decimal | None = None
+    complete: bool = False
+
+
+def _read_script(text: str | None) -> _Reading:
+    """Price and discount of one JSON-LD script, which may hold the real object as text in ``children``."""
+    try:
+        product = json.loads(text or "", parse_float=Decimal)
+        if isinstance(product, dict) and "children" in product:
+            product = json.loads(product["children"], parse_float=Decimal)
+    except (ValueError, TypeError):
+        return _Reading()
+    if not isinstance(product, dict):
+        return _Reading()
+    offer = product.get("offers")
+    stated = [offer.get(k) for k in ("price", "lowPrice")] if isinstance(offer, dict) else []
+    current = next((v for v in stated if not _absent(v)), None)
+    if current is None:
+        return _Reading(complete=True)
+    price = None
+    try:
+        price = _number(current)
+        saved = Decimal(0) if _falsy(offer.get("highPrice")) else _number(offer["highPrice"]) - price
+    except ValueError:
+        return _Reading(price)
+    return _Reading(price, saved if saved > 0 else None, True)
+
+
 def jsonld_price(scripts: list[str | None]) -> tuple[Decimal, Decimal]:
-    """Fold the JSON-LD scripts of a page into (price, discount).
-
-    Price and discount start at 0 and carry over between scripts.  Invalid
-    JSON, non-objects and non-object offers are skipped; ``children`` holds
-    the real object as a string.  The price is ``offers.price``, else
-    ``offers.lowPrice``; a positive ``highPrice`` difference is the discount.
-    A malformed ``highPrice`` keeps the price but skips the stop test; the
-    fold stops after a completed script with a positive price.
+    """Price and discount of a page: the last stated values up to the first complete script with a price.
+
+    Both are 0 where no script states them.
     """
-    price, discount = Decimal(0), Decimal(0)
-    for text in scripts:
-        if text is None:
-            continue
-        try:
-            data = json.loads(text, parse_float=Decimal)
-            if isinstance(data, dict) and "children" in data:
-                data = json.loads(data["children"], parse_float=Decimal)
-        except (ValueError, TypeError):
-            continue
-        if not isinstance(data, dict):
-            continue
-        offers = data.get("offers", {})
-        if isinstance(offers, dict):
-            value = offers.get("price")
-            if _absent(value):
-                value = offers.get("lowPrice")
-            if _absent(value):
-                value = None
-            if value is not None:
-                try:
-                    price = _number(value)
-                except ValueError:
-                    continue
-            high = offers.get("highPrice")
-            if value is not None and not _falsy(high):
-                try:
-                    gap = _number(high) - _number(value)
-                except ValueError:
-                    continue
-                if gap > 0:
-                    discount = gap
-        if price > 0:
+    prices, discounts = [Decimal(0)], [Decimal(0)]
+    for reading in map(_read_script, scripts):
+        prices += [] if reading.price is None else [reading.price]
+        discounts += [] if reading.discount is None else [reading.discount]
+        if reading.complete and prices[-1] > 0:
             break
-    return price, discount
+    return prices[-1], discounts[-1]
 
 
 # ----------------------------------------------------------------- page readers
@@ -192,8 +192,8 @@ def finish_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     platform, has_block = F.col("platform"), F.col("has_block")
     paired = F.col("price_text").isNotNull()
     # JSON-LD
-    ld_price = F.round(F.col("price_text").cast("decimal(38,10)"), 2)
-    ld_discount = F.round(F.col("list_text").cast("decimal(38,10)"), 2)
+    ld_price = F.round(F.col("price_text").try_cast("decimal(38,10)"), 2)
+    ld_discount = F.round(F.col("list_text").try_cast("decimal(38,10)"), 2)
     # WooCommerce
     sale = clean_price("price_text", empty_as_zero=False)
     struck = clean_price("list_text", empty_as_zero=False)

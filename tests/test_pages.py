@@ -140,10 +140,16 @@ def test_route_pages(spark, shops):
                    4: ("odoo", "odooshop")}
 
 
-def test_python_steps_get_a_task_per_core(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert pages.spread_for_python(narrow).rdd.getNumPartitions() >= cores
-    wide = spark.range(0, 100, numPartitions=cores * 2)
-    assert pages.spread_for_python(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r[0] for r in pages.spread_for_python(narrow).collect()) == list(range(100))
+def test_page_rows_move_only_on_request(spark):
+    rows = spark.range(100, numPartitions=2)
+    assert pages.spread_for_python(rows) is rows
+    assert pages.spread_for_python(rows, 5).rdd.getNumPartitions() == 5
+
+
+def test_many_shops(spark):
+    """More shops than platforms are no reason to fail."""
+    columns = "source, source_rank, platform, host_pattern, base_url, search_path, sort_map"
+    shops = spark.range(65).selectExpr("concat('shop', id) source", "cast(id as int) source_rank", "'woo' platform",
+                                       "'x' host_pattern", "'http://x' base_url", "'/' search_path",
+                                       "map('relevance', '') sort_map").selectExpr(*columns.split(", "))
+    assert len(pages.load_shops(shops)) == 65
