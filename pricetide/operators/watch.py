@@ -167,7 +167,9 @@ def apply_link_commands(rows: list) -> list[dict]:
 
 
 def _frame(out: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(out, columns=[f.name for f in FOLD_OUT.fields])
+    frame = pd.DataFrame({f.name: pd.Series([row.get(f.name) for row in out],
+                                            dtype="Int64" if f.dataType.typeName() == "long" else object)
+                          for f in FOLD_OUT.fields})
     for name in ("kind", "link", "status", "product_name"):
         frame[name] = [v if isinstance(v, str) else None for v in frame[name]]
     frame["at"] = pd.to_datetime(frame["at"])
@@ -194,6 +196,11 @@ def fold_sorted_partition(batches):
         yield _frame(apply_link_commands(group))
 
 
+def ids_as_text(df: DataFrame) -> DataFrame:
+    """Ids that may be NULL, as text: pandas would turn them into floats and lose the last digits."""
+    return df.withColumns({name: F.col(name).cast("string") for name in ("ref_product_id", "init_product_id")})
+
+
 def prepare_commands(commands: DataFrame, profile: DataFrame, products: DataFrame,
                      watchlist: DataFrame, actions: tuple[str, ...]) -> DataFrame:
     """Commands of the given kinds, one per seq, keyed by link, with what the fold needs."""
@@ -239,7 +246,7 @@ def apply_commands(commands: DataFrame, profile: DataFrame, products: DataFrame,
     """Apply the commands of the given kinds exactly as if one at a time in seq order."""
     prepared = prepare_commands(commands, profile, products, watchlist, actions)
     routed = prepared.filter(F.col("link").isNotNull())
-    clustered = routed.repartition("link").sortWithinPartitions("link", "seq")
+    clustered = ids_as_text(routed).repartition("link").sortWithinPartitions("link", "seq")
     # The fold feeds four outputs; materialise it once (a reliable checkpoint
     # in the shared checkpoint folder, which also cuts the lineage).
     folded = reliable_checkpoint(clustered.mapInPandas(fold_sorted_partition, FOLD_OUT))

@@ -49,7 +49,7 @@ def start_watch_stream(spark: SparkSession, commands: DataFrame, profile: DataFr
     prepared = ops.prepare_commands(commands, profile, products, watchlist,
                                     ("track", "untrack", "remove", "update"))
     routed = prepared.filter(F.col("link").isNotNull())
-    results = routed.groupBy("link").applyInPandasWithState(
+    results = ops.ids_as_text(routed).groupBy("link").applyInPandasWithState(
         replay_link_log, ops.FOLD_OUT, LOG_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -96,3 +96,15 @@ def test_patch_profiles_equals_one_at_a_time(spark, tables_dir):
                 profiles[e["user_id"]][k] = v.strip()
     got = {r["user_id"]: r.asDict() for r in accounts.patch_profiles(spark, tables_dir).collect()}
     assert got == profiles
+
+
+def test_large_ids_keep_every_digit(spark):
+    """Ids above 2**53 pass through the fold unchanged, also beside NULLs."""
+    import pandas as pd
+
+    from pricetide.operators.watch import FOLD_OUT, _frame
+
+    large = 2**62 + 12345
+    frame = _frame([{"kind": "dropped", "link": "x", "tracked_product_id": large}, {"kind": "outcome", "link": "x", "seq": 1}])
+    rows = spark.range(0, 1, 1, 1).mapInPandas(lambda batches: iter([frame]), FOLD_OUT).collect()
+    assert [r["tracked_product_id"] for r in rows] == [large, None]
