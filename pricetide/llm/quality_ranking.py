@@ -44,10 +44,11 @@ def _pairs(labelled: DataFrame, max_pairs: int) -> DataFrame:
     """Feature differences of preferred and rejected documents, each pair in both directions.
 
     Documents fall into groups by a hash; inside a group, each one of the larger
-    class meets one of the smaller class in turn.  Groups are small whatever the
-    number of documents, so nothing is numbered as a whole.
+    class meets one of the smaller class in turn.  Texts with the same features
+    and label teach once, so groups stay small however many copies a text has.
     """
-    order = F.xxhash64(*FEATURES, "row")
+    labelled = stored(labelled.select("row", "quality", "features").dropDuplicates(["row", "quality"]))
+    order = F.xxhash64("row", F.lit("group"))
     total = labelled.count()
     part = min(1.0, max_pairs / max(total, 1))
     n_groups = max(1, int(total * part) // GROUP_ROWS)
@@ -105,8 +106,7 @@ def ranked(docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS) -> Da
     counted = docs.select("doc_id", measures(F.col("text")).alias("m")).select("doc_id", "m.*")
     rows = stored(counted.select("doc_id", F.array(*[F.expr(f).cast("double") for f in FEATURES.values()]).alias("features")))
     known = labels.where("quality IN (0, 1)").select(F.col("doc_id"), F.col("quality").cast("int").alias("quality"))
-    train = stored(rows.join(known, "doc_id").select("quality", "features", F.xxhash64("features").alias("row"),
-                                                     *[F.col("features")[i].alias(n) for i, n in enumerate(FEATURES)]))
+    train = stored(rows.join(known, "doc_id").select("quality", "features", F.xxhash64("features").alias("row")))
     weights = _weights(train, max_pairs)
     if weights is None:
         return rows.select("doc_id", F.lit(0.5).alias("score"))
