@@ -14,18 +14,16 @@ ID_MASK = 0x7FFFFFFFFFFFFFFF
 def observation_id(page_id) -> F.Column:
     """Stable, positive observation id derived from the page id.
 
-    Deterministic ids make a re-run produce the same rows, which the append
-    step recognises and skips; a genuine clash with an existing id is
-    detected and refused by :func:`new_observations`.
+    Streams use it, because a micro-batch that runs again must give its rows the
+    same ids; batch jobs number rows above the stored ones (:func:`number_new_rows`).
     """
     return F.xxhash64(F.lit("price_history"), page_id).bitwiseAND(F.lit(ID_MASK))
 
 
-def collect_prices(raw_page: DataFrame, products: DataFrame, store_source: DataFrame
-                   ) -> tuple[DataFrame, DataFrame]:
-    """One observation per distinct usable product page whose URL is a tracked link.
+def read_tracked_pages(raw_page: DataFrame, products: DataFrame, store_source: DataFrame) -> DataFrame:
+    """What each distinct usable product page says whose URL is a tracked link.
 
-    Returns ``(rows, rejects)``.  Pages are routed by URL, read in place (a
+    Pages are routed by URL, read in place (a
     narrow map over the scan), and only the small extracted rows are joined
     to the tracked products and de-duplicated by page id.  A page without any
     price is recorded as 0 with ``parse_ok`` false; an unreadable WooCommerce
@@ -36,7 +34,11 @@ def collect_prices(raw_page: DataFrame, products: DataFrame, store_source: DataF
     read = finish_prices(read_product_pages(pages, keep=("url", "fetched_at")),
                          keep=("url", "fetched_at"))
     tracked = products.select("tracked_product_id", F.col("product_link").alias("url"))
-    matched = read.join(tracked, "url").dropDuplicates(["page_id"])
+    return read.join(tracked, "url").dropDuplicates(["page_id"])
+
+
+def split_rejects(matched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of :func:`read_tracked_pages`: observations, and pages with an unreadable price."""
     rows = matched.filter(F.col("reject_reason").isNull()).select(
         "page_id", "tracked_product_id", "price", "discount",
         F.col("fetched_at").alias("recorded_at"), "parse_ok")
@@ -45,23 +47,26 @@ def collect_prices(raw_page: DataFrame, products: DataFrame, store_source: DataF
     return rows, rejects
 
 
-def new_observations(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Collected rows as price_history rows that are not yet in ``history``.
+def collect_prices(raw_page: DataFrame, products: DataFrame, store_source: DataFrame
+                   ) -> tuple[DataFrame, DataFrame]:
+    """One observation per distinct usable product page of a tracked link, and the rejected pages."""
+    return split_rejects(read_tracked_pages(raw_page, products, store_source))
+
+
+def number_new_rows(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """Collected rows as history rows (keeping ``page_id``) with ids above every existing id.
 
-    Ids come from :func:`observation_id`.  A row whose id already exists with
-    the same product and time was appended by an earlier run and is dropped;
-    an existing id belonging to another observation is a clash, flagged in
-    ``_clash`` so the caller can refuse the append.
+    New id = max existing id + 1 + (page_id - smallest new page_id): distinct,
+    deterministic under re-execution, and larger than every existing id, so
+    new rows sort after existing rows with an equal time.  The two bounds are
+    scalar aggregates read on the driver.
     """
-    candidates = rows.select(
-        observation_id(F.col("page_id")).alias("price_history_id"), "tracked_product_id",
-        "price", "discount", "recorded_at")
-    existing = history.select(
-        "price_history_id", F.col("tracked_product_id").alias("_old_product"),
-        F.col("recorded_at").alias("_old_time"))
-    joined = candidates.join(existing, "price_history_id", "left")
-    same = (F.col("_old_product") == F.col("tracked_product_id")) & \
-        F.col("_old_time").eqNullSafe(F.col("recorded_at"))
-    return joined.filter(F.col("_old_product").isNull() | ~same).select(
-        "price_history_id", "tracked_product_id", "price", "discount", "recorded_at",
-        F.col("_old_product").isNotNull().alias("_clash"))
+    top = history.agg(F.max("price_history_id")).first()[0] or 0
+    low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
+    if low is None:
+        low = high = 0
+    if top + 1 + (high - low) > ID_MASK:
+        raise OverflowError("no room for new observation ids above the existing ones")
+    return rows.select(
+        (F.col("page_id") + F.lit(top + 1 - low)).alias("price_history_id"),
+        "tracked_product_id", "price", "discount", "recorded_at", "page_id")

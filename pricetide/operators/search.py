@@ -339,7 +339,7 @@ def search_results_page(requests: DataFrame, searches: DataFrame, offers: DataFr
     # without sending one request's rows through a single window task.
     renumbered = row_number_within(kept.withColumnRenamed("rank", "_old_rank"), ["request_id"],
                                    [F.col("_old_rank").asc()], "rank")
-    counts = kept.groupBy("request_id").agg((F.count(F.lit(1)) >= 10).alias("has_more"))
+    counts = renumbered.groupBy("request_id").agg((F.count(F.lit(1)) >= 10).alias("has_more"))
     out = renumbered.join(counts, "request_id")
     return out.select("request_id", "rank", "product_name", "rating", "price", "product_link",
                       "image_url", "source_site", "description", "has_more")
@@ -354,13 +354,14 @@ def page_summary(requests: DataFrame, page: DataFrame) -> DataFrame:
         (F.coalesce("offer_count", F.lit(0)) >= 10).alias("has_more"))
 
 
-def approx_term_reach(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_term_reach(requests: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Per normalised term: exact request count and an approximate distinct-user count.
 
     HyperLogLog sketches merge map-side, so a hot term never gathers its
-    users in one place.
+    users in one place.  They list the users of rare terms, whose counts are
+    exact in practice.
     """
     valid = _valid_requests(requests)
     return valid.groupBy("term").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).cast("double").alias("approx_users"))

@@ -6,40 +6,18 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetide.operators import collect as collect_ops
 from pricetide.operators import dashboard
+from pricetide.plans.pages import append_observations, extended_history
 from pricetide.schemas import DEFAULT_AS_OF
 from pricetide.session import reliable_checkpoint
 from pricetide.sources.tables import load_table
-from pricetide.streaming.common import read_parquet_if_present
-
-_MAX_ID = 2**63 - 1
-
-
-def number_new_rows(history: DataFrame, rows: DataFrame) -> DataFrame:
-    """Collected rows as history rows (keeping ``page_id``) with ids above every existing id.
-
-    New id = max existing id + 1 + (page_id - smallest new page_id): distinct,
-    deterministic under re-execution, and larger than every existing id, so
-    new rows sort after existing rows with an equal time.  The two bounds are
-    scalar aggregates read on the driver.
-    """
-    top = history.agg(F.max("price_history_id")).first()[0] or 0
-    low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        low = high = 0
-    if top + 1 + (high - low) > _MAX_ID:
-        raise OverflowError("no room for new observation ids above the existing ones")
-    return rows.select(
-        (F.col("page_id") + F.lit(top + 1 - low)).alias("price_history_id"),
-        "tracked_product_id", "price", "discount", "recorded_at", "page_id")
 
 
 def extend_history(history: DataFrame, rows: DataFrame) -> DataFrame:
-    """The history with the collected rows appended (see :func:`number_new_rows`)."""
-    return history.unionByName(number_new_rows(history, rows).drop("page_id"))
+    """The history with the collected rows appended (see :func:`collect_ops.number_new_rows`)."""
+    return history.unionByName(collect_ops.number_new_rows(history, rows).drop("page_id"))
 
 
 def _collected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,16 +47,8 @@ def refresh_dashboards_job(spark: SparkSession, tables_dir: str, out_dir: str,
     """
     paths = {name: os.path.join(out_dir, name) for name in
              ("price_history", "dashboard_stats", "top_movers", "activity_feed")}
-    base = load_table(spark, tables_dir, "price_history")
-    earlier = read_parquet_if_present(spark, paths["price_history"])
-    current = base if earlier is None else base.unionByName(earlier.select(*base.columns))
-    rows = _collected(spark, tables_dir)
-    if earlier is not None:
-        rows = rows.join(earlier.select("page_id"), "page_id", "left_anti")
-    fresh = number_new_rows(current, reliable_checkpoint(rows))
-    fresh.withColumn("day", F.to_date("recorded_at")).write.mode("append").partitionBy("day") \
-        .parquet(paths["price_history"])
-    history = base.unionByName(spark.read.parquet(paths["price_history"]).select(*base.columns))
+    append_observations(spark, tables_dir, out_dir)
+    history = extended_history(spark, tables_dir, out_dir)
     watchlist = load_table(spark, tables_dir, "watchlist")
     products = load_table(spark, tables_dir, "tracked_product")
     dashboard.dashboard_stats(load_table(spark, tables_dir, "profile"), watchlist, history, as_of) \

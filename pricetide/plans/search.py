@@ -121,9 +121,9 @@ def store_offers_job(spark: SparkSession, tables_dir: str, out_dir: str,
                      as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, str]:
     """Append one search row per distinct missed key and its good offers (with new unique ids).
 
-    Ids derive from the key and ``as_of``; rows an earlier (possibly
-    interrupted) run already appended under ``out_dir`` are skipped, so a
-    re-run appends nothing twice.
+    Ids derive from the key and ``as_of``; rows that an earlier run already
+    appended under ``out_dir`` are skipped by their own id.  Offers are written
+    before their searches, so a run that stopped in between is completed by the next.
     """
     searches = _t(spark, tables_dir, "product_search")
     offers = _t(spark, tables_dir, "scraped_product")
@@ -140,13 +140,14 @@ def store_offers_job(spark: SparkSession, tables_dir: str, out_dir: str,
     new_searches = new_searches.select("product_search_id", "searched_product_name", "created_at")
     done = read_parquet_if_present(spark, paths["product_search"])
     if done is not None:
-        done = done.select("product_search_id")
-        new_searches = new_searches.join(done, "product_search_id", "left_anti")
-        rows = rows.join(done, "product_search_id", "left_anti")
+        new_searches = new_searches.join(done.select("product_search_id"), "product_search_id", "left_anti")
+    done = read_parquet_if_present(spark, paths["scraped_product"])
+    if done is not None:
+        rows = rows.join(done.select("scraped_product_id"), "scraped_product_id", "left_anti").select(*rows.columns)
     new_searches = reliable_checkpoint(new_searches)
     check_new_ids(new_searches, searches, "product_search_id", "product_search")
     rows = reliable_checkpoint(rows)
     check_new_ids(rows, offers, "scraped_product_id", "scraped_product")
-    new_searches.write.mode("append").parquet(paths["product_search"])
     rows.write.mode("append").parquet(paths["scraped_product"])
+    new_searches.write.mode("append").parquet(paths["product_search"])
     return paths

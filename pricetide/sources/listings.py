@@ -51,8 +51,11 @@ def _number_or_zero(raw: Column) -> tuple[Column, Column]:
 def json_listing_offers(raw_page: DataFrame, store_source: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(offers, rejects)`` of the JSON search API's listing pages; offers keep a wide price."""
     shop = shop_of(load_shops(store_source), "json")
+    # As the value of a field, a body with anything after its JSON is invalid as a whole.
+    wrapped = F.concat(F.lit('{"page":'), F.col("body"), F.lit("}"))
     pages = listing_pages(raw_page, shop).select(
-        "page_id", F.from_json("body", "data STRUCT<rows: ARRAY<STRING>>").alias("j"))
+        "page_id", F.from_json(wrapped, "page STRUCT<data: STRUCT<rows: ARRAY<STRING>>>",
+                               {"allowSingleQuotes": "false"})["page"].alias("j"))
     parsed = pages.select(
         "page_id",
         F.transform("j.data.rows", lambda e: F.from_json(e, _ROW_SCHEMA)).alias("rows"))
@@ -72,7 +75,7 @@ def json_listing_offers(raw_page: DataFrame, store_source: DataFrame) -> tuple[D
         "page_id", F.posexplode("rows").alias("position", "o"))
     name = F.when(F.col("o.name").isNull() | (F.col("o.name") == ""), F.lit("")) \
         .otherwise(F.col("o.name"))
-    rating = _number_or_zero(F.col("o.averageRating"))[0].cast("double")
+    rating = F.trim(ascii_digits(F.col("o.averageRating"))).try_cast("double")
     price = F.round(_number_or_zero(
         F.from_json(F.col("o.defaultVariant"), "price STRING")["price"])[0], 2).cast("decimal(38,2)")
     slug = F.col("o.slug")

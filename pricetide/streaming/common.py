@@ -105,9 +105,12 @@ def latest_per_key(spark: SparkSession, sink: str, schema: T.StructType, key: li
             since = newest
             base = spark.read.parquet(os.path.join(f"{sink}_compact", f"upto={newest}")) \
                 .select(*[f.name for f in with_batch.fields])
-    batches = read_sink(spark, sink, with_batch).filter(F.col("batch_id") > since)
-    if upto is not None:
-        batches = batches.filter(F.col("batch_id") <= upto)
+    batches = read_parquet_if_present(spark, sink)
+    if batches is None:
+        batches = spark.createDataFrame([], with_batch)
+    else:  # ``batch`` names the folders, so older ones aren't opened
+        wanted = (F.col("batch") > since) & (F.col("batch") <= upto if upto is not None else F.lit(True))
+        batches = batches.filter(wanted).select(*[f.name for f in with_batch.fields])
     rows = batches if base is None else base.unionByName(batches)
     newest_batch = Window.partitionBy(*key)
     return rows.withColumn("_newest", F.max("batch_id").over(newest_batch)).filter(

@@ -7,7 +7,7 @@ import os
 import pickle
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -88,47 +88,51 @@ CHANGE = T.StructType([
     T.StructField("old_price", T.DecimalType(10, 2)), T.StructField("new_price", T.DecimalType(10, 2)),
     T.StructField("recorded_at", T.TimestampNTZType()), T.StructField("late", T.BooleanType()),
 ])
-LAST_ROW = T.StructType([
-    T.StructField("t_null", T.BooleanType()), T.StructField("t", T.TimestampNTZType()),
-    T.StructField("id", T.LongType()), T.StructField("price", T.DecimalType(10, 2)),
+LATEST = T.StructType([
+    T.StructField("tracked_product_id", T.LongType()),
+    T.StructField("latest", T.StructType([
+        T.StructField("t_null", T.BooleanType()), T.StructField("t", T.TimestampNTZType()),
+        T.StructField("id", T.LongType()), T.StructField("price", T.DecimalType(10, 2))])),
 ])
 
 
-def _order_key(t_null: bool, t, row_id: int):
-    return (bool(t_null), t if t is not None else pd.Timestamp.min, int(row_id))
+def _in_history_order() -> Column:
+    """An observation as a struct that compares by time (NULL last), then id."""
+    return F.struct(F.col("recorded_at").isNull().alias("t_null"), F.col("recorded_at").alias("t"),
+                    F.col("price_history_id").alias("id"), F.col("price").alias("price"))
 
 
-def pair_with_state(key, batches, state):
-    """Per product: pair each new row with the latest accepted row; rows older than it are late."""
-    last = state.get if state.exists else None
-    out = []
-    for pdf in batches:
-        for row in pdf.sort_values("price_history_id").itertuples(index=False):
-            t = None if pd.isna(row.recorded_at) else row.recorded_at
-            mine = _order_key(t is None, t, row.price_history_id)
-            old = last[3] if last is not None else None
-            late = last is not None and _order_key(last[0], None if last[0] else last[1], last[2]) > mine
-            out.append((row.price_history_id, row.tracked_product_id, old, row.price, t, late))
-            if not late:
-                last = (t is None, t, int(row.price_history_id), row.price)
-    if last is not None:
-        state.update(last)
-    if out:
-        frame = pd.DataFrame(out, columns=[f.name for f in CHANGE.fields])
-        frame["recorded_at"] = pd.to_datetime(frame["recorded_at"])
-        yield frame
+def pair_batch(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """Each new row with the latest one, in history order, among those of its product with a smaller id.
+
+    ``carried`` holds each product's latest row of earlier batches.  A row that is
+    older than the latest one is late, and never becomes the latest itself.
+    """
+    before = Window.partitionBy("tracked_product_id").orderBy("price_history_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_row", _in_history_order()).join(carried, "tracked_product_id", "left") \
+        .withColumn("_last", F.greatest(F.max("_row").over(before), F.col("latest"))) \
+        .select("price_history_id", "tracked_product_id", F.col("_last.price").alias("old_price"),
+                F.col("price").alias("new_price"), "recorded_at",
+                F.coalesce(F.col("_last") > F.col("_row"), F.lit(False)).alias("late"))
 
 
 def start_change_stream(spark: SparkSession, history: DataFrame, folder: str):
-    """Incremental previous-price pairing with one checkpointed state row per product."""
-    changes = history.select("price_history_id", "tracked_product_id", "price", "recorded_at") \
-        .groupBy("tracked_product_id").applyInPandasWithState(
-            pair_with_state, CHANGE, LAST_ROW, "append", GroupStateTimeout.NoTimeout)
+    """Incremental previous-price pairing that carries one row for each product between batches."""
+    latest_dir = os.path.join(folder, "latest")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, os.path.join(folder, "changes"), batch_id)
+        batch = batch.persist()
+        carried = latest_per_key(spark, latest_dir, LATEST, ["tracked_product_id"], upto=batch_id - 1).drop("batch_id")
+        write_batch(pair_batch(batch, carried), os.path.join(folder, "changes"), batch_id)
+        newest = batch.groupBy("tracked_product_id").agg(F.max(_in_history_order()).alias("_new")) \
+            .join(carried, "tracked_product_id", "left") \
+            .select("tracked_product_id", F.greatest("_new", "latest").alias("latest"))
+        write_keyed_batch(newest, latest_dir, batch_id, LATEST, ["tracked_product_id"])
+        batch.unpersist()
 
-    run_available(changes.writeStream.foreachBatch(sink).option(
+    rows = history.select("price_history_id", "tracked_product_id", "price", "recorded_at")
+    run_available(rows.writeStream.foreachBatch(sink).option(
         "checkpointLocation", os.path.join(folder, "checkpoint")))
 
 

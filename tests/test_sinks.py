@@ -80,6 +80,10 @@ def test_collect_job_is_idempotent(spark, tables_dir, scratch_dir):
     assert "day" in written.columns and written.count() == first["appended"]
     ids = {r[0] for r in load_table(spark, tables_dir, "price_history").select("price_history_id").collect()}
     assert not ids & {r[0] for r in written.select("price_history_id").collect()}
+    rejects = spark.read.parquet(os.path.join(scratch_dir, "price_page_reject"))
+    assert rejects.count() == rejects.select("page_id").distinct().count()
+    refresh.refresh_dashboards_job(spark, tables_dir, scratch_dir)  # goes on from what the collection appended
+    assert spark.read.parquet(os.path.join(scratch_dir, "price_history")).count() == first["appended"]
 
 
 def test_refresh_job_writes_dashboards(spark, tables_dir, scratch_dir):
@@ -150,6 +154,16 @@ def test_maintenance_jobs_write_snapshots(spark, tables_dir, scratch_dir):
     assert spark.read.parquet(paths["scraped_product"]).count() == offers.count()
 
 
+def test_offers_survive_a_stop_between_writes(spark, tables_dir, scratch_dir):
+    from pricetide.plans import search
+    whole = search.store_offers_job(spark, tables_dir, os.path.join(scratch_dir, "whole"))
+    stopped = os.path.join(scratch_dir, "stopped")  # holds what a run has written before it stops
+    spark.read.parquet(whole["scraped_product"]).write.parquet(os.path.join(stopped, "scraped_product"))
+    again = search.store_offers_job(spark, tables_dir, stopped)
+    for name in whole:
+        assert spark.read.parquet(again[name]).count() == spark.read.parquet(whole[name]).count() > 0
+
+
 def test_ingest_splits_clean_and_quarantine(spark, tables_dir, scratch_dir):
     from pricetide.plans import pages as page_jobs
     paths = page_jobs.ingest_raw_pages_job(spark, tables_dir, scratch_dir)

@@ -81,6 +81,16 @@ def test_change_stream_equals_one_at_a_time(spark, tables_dir, scratch_dir):
     assert got == _sequential_changes(tables_dir)
 
 
+def test_change_stream_with_files_read_together(spark, tables_dir, scratch_dir):
+    parts = os.path.join(scratch_dir, "history")
+    _split(tables_dir, "price_history", parts, 4, shuffle_seed=13)
+    folder = os.path.join(scratch_dir, "run")
+    prices.start_change_stream(spark, read_table_stream(spark, parts, "price_history", file_glob="*.parquet"), folder)
+    got = {r["price_history_id"]: (r["old_price"], r["late"])
+           for r in read_sink(spark, os.path.join(folder, "changes"), prices.CHANGE).collect()}
+    assert got == _sequential_changes(tables_dir)
+
+
 def test_feed_stream_with_late_rows_equals_batch(spark, tables_dir, scratch_dir, monkeypatch):
     monkeypatch.setattr(common, "COMPACT_EVERY", 2)
     parts = os.path.join(scratch_dir, "history")
