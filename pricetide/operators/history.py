@@ -33,7 +33,7 @@ TIME = "recorded_at"
 _NULL_TIME_BUCKET = 2**62
 
 
-def _time_bucket(bucket_hours: int):
+def time_bucket(bucket_hours: int):
     """Monotone, time-zone free bucket number of ``recorded_at``."""
     hours = F.unix_date(F.to_date(F.col(TIME))).cast("long") * 24 + F.hour(F.col(TIME))
     return F.coalesce(F.floor(hours / F.lit(bucket_hours)).cast("long"), F.lit(_NULL_TIME_BUCKET))
@@ -48,7 +48,7 @@ def with_previous(history: DataFrame, carry: tuple[str, ...] = ("price", ROW_ID)
     one row per (product, bucket).  A product with a huge series is therefore
     spread over many tasks.
     """
-    keyed = history.withColumn("_bucket", _time_bucket(bucket_hours))
+    keyed = history.withColumn("_bucket", time_bucket(bucket_hours))
     carried = F.struct(*[F.col(c) for c in carry])
     inner = Window.partitionBy(PRODUCT, "_bucket").orderBy(
         F.col(TIME).asc_nulls_last(), F.col(ROW_ID).asc())

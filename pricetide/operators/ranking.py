@@ -23,11 +23,12 @@ def _column(c) -> Column:
 
 
 def row_number_within(df: DataFrame, group: list[str], order: list[Column], name: str = "rank",
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, number_type: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, ... per ``group`` in ``order`` (which must be a total order).
 
     ``order`` lists sort expressions (with their direction and NULL placement);
-    the result equals ``row_number`` over that window.
+    the result equals ``row_number`` over that window.  Groups that may exceed
+    two billion rows need ``number_type="bigint"``.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -45,5 +46,5 @@ def row_number_within(df: DataFrame, group: list[str], order: list[Column], name
     runs = runs.withColumn("_before", F.coalesce(F.sum("_len").over(earlier), F.lit(0))).drop("_len")
     cond = [F.col("_pid") == F.col("_rpid")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
     joined = placed.join(runs, cond)
-    numbered = (F.col("_pos") - F.col("_start") + F.col("_before") + 1).cast("int")
+    numbered = (F.col("_pos") - F.col("_start") + F.col("_before") + 1).cast(number_type)
     return joined.select(*df.columns, numbered.alias(name))

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import history as ops
+from pricetide.operators import periods
 from pricetide.schemas import DEFAULT_AS_OF
 from pricetide.sources.tables import load_table
 
@@ -19,6 +20,10 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.price_changes(_history(spark, tables_dir))
 
 
+def price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.price_periods(_history(spark, tables_dir))
+
+
 def latest_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.latest_drop(_history(spark, tables_dir))
 

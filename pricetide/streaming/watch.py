@@ -48,8 +48,12 @@ def start_watch_stream(spark: SparkSession, commands: DataFrame, profile: DataFr
                        watchlist: DataFrame, folder: str):
     prepared = ops.prepare_commands(commands, profile, products, watchlist,
                                     ("track", "untrack", "remove", "update"))
-    routed = prepared.filter(F.col("link").isNotNull())
-    results = ops.ids_as_text(routed).groupBy("link").applyInPandasWithState(
+    # A command without a known product finds none under a key of its own, so it gets its outcome
+    # there; a track command without a link creates nothing, because its name is taken away.
+    alone = F.col("link").isNull()
+    keyed = prepared.withColumn("product_name", F.when(~alone, F.col("product_name"))) \
+        .withColumn("link", F.coalesce("link", F.concat(F.lit("?"), F.col("seq"))))
+    results = ops.ids_as_text(keyed).groupBy("link").applyInPandasWithState(
         replay_link_log, ops.FOLD_OUT, LOG_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -64,6 +68,11 @@ def latest_link_results(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(spark, os.path.join(folder, "links"), ops.FOLD_OUT, ["link"]).drop("batch_id")
 
 
+def command_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per command, with its status after all commands that have arrived so far."""
+    return latest_link_results(spark, folder).filter(F.col("kind") == "outcome").select("seq", "status", "product_deleted")
+
+
 def current_watchlist(spark: SparkSession, folder: str, products: DataFrame, watchlist: DataFrame
                       ) -> DataFrame:
     """Final watches by link: untouched initial watches plus each link's newest replay result."""

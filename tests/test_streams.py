@@ -9,6 +9,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from pricetide.operators.watch import apply_commands
 from pricetide.plans import accounts, dashboard, pages, search
 from pricetide.sources.tables import load_table
 from pricetide.streaming import common, prices, watch
@@ -113,6 +114,10 @@ def test_watch_stream_out_of_order_equals_replay(spark, tables_dir, scratch_dir,
                              load_table(spark, tables_dir, "profile"), products, watchlist, folder)
     got = _rows(watch.current_watchlist(spark, folder, products, watchlist))
     assert got == _rows(accounts.replay_watch_commands(spark, tables_dir))
+    batch = apply_commands(load_table(spark, tables_dir, "watch_command"), load_table(spark, tables_dir, "profile"),
+                           products, watchlist, load_table(spark, tables_dir, "price_history"))
+    status = lambda df: {r["seq"]: (r["status"], r["product_deleted"]) for r in df.collect()}
+    assert status(watch.command_outcomes(spark, folder)) == status(batch.outcomes)
 
 
 def test_fetch_plan_stream_emits_each_key_once(spark, tables_dir, scratch_dir):
