@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.columns import indian_money, site_of, to_money
+from pricetide.functions.columns import indian_money, site_of
 from pricetide.sources.listings import listing_offers
 from pricetide.sources.pages import load_shops, with_block_flags
 
@@ -45,9 +45,10 @@ def pooled_offers(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
 
 
 def union_offers(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
+    """Pooled offers with their full price, also where it is too large to be stored."""
     pooled = pooled_offers(raw_page, store_source)
     return pooled.select(*KEY, "pool_rank", "source_rank", "page_id", "position", "name", "rating",
-                         to_money("price").alias("price"), "link", "image", "description")
+                         "price", "link", "image", "description")
 
 
 def offer_reject_reason(name="name", price="price") -> F.Column:

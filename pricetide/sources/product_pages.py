@@ -44,11 +44,6 @@ def _falsy(value) -> bool:
     return False
 
 
-def _absent(value) -> bool:
-    """An offer price that does not count: empty as above, or the string '0'."""
-    return _falsy(value) or value == "0"
-
-
 def _number(value) -> Decimal:
     """Read a JSON value as a finite number; raises ``ValueError`` when it is not one."""
     if isinstance(value, bool):
@@ -89,7 +84,7 @@ def _read_script(text: str | None) -> _Reading:
         return _Reading()
     offer = product.get("offers")
     stated = [offer.get(k) for k in ("price", "lowPrice")] if isinstance(offer, dict) else []
-    current = next((v for v in stated if not _absent(v)), None)
+    current = next((v for v in stated if not _falsy(v)), None)
     if current is None:
         return _Reading(complete=True)
     price = None

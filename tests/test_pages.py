@@ -55,7 +55,8 @@ def test_jsonld_fold_cases():
     assert jsonld_price(['{"offers":{"price":10,"highPrice":"x"}}', '{"offers":{"price":20}}']) == (20, 0)
     # the first completed script with a positive price stops the fold
     assert jsonld_price(['{"offers":{"price":10,"highPrice":15}}', '{"offers":{"price":20}}']) == (10, 5)
-    assert jsonld_price(['{"offers":{"price":"0","lowPrice":"7"}}']) == (7, 0)
+    assert jsonld_price(['{"offers":{"price":0,"lowPrice":"7"}}']) == (7, 0)
+    assert jsonld_price(['{"offers":{"price":"0","lowPrice":"7"}}']) == (0, 0)  # a price written as text is one
     assert jsonld_price(['{"offers":{"price":"abc"}}', None, "[1,2]"]) == (0, 0)
 
 
