@@ -17,9 +17,10 @@ from pricetide.session import stored
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text has a language: most of its letters lie in spans of one that the corpus knows.
+    """Documents whose text has a language that the corpus knows, for a good part of its letters.
 
-    NULL texts, texts without a letter and even mixtures go.  The ``lang`` column
+    NULL texts, texts without a letter, those in other languages or scripts, and
+    even mixtures of three or more languages go.  The ``lang`` column
     teaches the model and is not changed.
     """
     return language.with_language(docs, docs).where("_language.lang != 'und' AND _language.score >= 0.4").select(*docs.columns)

@@ -35,6 +35,10 @@ MAX_TRAINING_DOCS = 20_000
 SWITCH = 12.0
 #: A language is a candidate for a script that holds this share of its letters.
 SCRIPT_SHARE = 0.01
+#: Nats a letter between text in a language and text in another one: bounds for what the learned languages show.
+LEAST_GAP, MOST_GAP = 3.0, 6.0
+#: Letters of perfect fit added to every text, so that a few odd words don't decide over a short one.
+PRIOR_LETTERS = 20
 #: Characters handled at a time, which bounds a task's memory; a longer text is handled alone.
 SLICE = 1_000_000
 
@@ -118,10 +122,24 @@ def learn(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> dict:
     n[rows["bucket"], rows["lang"].map(langs.index).astype(int)] = rows["n"]
     letters, scripts = n[:BUCKETS] + 0.2, n[BUCKETS:]
     scores = np.log(letters / letters.sum(axis=0)) if langs else letters
-    return {"langs": langs, "scores": scores.astype(np.float32),
+    usual, gap = _levels(n[:BUCKETS], scores)
+    return {"langs": langs, "scores": scores.astype(np.float32), "usual": usual, "gap": gap,
             "allowed": scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)}
 
 
+def _levels(n: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each language: the mean score of a letter of new text in it, and how far below other languages lie.
+
+    Each letter is scored as if it had not been learned, so a small sample doesn't promise too much.
+    """
+    share = n / np.maximum(n.sum(axis=0), 1)
+    unlearned = np.log((np.maximum(n - 1, 0) + 0.2) / (np.maximum(n.sum(axis=0) - 1, 0) + 0.2 * BUCKETS))
+    usual = (share * unlearned).sum(axis=0)
+    cross = share.T @ scores
+    others = (cross.sum(axis=0) - cross.diagonal()) / max(len(cross) - 1, 1) if len(cross) > 1 else usual - MOST_GAP
+    return usual, np.clip(usual - others, LEAST_GAP, MOST_GAP)
+
+
 def _best_path(scores: np.ndarray, bounds: np.ndarray, switch: float) -> np.ndarray:
     """The language of every word: Viterbi over all texts at once, a word of each at a time."""
     sizes = np.diff(bounds)
@@ -156,20 +174,25 @@ def _label(texts: list[str], model: dict, switch: float) -> list[tuple]:
         return [(UNKNOWN, 0.0, [])] * len(texts)
     sums = np.add.reduceat(model["scores"][words.buckets], words.first, axis=0)
     allowed = model["allowed"][words.scripts]
-    sums[~allowed & allowed.any(axis=1)[:, None]] -= 100.0
-    sums[~allowed.any(axis=1)] = 0.0  # a script that no language was seen in tells nothing
+    seen = allowed.any(axis=1)
+    sums[~allowed & seen[:, None]] -= 100.0
+    sums[~seen] = 0.0  # a script that no language was seen in tells nothing
     path = _best_path(sums, words.bounds, switch)
+    known = words.lengths * seen
+    fits = known + np.where(seen, sums[np.arange(len(path)), path] - known * model["usual"][path], 0.0) / model["gap"][path]
     out = []
     for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-        if a == b:
+        if not known[a:b].any():
             out.append((UNKNOWN, 0.0, []))
             continue
-        letters = np.bincount(path[a:b], words.lengths[a:b], len(langs))
+        letters = np.bincount(path[a:b], known[a:b], len(langs))
         turns = np.r_[a, a + 1 + np.flatnonzero(path[a + 1:b] != path[a:b - 1])]
         last = np.r_[turns[1:], b] - 1
         spans = [(int(s), int(e), langs[k]) for s, e, k in zip(
             words.starts[turns] - words.text_starts[i], words.starts[last] + words.lengths[last] - words.text_starts[i], path[turns])]
-        out.append((langs[int(letters.argmax())], float(letters.max() / letters.sum()), spans))
+        size = words.lengths[a:b].sum()
+        fit = (fits[a:b].sum() + PRIOR_LETTERS) / (size + PRIOR_LETTERS)
+        out.append((langs[int(letters.argmax())], float(max(0.0, min(letters.max() / size, fit))), spans))
     return out
 
 
@@ -178,9 +201,13 @@ def identify(text: Column, model, switch: float = SWITCH) -> Column:
 
     ``model`` is a broadcast result of :func:`learn`.  ``spans`` lists start, end
     (in characters) and language of each stretch; ``lang`` is the language with
-    most letters and ``score`` their share.  A NULL text, and one without a
-    letter, is ``und`` with score 0 and no span; so is every text if the model
-    knows no language.  Ties go to the first language in alphabetical order.
+    most letters.  ``score`` is their share of all letters or, if that is less, how
+    well the text fits the languages of its spans: about 1 for text like that
+    learned, about 0 for text in a language that the model doesn't know.  Letters of
+    a script that no language was seen in count for neither.  A NULL text, and one
+    without a letter of a known script, is ``und`` with score 0 and no span; so is
+    every text if the model knows no language.  Ties go to the first language in
+    alphabetical order.
     """
     @F.pandas_udf("lang string, score double, spans array<struct<start:int,end:int,lang:string>>")
     def of(texts: pd.Series) -> pd.DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pricetide.llm import language, measures, packing, quality_ranking, quality_rules, simhash, surrogates, trie_bpe
 from tests.conftest import data_dir
 
@@ -117,6 +118,20 @@ def test_odd_rows_have_a_language_and_a_score(docs, spark):
     assert {r.score for r in quality_ranking.ranked(docs, none).collect()} == {0.5}
 
 
+def test_texts_in_unlearned_languages_have_a_low_score(spark):
+    """Short declarations in languages and a script that the corpus doesn't have, beside its own texts."""
+    known = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+               "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。"]
+    rows = known.union(spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], known.schema))
+    found = language.with_language(rows, known.where(~language.held_out())).where(language.held_out() | (F.col("doc_id") < 0)).collect()
+    assert all(r._language.score < 0.2 for r in found if r.doc_id < 0)
+    assert np.mean([r._language.score >= 0.4 for r in found if r.doc_id >= 0 and len(r.text or "") > 200]) > 0.99
+    kept = corpus_pipeline.in_a_known_language(spark, rows, "").where("doc_id < 0")
+    assert kept.count() == 0
+
+
 def test_surrogates_are_distinct_and_consistent():
     key = b"made up for this test"
     assert len({surrogates.permute(f"{i:04d}", key, "n") for i in range(10_000)}) == 10_000
