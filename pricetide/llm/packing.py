@@ -7,13 +7,15 @@ tiers, the longest that fit first, and where none fits, with the start of one
 that is cut.  Windows end up full, so next to nothing is padded.
 
 Each scan partition packs its own documents, so nothing crosses the network.
-Windows are then dealt to step groups in turn, tier by tier, which gives every
-group the same mix of lengths.
+Once all windows of a partition are known, those of each tier are spread evenly
+over its step groups, which gives every group the same tokens and mix of lengths.
 """
 
 from __future__ import annotations
 
 import os
+import pickle
+import tempfile
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -100,15 +102,20 @@ class _Packer:
 
     def _window(self, pieces: list[tuple], length: int) -> None:
         """Write the pieces (doc_id, start, ids, doc_tokens) of one window."""
-        group = self.first_id + self.dealt[length] * length // self.step_tokens
+        place = self.dealt[length]  # within its tier, until all windows are known
         self.dealt[length] += 1
         offset = 0
         for doc_id, start, ids, total in pieces:
             n = len(ids) // 4
-            self.rows.append((doc_id, start, n, ids, total, self.next_id, offset, length, group))
+            self.rows.append((doc_id, start, n, ids, total, self.next_id, offset, length, place))
             offset += n
         self.next_id += 1
 
+    def step_groups(self, windows: pd.Series, places: pd.Series) -> pd.Series:
+        """The step group of each window, from its length and its place within its tier."""
+        groups = max(1, -(-sum(length * n for length, n in self.dealt.items()) // self.step_tokens))
+        return self.first_id + places * groups // windows.map(self.dealt)
+
     def _hold(self, piece: tuple) -> None:
         n = len(piece[2]) // 4
         at = bisect_right(self.sizes, n)
@@ -167,33 +174,41 @@ def pack(docs: DataFrame, definition, tiers: tuple[int, ...] = TIERS, end: int =
     that id alone.  Returns ``doc_id``, ``start`` and ``length`` (the piece's
     tokens within the document), ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, ``sequence_id``, ``offset`` (within the window), ``window``
-    (its length) and ``step_group``.  Each token lies in exactly one piece.  Only
+    (its length) and ``step_group`` (about ``step_tokens`` tokens).  Each token lies in exactly one piece.  Only
     a partition's last window may be partly empty, and it is of the shortest tier.
 
     Repeated rows are packed as documents of their own.  Read ``docs`` from a
-    stored table, so that a task that runs again packs the same rows.
+    stored table, so that a task that runs again packs the same rows.  A task keeps
+    its windows in a temporary file until it knows how many there are.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(definition.value)
         packer = _Packer(tiers, TaskContext.get().partitionId() << 36, step_tokens)
         columns = [field.split()[0] for field in SCHEMA.split(", ")]
 
-        def done() -> pd.DataFrame:
+        def write(file) -> None:
             rows, packer.rows = packer.rows, []
-            out = pd.DataFrame(rows, columns=columns)
-            return out.astype({"doc_id": "Int64"})
-
-        for batch in batches:
-            tail = array("I", [end]).tobytes()
-            ids = batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None)
-            for at in range(0, len(batch), 500):
-                for doc_id, tokens in zip(ids[at:at + 500], encoder.encode(batch["text"][at:at + 500].tolist())):
-                    packer.add(doc_id, tokens + tail)
-                if packer.held > POOL_TOKENS:
-                    packer.pack()
-                yield done()
-        packer.pack()
-        yield done()
+            for at in range(0, len(rows), 2000):
+                pickle.dump(rows[at:at + 2000], file, pickle.HIGHEST_PROTOCOL)
+
+        with tempfile.TemporaryFile() as held:
+            for batch in batches:
+                tail = array("I", [end]).tobytes()
+                ids = batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None)
+                for at in range(0, len(batch), 500):
+                    for doc_id, tokens in zip(ids[at:at + 500], encoder.encode(batch["text"][at:at + 500].tolist())):
+                        packer.add(doc_id, tokens + tail)
+                    if packer.held > POOL_TOKENS:
+                        packer.pack()
+                    write(held)
+            packer.pack()
+            write(held)
+            size = held.tell()
+            held.seek(0)
+            while held.tell() < size:
+                out = pd.DataFrame(pickle.load(held), columns=columns)
+                out["step_group"] = packer.step_groups(out["window"], out["step_group"])
+                yield out.astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
 

@@ -84,6 +84,19 @@ def test_every_token_lies_in_one_window(spark, docs):
         assert windows[p.sequence_id] <= p.window
 
 
+def test_step_groups_hold_equal_tokens_and_mixes(spark):
+    """Made-up documents of which most fill long windows and some leave short ones."""
+    rng = random.Random(6)
+    sizes = [rng.choice([10, 14, 30, 60, 200, 640]) for _ in range(800)]
+    rows = spark.createDataFrame([(i, "the " * (n - 1)) for i, n in enumerate(sizes)], "doc_id bigint, text string").coalesce(1)
+    pieces = packing.pack(rows, trie_bpe.read_definition(spark, definition("word_bpe_49k.json")), tiers=(16, 32, 64), step_tokens=4096)
+    windows = pieces.select("sequence_id", "window", "step_group").distinct().toPandas()
+    groups = windows.groupby("step_group")["window"].sum()
+    assert len(groups) == -(-windows["window"].sum() // 4096) and groups.max() - groups.min() <= 2 * (16 + 32 + 64)
+    mix = windows.groupby(["window", "step_group"]).size().unstack(fill_value=0)
+    assert len(mix) > 1 and (mix.max(axis=1) - mix.min(axis=1)).max() <= 1
+
+
 def test_repeated_windows_equal_a_plain_count():
     rng = random.Random(5)
     for _ in range(200):
