@@ -5,6 +5,10 @@ quantile sketch for each (language, source).  Sketches merge, so the thresholds
 of a small source come from its language's merged sketch, and those of a small
 language from all documents.  Each document is then joined with its group's
 thresholds and judged.
+
+Junk may fill a good part of one source.  So a group's limit starts from its
+median, and its spread counts only as far as the lower half of the group or the
+documents of other sources show it too.
 """
 
 from __future__ import annotations
@@ -54,22 +58,28 @@ def thresholds(counted: DataFrame, min_group: int = MIN_GROUP, ranges: float = R
     by_lang = sketches.groupBy("lang").agg(*merge)
     overall = sketches.agg(*merge).where("n > 0")
 
-    def limits(level: DataFrame, keys: list[str], tag: str) -> DataFrame:
-        def limit(name: str) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-            return high + ranges * (high - low) + RATES[name][1]
-
+    def quartiles(level: DataFrame, keys: list[str], tag: str) -> DataFrame:
         rows = level if tag == "all" else level.where(F.col("n") >= min_group)
-        return rows.select(*[F.col(k).alias(f"_{tag}_{k}") for k in keys],
-                           F.struct(*[limit(name).alias(name) for name in RATES]).alias(f"_{tag}"))
+        return rows.select(*[F.col(k).alias(f"_{tag}_{k}") for k in keys], F.struct(*[
+            F.array(*[F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5, 0.75)]).alias(name)
+            for name in RATES]).alias(f"_{tag}"))
 
     groups = counted.select("lang", "source").distinct()
-    own, lang = limits(sketches, ["lang", "source"], "own"), limits(by_lang, ["lang"], "lang")
-    last = limits(overall, [], "all").first()  # one row, for groups and languages that are too small
-    every = F.struct(*[F.lit(last["_all"][name] if last else None).cast("double").alias(name) for name in RATES])
+    own, lang = quartiles(sketches, ["lang", "source"], "own"), quartiles(by_lang, ["lang"], "lang")
+    last = quartiles(overall, [], "all").first()  # one row, for groups and languages that are too small
+    every = F.struct(*[F.array(*[F.lit(last["_all"][name][i] if last else None).cast("double") for i in range(3)]).alias(name)
+                       for name in RATES])
+
+    def limit(name: str) -> Column:
+        low, middle, high = (F.col("_group")[name][i] for i in range(3))
+        common = F.least(*[F.col(level)[name][2] - F.col(level)[name][0] for level in ("_lang", "_every")])
+        return F.least(high + ranges * (high - low),
+                       middle + (ranges + 1) * F.greatest(2 * (middle - low), common)) + RATES[name][1]
+
     same = lambda tag, keys: reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{tag}_{k}")) for k in keys])
     return groups.join(own, same("own", ["lang", "source"]), "left").join(lang, same("lang", ["lang"]), "left") \
-        .select("lang", "source", F.coalesce("_own", "_lang", every).alias("limits"))
+        .withColumn("_every", every).withColumn("_group", F.coalesce("_own", "_lang", "_every")) \
+        .select("lang", "source", F.struct(*[limit(name).alias(name) for name in RATES]).alias("limits"))
 
 
 def judged(docs: DataFrame, keep_text: bool = True, min_group: int = MIN_GROUP) -> DataFrame:

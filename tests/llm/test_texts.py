@@ -116,6 +116,17 @@ def test_rules_drop_junk_of_a_group(spark):
     assert kept == set(range(300))
 
 
+def test_a_source_with_much_junk_keeps_none_of_it(spark):
+    """Made-up documents: two of five in the hot source are full of symbols; another source has many by nature."""
+    rng = random.Random(2)
+    text = lambda share: " ".join(f"word{rng.randint(0, 999)}" + "#" * (rng.random() < share) * 3 for _ in range(60))
+    rows = [("hot", i % 5 < 2, text(0.9 if i % 5 < 2 else 0.0)) for i in range(1000)]
+    rows += [("calm", False, text(0.0)) for _ in range(1500)] + [("code", False, text(0.5)) for _ in range(300)]
+    table = spark.createDataFrame([(i, t, "en", s, j) for i, (s, j, t) in enumerate(rows)], "doc_id int, text string, lang string, source string, junk boolean")
+    kept = {(r.source, r.junk): r.share for r in quality_rules.judged(table).groupBy("source", "junk").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept["hot", True] == 0 and min(kept["hot", False], kept["calm", False], kept["code", False]) > 0.99
+
+
 def test_held_out_quality_and_language(spark):
     folder = data_dir("sf0.01")
     scores = quality_ranking.quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out")
