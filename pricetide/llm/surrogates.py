@@ -35,21 +35,43 @@ FIRST_NAMES = (
     ("Анна", "Вера", "Елена", "Ирина", "Мария", "Ольга"),
     ("Андрей", "Борис", "Дмитрий", "Иван", "Олег", "Павел"),
 )
+#: More first names that show a full name; they are replaced like surnames.
+MORE_FIRST_NAMES = frozenset("""
+Aaron Abigail Ahmed Aisha Alan Albert Alejandro Alessandro Alex Alexander Alexandra Alfred Ali Alice Alicia Alison Amanda Amelia Amy
+Ana Andrea Andreas Andrew Angela Anita Anne Annette Antoine Anthony Antonio Arthur Barbara Beatriz Benjamin Bernard Bernd Betty Brandon
+Brenda Brian Bruce Camille Carl Carla Carmen Carol Caroline Catherine Cecilia Charles Chloe Christian Christina Christine Christoph
+Christopher Claire Claudia Craig Cristina Cynthia Deborah Denise Dennis Diana Diego Dieter Dominique Donald Donna Dorothy Douglas Edward
+Elena Eleanor Elizabeth Emily Emmanuel Enrique Eric Erik Ernst Esther Ethan Eva Evelyn Fatima Felix Fernando Florian Francesca Francisco
+Frank Franz Frederic Friedrich Gabriel Gary George Gerald Gerhard Giovanni Gloria Gregory Günter Hannah Hans Harold Heather Heidi Heinz
+Helen Helena Helga Henri Henry Ines Ingrid Irene Isabel Isabella Jack Jacob Jacqueline Jacques Jan Jane Janet Jason Javier Jean Jeffrey
+Jennifer Jeremy Jessica Jesus Joan Johann Johannes Jonas Jonathan Jorge Jose José Joseph Joshua Juan Judith Julie Julien Jürgen Karen Karin
+Karl Katharina Katherine Kathleen Kelly Kenneth Kevin Kimberly Klaus Larry Lars Laurent Lena Leonardo Leon Linda Lisa Louis Louise Luca Lucas
+Luis Luise Manuel Marc Marco Margaret Marina Mario Markus Marta Martha Martina Matthew Matthias Max Megan Melissa Michael Michel Michelle
+Miguel Mohamed Mohammed Monica Monika Muhammad Nancy Natalia Natalie Nathan Nicholas Nicolas Nicole Noah Omar Oliver Oscar Pablo Pamela
+Patricia Patrick Paula Pedro Petra Philip Philippe Pierre Rachel Rafael Ralf Raymond Rebecca Renate Ricardo Richard Robert Roberto Roger
+Ronald Ruth Ryan Sabine Samantha Samuel Sandra Sara Scott Sebastian Sergio Sharon Silvia Simon Sophia Sophie Stefan Stephanie Stephen Steven
+Susan Susanne Sylvie Teresa Theresa Thierry Timothy Tobias Ursula Valentina Valerie Victor Vincent Walter Werner William Wolfgang Yves Zoe
+Александр Алексей Анастасия Владимир Екатерина Михаил Наталья Николай Сергей Татьяна Юрий""".split())
 LIST_OF = {name: names for names in FIRST_NAMES for name in names}
 
-_NAME = r"[^\W\d_a-zà-öø-ÿа-яα-ω][a-zà-öø-ÿа-яα-ω]+"
+_UPPER, _LOWER = r"[^\W\d_a-zà-öø-ÿа-яα-ω]", r"[a-zà-öø-ÿа-яα-ω]+"
+_NAME = rf"(?:{_UPPER}['’])?{_UPPER}{_LOWER}(?:-?{_UPPER}{_LOWER})*"
+#: Two names, with a middle initial or without; the first has to be a known one.
+FULL_NAME = re.compile(rf"\b({_NAME})(?: {_UPPER}\.)? (?=({_NAME}))")
 #: Entities by kind, in the order in which they are looked for, each with the characters a text must have.
 PATTERNS = (
     ("email", "@", re.compile(r"(?<![\w.+-])[\w+-](?:[\w.+-]{0,62}[\w+-])?@\w(?:[\w-]*\w)?(?:\.\w(?:[\w-]*\w)?)+")),
-    ("secret", "=:", re.compile(r"(?i)\b(?:password|passwd|pwd|token|secret|api[_-]?key)\b\s*[=:]\s*[\"']?([\w/+.-]{8,}\w)")),
+    ("secret", "=:", re.compile(
+        r"(?i)(?:password|passwd|passphrase|pwd|token|secret|(?:api|access|private)[_-]?key)(?:[_-]?\d+|(?:[_-](?:access|key|value|prod|dev|test))+)?"
+        r"\\?[\"']?\s*(?::=|=>|[=:])\s*(?:(\\?[\"'])((?:(?!\1)(?:\\.|[^\\\n]))+)\1"
+        r"|[\"']?(?!(?:none|null|nil|true|false|str|string|int|bool)\b)([^\s\"'\\=>]\S*))")),
     ("access_key", "A", re.compile(r"\b(?:AKIA|ASIA)([0-9A-Z]{16})\b")),
     ("card", None, re.compile(r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)|(?<![\w.])3\d{3}([ -]?)\d{6}\2\d{5}(?!\w)")),
     ("ip", ".", re.compile(r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\w]|\.\d)")),
     ("ssn", "-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
     ("phone", None, re.compile(r"(?<![\w+.(-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
                                r"|\(?[2-9]\d\d\)?[ .-]\d{3}[ .-]\d{4})(?!\w)")),
-    ("name", None, re.compile(rf"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Señora?|Madame|Monsieur)\b\.? ({_NAME}(?: {_NAME})?)"
-                              rf"|\b((?:{'|'.join(LIST_OF)}) {_NAME})")),
+    ("name", None, re.compile(rf"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Señora?|Madame|Monsieur)\b\.? ({_NAME}(?: {_NAME})?)")),
 )
 DIGIT = re.compile(r"\d")
 
@@ -106,7 +128,7 @@ def _name(word: str, key: bytes) -> str:
         order = sorted(names, key=lambda n: hmac.new(key, n.encode(), hashlib.sha256).digest())
         return order[(order.index(word) + 1) % len(order)]
     step = partial(permute, key=key, kind="name")
-    return _refill(word, _until(lambda w: w.capitalize() not in LIST_OF, step, word.lower()))
+    return _refill(word, "".join(c for c in _until(lambda w: w.capitalize() not in LIST_OF, step, word.lower()) if c.isalnum()))
 
 
 def surrogate(kind: str, entity: str, key: bytes) -> str:
@@ -152,9 +174,12 @@ def replace(text: str | None, key: bytes, remembered=surrogate) -> tuple[str | N
         if (kind in ("card", "ip", "ssn", "phone") and not digits) or (need and not any(c in text for c in need)):
             continue
         for match in pattern.finditer(text):
-            group = next((g for g in (1, 2) if kind in ("secret", "access_key", "name") and g <= pattern.groups and match[g]), 0)
+            group = match.lastindex if kind in ("secret", "access_key", "name") else 0
             found.append((*match.span(group), kind))
-    names = {word for a, b, kind in found if kind == "name" for word in text[a:b].split(" ")}
+    for match in FULL_NAME.finditer(text):
+        if match[1] in LIST_OF or match[1] in MORE_FIRST_NAMES:
+            found.append((match.start(1), match.end(2), "name"))
+    names = {word for a, b, kind in found if kind == "name" for word in text[a:b].split(" ") if word[-1] != "."}
     if names:
         found += [(*m.span(), "name") for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b", text)]
     parts, entities, at, size = [], [], 0, 0

@@ -166,3 +166,15 @@ def test_surrogates_are_distinct_and_consistent():
     assert "ann.7" not in new.lower() and "555-3824" not in new and "10.1.2.3" not in new
     plain = "Licensed under the Apache License, Version 2.0. Nothing personal in 2024."
     assert surrogates.replace(plain, key) == (plain, []) and surrogates.replace(None, key) == (None, [])
+
+
+@pytest.mark.parametrize("text, private", [
+    ("Yours, Robert Smith", ["Robert", "Smith"]), ("by Susan B. O'Connor-McDonald.", ["Susan", "Connor", "Donald"]),
+    ('{"user": 1, "password": "tr0ub4dor&3 x", "on": true}', ["tr0ub", "dor", "3 x"]), ("DB_PASSWORD=hun!ter2&more", ["hun", "ter2", "more"]),
+    ("my_api_key=ab12cd", ["ab12cd"]), ('"{\\"secret\\": \\"k3y!k3y\\"}"', ["k3y"])])
+def test_names_and_secrets_are_found_in_common_forms(text, private):
+    """The names and credentials are made up for this test."""
+    new, found = surrogates.replace(text, b"made up for this test")
+    assert found and not [part for part in private if part in new] and len(new) == len(text)
+    for plain in ('"password": "", "user": "someone"', "def f(token: str)", '"token_count": 512', "The Red House"):
+        assert surrogates.replace(plain, b"made up for this test") == (plain, [])
