@@ -39,7 +39,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data; ``n_chars`` follows the new text."""
-    private = docs.withColumn("text", surrogates.private(F.col("text"), surrogates.job_key(None))["text"])
+    found = docs.withColumn("_private", surrogates.private(F.col("text"), surrogates.job_key(None))).drop("text")
+    private = surrogates.checked(found, "_private").withColumn("text", F.col("_private.text")).select(*docs.columns)
     return private.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else private
 
 

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.session import stored
+
 #: Characters that may stand for each other.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñß",
            "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
@@ -76,11 +78,33 @@ PATTERNS = (
 DIGIT = re.compile(r"\d")
 
 
+def _next(values: list[int], sizes: list[int], label: str, key: bytes) -> list[int]:
+    """The pair of numbers after ``values`` in a keyed order of all pairs; never the same pair if there are several.
+
+    By turns, each number is shifted by a hash of the other.  That gives the pair's
+    place in the order; the same turns backwards lead from the next place to its pair.
+    """
+    values = list(values)
+
+    def shift(turn: int, sign: int) -> None:
+        k = turn % 2
+        digest = hmac.new(key, f"{label}/{turn}/{values[1 - k]}".encode(), hashlib.sha512).digest()
+        values[k] = (values[k] + sign * int.from_bytes(digest, "big")) % sizes[k]
+
+    for turn in range(6):
+        shift(turn, 1)
+    carry, values[0] = divmod(values[0] + 1, sizes[0])
+    values[1] = (values[1] + carry) % sizes[1]
+    for turn in reversed(range(6)):
+        shift(turn, -1)
+    return values
+
+
 def permute(text: str, key: bytes, kind: str, classes: tuple[str, ...] = CLASSES) -> str:
     """A keyed permutation among all strings with the same classes at the same places.
 
     The places that can change are dealt to two halves, each a number whose digits
-    have the sizes of their classes; by turns, each half is shifted by a hash of the other.
+    have the sizes of their classes.  The result differs from ``text`` if any place can change.
     """
     own = CLASS_OF if classes is CLASSES else {c: cls for cls in classes for c in cls}
     places = [i for i, c in enumerate(text) if c in own]
@@ -91,10 +115,7 @@ def permute(text: str, key: bytes, kind: str, classes: tuple[str, ...] = CLASSES
             cls = own[text[i]]
             values[k], sizes[k] = values[k] * len(cls) + cls.index(text[i]), sizes[k] * len(cls)
     shape = "".join(own[c][0] if c in own else c for c in text)
-    for turn in range(6):
-        k = turn % 2
-        digest = hmac.new(key, f"{kind}/{shape}/{turn}/{values[1 - k]}".encode(), hashlib.sha512).digest()
-        values[k] = (values[k] + int.from_bytes(digest, "big")) % sizes[k]
+    values = _next(values, sizes, f"{kind}/{shape}", key)
     out = list(text)
     for k, side in enumerate(sides):
         for i in reversed(side):
@@ -105,7 +126,7 @@ def permute(text: str, key: bytes, kind: str, classes: tuple[str, ...] = CLASSES
 
 
 def _until(fits, step, value: str) -> str:
-    """``step`` applied until the result fits and differs; a permutation stays one on the values that fit."""
+    """``step`` applied until the result fits; a permutation stays one on the values that fit, if ``value`` does."""
     found = step(value)
     while not fits(found):
         found = step(found)
@@ -145,20 +166,18 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
         keep = max(0, len(digits) - 10) if entity[0] != "+" or len(digits) > 10 else 2
         usual = lambda d: len(d) < 10 or (d[0] > "1" and d[3] > "1")
         number = digits[keep:]
-        return _refill(entity, digits[:keep] + _until(usual if usual(number) else bool, step, number))
+        return _refill(entity, digits[:keep] + _until(lambda d: usual(d) == usual(number), step, number))
     if kind == "ip":
-        value = int.from_bytes(bytes(map(int, entity.split("."))), "big")
-        for turn in range(6):
-            high, low = divmod(value, 1 << 16)
-            digest = hmac.new(key, f"ip/{turn}/{low}".encode(), hashlib.sha256).digest()
-            value = low << 16 | (high + int.from_bytes(digest, "big")) % (1 << 16)
-        return ".".join(map(str, value.to_bytes(4, "big")))
+        a, b, c, d = map(int, entity.split("."))
+        high, low = _next([a << 8 | b, c << 8 | d], [1 << 16, 1 << 16], "ip", key)
+        return ".".join(map(str, (high << 16 | low).to_bytes(4, "big")))
     if kind == "email":
         name, _, host = entity.lower().rpartition("@")
         host, _, top = host.rpartition(".")
         return _refill(entity, "".join(c for c in step(name) + step(host) + top if c.isalnum()))
-    lower = entity.lower()
-    return _refill(entity, "".join(c for c in permute(lower, key, kind, HEX if set(lower) <= set(HEX[0]) else CLASSES) if c.isalnum()))
+    lower, is_hex = entity.lower(), lambda w: set(w) <= set(HEX[0])
+    new = permute(lower, key, kind, HEX) if is_hex(lower) else _until(lambda w: not is_hex(w), step, lower)
+    return _refill(entity, "".join(c for c in new if c.isalnum()))
 
 
 def replace(text: str | None, key: bytes, remembered=surrogate) -> tuple[str | None, list[tuple]]:
@@ -218,10 +237,21 @@ def clashes(rows: DataFrame) -> DataFrame:
     """
     each = rows.select("text", F.explode("entities").alias("e")).select(
         "e.kind", "e.entity_id", F.lower(F.expr("substring(text, e.start + 1, e.end - e.start)")).alias("surrogate"))
-    return each.groupBy("kind", F.regexp_replace("surrogate", r"[^\p{L}\p{N}]", "").alias("surrogate")) \
+    return each.groupBy("kind", "surrogate") \
         .agg(F.min("entity_id").alias("one"), F.max("entity_id").alias("other")).where("one != other")
 
 
+def checked(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` stored, once no surrogate in column ``name`` (see :func:`private`) stands for several entities.
+
+    Otherwise the job fails before anything is passed on; another key gives other surrogates.
+    """
+    rows = stored(rows)
+    if found := clashes(rows.select(f"{name}.*")).first():
+        raise RuntimeError(f"a surrogate of kind {found['kind']} stands for several entities; run again with another key")
+    return rows
+
+
 def job_key(key: str | None) -> str:
     """The key given, that of the environment variable SURROGATE_KEY, or a new one that nobody knows."""
     return key or os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
@@ -230,4 +260,4 @@ def job_key(key: str | None) -> str:
 def private_documents(spark, tables_dir: str, key: str | None = None) -> DataFrame:
     """All documents with personal data and credentials replaced by surrogates."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return docs.select("doc_id", private(F.col("text"), job_key(key)).alias("p")).select("doc_id", "p.text", "p.entities")
+    return checked(docs.select("doc_id", private(F.col("text"), job_key(key)).alias("p")), "p").select("doc_id", "p.text", "p.entities")

@@ -178,3 +178,19 @@ def test_names_and_secrets_are_found_in_common_forms(text, private):
     assert found and not [part for part in private if part in new] and len(new) == len(text)
     for plain in ('"password": "", "user": "someone"', "def f(token: str)", '"token_count": 512', "The Red House"):
         assert surrogates.replace(plain, b"made up for this test") == (plain, [])
+
+
+def test_surrogates_differ_from_their_entities_and_each_other(spark):
+    """The numbers and names are made up for this test."""
+    key = b"made up for this test"
+    names = [a + b for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]
+    assert all(surrogates.surrogate("name", n, key) != n for n in names)
+    assert len({surrogates.surrogate("name", n, key) for n in names}) == len(names)
+    usual = lambda number: number[0] > "1" and number[4] > "1"
+    phones = [f"{a}43-{b}55-38{c:02d}" for a in range(10) for b in range(10) for c in range(20)]
+    assert all(usual(surrogates.surrogate("phone", n, key)) == usual(n) for n in phones)
+    row = lambda entity: (("Wu", [("name", 0, 2, entity)]),)
+    schema = "p struct<text:string,entities:array<struct<kind:string,start:int,end:int,entity_id:string>>>"
+    assert surrogates.checked(spark.createDataFrame([row("a"), row("a")], schema), "p").count() == 2
+    with pytest.raises(RuntimeError):
+        surrogates.checked(spark.createDataFrame([row("a"), row("b")], schema), "p")
