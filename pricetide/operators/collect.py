@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.ranking import row_number_within
 from pricetide.sources.pages import load_shops
 from pricetide.sources.product_pages import finish_prices, read_product_pages, usable_product_pages
 
-ID_MASK = 0x7FFFFFFFFFFFFFFF
+#: Bits of ids derived by hash; the half of the range above them is for rows numbered in order.
+ID_MASK = 0x3FFFFFFFFFFFFFFF
+ID_LIMIT = 2 ** 63 - 2 ** 40
 
 
 def observation_id(page_id) -> F.Column:
@@ -56,17 +59,14 @@ def collect_prices(raw_page: DataFrame, products: DataFrame, store_source: DataF
 def number_new_rows(history: DataFrame, rows: DataFrame) -> DataFrame:
     """Collected rows as history rows (keeping ``page_id``) with ids above every existing id.
 
-    New id = max existing id + 1 + (page_id - smallest new page_id): distinct,
-    deterministic under re-execution, and larger than every existing id, so
-    new rows sort after existing rows with an equal time.  The two bounds are
-    scalar aggregates read on the driver.
+    The rows are numbered by ``page_id``, so they sort after existing rows with an
+    equal time and among themselves by page.  The numbers have no gaps: together
+    with ids derived by hash, which fill the lower half of the range, there is
+    always room.
     """
     top = history.agg(F.max("price_history_id")).first()[0] or 0
-    low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        low = high = 0
-    if top + 1 + (high - low) > ID_MASK:
+    if top >= ID_LIMIT:
         raise OverflowError("no room for new observation ids above the existing ones")
-    return rows.select(
-        (F.col("page_id") + F.lit(top + 1 - low)).alias("price_history_id"),
+    return row_number_within(rows, [], [F.col("page_id").asc()], "_number", number_type="bigint").select(
+        (F.col("_number") + F.lit(top)).alias("price_history_id"),
         "tracked_product_id", "price", "discount", "recorded_at", "page_id")

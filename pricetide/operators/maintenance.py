@@ -6,12 +6,14 @@ import datetime as _dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.columns import ntz
 
 from pricetide.schemas import DEFAULT_AS_OF
+from pricetide.sources.tables import table_path
 
 
 def purge_search_cache(searches: DataFrame, offers: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF,
@@ -66,20 +68,24 @@ def cascade_delete(searches: DataFrame, offers: DataFrame, profile: DataFrame,
 def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
     """Write several tables as one new snapshot version, then publish it.
 
-    Each table goes to ``root/v=<id>/<name>``; only after every write has
-    committed is the version id written to ``root/CURRENT``, so readers see
-    either the old or the new set of tables, never a mix.
+    Each table goes to ``root/v=<id>/<name>.parquet``, so a version is a tables
+    folder that any job reads.  Only after every write has committed is the
+    version id written to ``root/CURRENT``, so readers see either the old or the
+    new set of tables, never a mix.
     """
     version = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     base = os.path.join(root, f"v={version}")
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(os.path.join(base, name))
+        df.write.mode("errorifexists").parquet(table_path(base, name))
     spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("overwrite").text(
         os.path.join(root, "CURRENT"))
     return base
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str:
-    """Folder of the published snapshot version under ``root``."""
-    version = spark.read.text(os.path.join(root, "CURRENT")).first()[0]
+def current_snapshot(spark: SparkSession, root: str) -> str | None:
+    """Folder of the published snapshot version under ``root``; None before the first one."""
+    try:
+        version = spark.read.text(os.path.join(root, "CURRENT")).first()[0]
+    except AnalysisException:
+        return None
     return os.path.join(root, f"v={version}")

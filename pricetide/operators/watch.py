@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricetide.operators.collect import ID_MASK
 from pricetide.operators.ids import check_new_ids
 from pricetide.operators.maintenance import publish_snapshot
 from pricetide.session import reliable_checkpoint
 
-ID_MASK = 0x7FFFFFFFFFFFFFFF
 PRICE_LIMIT = Decimal(100_000_000)
 # A typed price: optional spaces and sign, digits, an optional point and digits.
 _PLAIN_PRICE = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$", re.ASCII)
@@ -50,7 +50,7 @@ FOLD_OUT = T.StructType([
 
 
 def _stable_id(*parts) -> int:
-    """Positive 63-bit id from the natural key of a new row."""
+    """Positive 62-bit id from the natural key of a new row."""
     return xxhash.xxh64_intdigest("\x1f".join(str(p) for p in parts)) & ID_MASK
 
 

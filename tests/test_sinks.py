@@ -104,8 +104,8 @@ def test_command_snapshot_published_together(spark, tables_dir, scratch_dir):
     base = watch.write_command_snapshot(spark, result, root, products=tables[2], history=tables[4])
     assert current_snapshot(spark, root) == base
     for name in ("tracked_product", "watchlist", "price_history"):
-        assert os.path.isdir(os.path.join(base, name))
-    new_products = spark.read.parquet(os.path.join(base, "tracked_product"))
+        assert load_table(spark, base, name).columns == TABLE_SCHEMAS[name].names
+    new_products = load_table(spark, base, "tracked_product")
     links = [r[0] for r in new_products.select("product_link").collect()]
     assert len(links) == len(set(links))
     ids = [r[0] for r in new_products.select("tracked_product_id").collect()]
