@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.operators import compare
 from pricetide.operators import offers as offer_ops
 from pricetide.operators.ids import check_new_ids
 from pricetide.operators import search as ops
@@ -55,6 +56,10 @@ def filter_relevant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.filter_relevant(*_cache(spark, tables_dir))
 
 
+def compare_shops(spark: SparkSession, tables_dir: str, similarity: float = 0.8) -> DataFrame:
+    return compare.compare_shops(_t(spark, tables_dir, "scraped_product"), similarity)
+
+
 def mark_tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.mark_tracked(*_cache(spark, tables_dir), _t(spark, tables_dir, "watchlist"),
                             _t(spark, tables_dir, "tracked_product"))
