@@ -12,8 +12,7 @@ from __future__ import annotations
 import json
 from array import array
 from functools import lru_cache
-from itertools import chain
-from os.path import commonprefix
+from itertools import islice
 
 import pandas as pd
 import regex
@@ -36,6 +35,20 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def common_length(a: bytes, b: bytes) -> int:
+    """Length of the common prefix, found at the highest bit that differs."""
+    n = min(len(a), len(b))
+    return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7 >> 3)
+
+
+def forget_oldest(memory: dict, limit: int) -> None:
+    """Drop the half of the entries that came first once there are more than ``limit``."""
+    if len(memory) > limit:
+        kept = list(islice(memory.items(), len(memory) // 2, None))
+        memory.clear()
+        memory.update(kept)
+
+
 class TrieEncoder:
     """Encodes distinct words of a byte-level BPE vocabulary given as tokenizer JSON."""
 
@@ -57,7 +70,7 @@ class TrieEncoder:
         self.ids = {raw(token): i for token, i in ids.items() if i in self.parts or len(raw(token)) == 1}
         self.longest = max(map(len, self.ids))
         self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}  # the same for what follows a space
         self.cut_at = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -95,23 +108,30 @@ class TrieEncoder:
         node, of which the next word keeps what both have in common.
         """
         path, tokens, starts = b"", [0], [0]
-        ids, longest, apart, stay_apart = self.ids, self.longest, self.apart, self._stay_apart
+        token_of, longest, fitting, stay_apart = self.ids.get, self.longest, self.apart.get, self._stay_apart
+        add_token, add_start = tokens.append, starts.append
         for raw, word in sorted([(word.encode(), word) for word in words]):
-            depth = len(commonprefix((path, raw)))
+            depth = common_length(path, raw)
             del tokens[depth + 1:], starts[depth + 1:]
             for end in range(depth + 1, len(raw) + 1):
                 # Only one token fits, so the order is free: most often the last one grows by a byte.
-                for start in chain((starts[-1],), range(end - 1, max(0, end - longest) - 1, -1)):
-                    token = ids.get(raw[start:end])
+                start = starts[-1]
+                token = token_of(raw[start:end])
+                if token is not None and (not start or fitting((tokens[start], token))):
+                    add_token(token)
+                    add_start(start)
+                    continue
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
+                    token = token_of(raw[start:end])
                     if token is None:
                         continue
                     if start:
                         pair = tokens[start], token
-                        fits = apart.get(pair)
+                        fits = fitting(pair)
                         if not (stay_apart(*pair) if fits is None else fits):
                             continue
-                    tokens.append(token)
-                    starts.append(start)
+                    add_token(token)
+                    add_start(start)
                     break
             path, at, found = raw, len(raw), []
             while at:
@@ -122,7 +142,8 @@ class TrieEncoder:
 
     def _learn(self, pieces: set[str], lead: str, into: dict[str, bytes]) -> None:
         """Add the encoding of ``lead`` + piece for each piece to ``into``."""
-        cut = {piece: PIECES.findall(lead + piece) for piece in pieces}
+        # Letters alone are one word, also behind a space.
+        cut = {piece: (lead + piece,) if piece.isalpha() else PIECES.findall(lead + piece) for piece in pieces}
         self.encode_words(set().union(*cut.values()).difference(self.known))
         for piece, words in cut.items():
             into[piece] = self.known[words[0]] if len(words) == 1 else b"".join([self.known[word] for word in words])
@@ -134,8 +155,7 @@ class TrieEncoder:
         reach across; one with two spaces in a row is cut as a whole.
         """
         for memory in (self.known, self.spaced, self.apart):
-            if len(memory) > REMEMBERED:
-                memory.clear()
+            forget_oldest(memory, REMEMBERED)
         parts = [self.cut_at.split(text) if text and self.cut_at and "<" in text else [text or ""] for text in texts]
         plain = [[PIECES.findall(part) if "  " in part else part.split(" ") for part in row[::2]] for row in parts]
         whole = [["  " in part for part in row[::2]] for row in parts]
