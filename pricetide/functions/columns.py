@@ -81,12 +81,18 @@ def price_text_readable(cleaned: ColumnOrName) -> Column:
     return _col(cleaned).rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$")
 
 
+def to_cents(number: Column) -> Column:
+    """The text of a number as DECIMAL(38,2), rounded half up; NULL above 36 whole digits."""
+    return number.try_cast("decimal(38,2)")
+
+
 def clean_price(c: ColumnOrName, empty_as_zero: bool = True, strict: bool = False) -> Column:
     """Read a price text as DECIMAL(38,2): keep digits and dots, round half up to cents.
 
     ``Rs. 1,500`` reads as 0.15 because the abbreviation's dot is kept.  Empty
     text reads as 0 (or NULL when ``empty_as_zero`` is false); text that is not
-    a number (two dots, a lone dot) reads as NULL so callers can reject it.
+    a number (two dots, a lone dot) or has more than 36 whole digits reads as
+    NULL so callers can reject it.
 
     With ``strict`` the first number in the text is read instead, commas as
     digit grouping: ``Rs. 1,500.00`` gives 1500.00 and ``1,000 - 2,000`` 1000.00.
@@ -94,13 +100,12 @@ def clean_price(c: ColumnOrName, empty_as_zero: bool = True, strict: bool = Fals
     if strict:
         first = F.regexp_extract(ascii_digits(c), r"([0-9][0-9,]*(\.[0-9]+)?)", 1)
         number = F.regexp_replace(first, ",", "")
-        value = F.round(number.try_cast("decimal(38,10)"), 2).cast("decimal(38,2)")
+        value = to_cents(number)
         if empty_as_zero:
             return F.when(number == "", F.lit(0).cast("decimal(38,2)")).otherwise(value)
         return F.when(number != "", value)
     cleaned = price_text(c)
-    value = F.round(cleaned.try_cast("decimal(38,10)"), 2).cast("decimal(38,2)")
-    parsed = F.when(price_text_readable(cleaned), value)
+    parsed = F.when(price_text_readable(cleaned), to_cents(cleaned))
     if empty_as_zero:
         return F.when(cleaned == "", F.lit(0).cast("decimal(38,2)")).otherwise(parsed)
     return F.when(cleaned != "", parsed)

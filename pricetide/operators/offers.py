@@ -52,12 +52,15 @@ def union_offers(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
 
 
 def offer_reject_reason(name="name", price="price") -> F.Column:
-    """First failing storage rule of an offer, NULL when it can be stored."""
+    """First failing storage rule of an offer, NULL when it can be stored.
+
+    Listings give an offer without a price the price 0; NULL means too large for any column.
+    """
     missing = (F.col(name).isNull() | F.col("link").isNull() | F.col("image").isNull()
-               | F.col("description").isNull() | F.col("rating").isNull() | F.col(price).isNull())
+               | F.col("description").isNull() | F.col("rating").isNull())
     return (F.when(missing, F.lit("missing_field"))
             .when(F.length(F.col(name)) > 255, F.lit("name_too_long"))
-            .when(F.col(price) >= PRICE_LIMIT, F.lit("price_out_of_range")))
+            .when(F.col(price).isNull() | (F.col(price) >= PRICE_LIMIT), F.lit("price_out_of_range")))
 
 
 def validated_offers(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@
 Every extractor keeps the page copies until the (small) offer rows exist and
 only then removes repeated deliveries, so page bodies never cross a shuffle.
 Offer prices are carried wide (``DECIMAL(38,2)``) internally, so a price that
-does not fit the stored precision can be reported instead of silently lost.
+does not fit the stored precision can be reported instead of silently lost.  A
+NULL price stands for one that is larger still.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricetide.functions.columns import absolute_url, ascii_digits, clean_price, to_money
+from pricetide.functions.columns import absolute_url, ascii_digits, clean_price, price_text, price_text_readable, to_cents, to_money
 from pricetide.sources.html_tree import Element, parse_html
 from pricetide.sources.pages import load_shops, shop_of, spread_for_python, with_block_flags
 
@@ -40,12 +41,14 @@ def listing_pages(raw_page: DataFrame, shop: Row | None) -> DataFrame:
 
 
 def _number_or_zero(raw: Column) -> tuple[Column, Column]:
-    """(value, unreadable) of a JSON number that may come as a string; missing, '' or 0 give 0."""
+    """(value, unreadable) of a JSON number that may come as a string; missing, '' or 0 give 0.
+
+    A number above 36 whole digits is readable, but its value is NULL.
+    """
     text = F.trim(ascii_digits(raw))
-    value = text.try_cast("decimal(38,10)")
     empty = raw.isNull() | (raw == "")
-    return (F.when(empty, F.lit(0)).otherwise(value),
-            ~empty & value.isNull())
+    return (F.when(empty, F.lit(0)).otherwise(to_cents(text)),
+            ~empty & ~text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"))
 
 
 def json_listing_offers(raw_page: DataFrame, store_source: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,8 +79,7 @@ def json_listing_offers(raw_page: DataFrame, store_source: DataFrame) -> tuple[D
     name = F.when(F.col("o.name").isNull() | (F.col("o.name") == ""), F.lit("")) \
         .otherwise(F.col("o.name"))
     rating = F.trim(ascii_digits(F.col("o.averageRating"))).try_cast("double")
-    price = F.round(_number_or_zero(
-        F.from_json(F.col("o.defaultVariant"), "price STRING")["price"])[0], 2).cast("decimal(38,2)")
+    price = _number_or_zero(F.from_json(F.col("o.defaultVariant"), "price STRING")["price"])[0]
     slug = F.col("o.slug")
     base_url = shop["base_url"] if shop is not None else ""
     link = F.when(slug.isNotNull() & (slug != ""),
@@ -86,7 +88,7 @@ def json_listing_offers(raw_page: DataFrame, store_source: DataFrame) -> tuple[D
     image = F.when(cdn.isNotNull() & (cdn != ""), cdn).otherwise(F.lit(""))
     offers = items.select(
         "page_id", F.col("position").cast("int").alias("position"), name.alias("name"),
-        F.coalesce(rating, F.lit(0.0)).alias("rating"), F.coalesce(price, F.lit(0).cast("decimal(38,2)")).alias("price"),
+        F.coalesce(rating, F.lit(0.0)).alias("rating"), price.alias("price"),
         link.alias("link"), image.alias("image"), name.alias("description"))
     return offers.dropDuplicates(["page_id", "position"]), rejects
 
@@ -208,7 +210,7 @@ def html_listing_offers(raw_page: DataFrame, store_source: DataFrame,
         base = F.when(F.col("platform") == shop["platform"], F.lit(shop["base_url"])).otherwise(base)
     raw = spread_for_python(pages.select("page_id", platform.alias("platform"), "body")) \
         .mapInPandas(_read_cards, _RAW_ITEM)
-    price = F.coalesce(clean_price("price_text"), F.lit(0).cast("decimal(38,2)"))
+    price = F.when(price_text_readable(price_text("price_text")), clean_price("price_text")).otherwise(F.lit(0))
     offers = raw.select(
         "page_id", "platform", "position", "name", F.lit(0.0).alias("rating"), price.alias("price"),
         absolute_url("href", base).alias("link"), absolute_url("img", base).alias("image"),
@@ -216,23 +218,24 @@ def html_listing_offers(raw_page: DataFrame, store_source: DataFrame,
     return offers.dropDuplicates(["page_id", "position"])
 
 
-def _narrow(offers: DataFrame) -> DataFrame:
+def narrowed(offers: DataFrame) -> DataFrame:
+    """Offers as they can be stored; a price that doesn't fit is NULL."""
     return offers.select(*[to_money("price").alias("price") if c == "price" else c for c in OFFER_COLUMNS])
 
 
 def extract_json_listing(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
     """One offer per element of ``data.rows`` of the JSON search API's usable listing pages."""
-    return _narrow(json_listing_offers(raw_page, store_source)[0])
+    return narrowed(json_listing_offers(raw_page, store_source)[0])
 
 
 def extract_woo_listing(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
     """One offer per WooCommerce product card of the shop's usable listing pages."""
-    return _narrow(html_listing_offers(raw_page, store_source, ("woo",)))
+    return narrowed(html_listing_offers(raw_page, store_source, ("woo",)))
 
 
 def extract_odoo_listing(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:
     """One offer per Odoo product form (or fallback container) of usable listing pages."""
-    return _narrow(html_listing_offers(raw_page, store_source, ("odoo",)))
+    return narrowed(html_listing_offers(raw_page, store_source, ("odoo",)))
 
 
 def listing_offers(raw_page: DataFrame, store_source: DataFrame) -> DataFrame:

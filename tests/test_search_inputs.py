@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from pricetide.operators.offers import union_offers, validate_offers
 from pricetide.operators.search import approx_term_reach
 from pricetide.schemas import TABLE_SCHEMAS
 from pricetide.sources.listings import json_listing_offers
@@ -35,3 +38,23 @@ def test_bodies_that_are_nearly_json(spark, tables_dir):
     offers, rejects = json_listing_offers(pages, shops)
     assert [(r["page_id"], r["rating"]) for r in offers.collect()] == [(1, 4.333333333333333)]
     assert {(r["page_id"], r["reason"]) for r in rejects.collect()} == {(i, "invalid_json") for i in (2, 3, 4)}
+
+
+def test_very_large_prices_are_reported_and_spare_the_other_offers(spark, tables_dir):
+    """Every page, made up for this test, offers things for 5, for as many digits as its id says, and for something unreadable."""
+    shops = load_table(spark, tables_dir, "store_source")
+    bodies = {
+        "json": lambda p: '{"data": {"rows": [{"name": "a", "defaultVariant": {"price": "5.005"}}, {"name": "b", "defaultVariant": {"price": %s}}]}}' % p,
+        "woo": lambda p: "".join(f'<li class="type-product"><span class="woocommerce-Price-amount">{x}</span></li>' for x in ("5.005", p, "1.2.3")),
+        "odoo": lambda p: "".join(f'<form action="/shop/cart/update"><b itemprop="price">{x}</b></form>' for x in ("5.005", p, "1.2.3"))}
+    digits = (8, 9, 30, 36, 37, 60)
+    rows = [(1000 * shop.source_rank + n, shop.source, f"{shop.platform} {n}", bodies[shop.platform]("9" * n)) for shop in shops.collect() for n in digits]
+    pages = _table(spark.createDataFrame(rows, "page_id long, source string, term string, body string").withColumns(
+        {"kind": F.lit("listing"), "status": F.lit(200), "filters": F.lit("relevance"), "page_number": F.lit(1)}), "raw_page")
+    prices = {(r.page_id, r.position): r.price for r in union_offers(pages, shops).collect()}
+    reasons = {(r.term, r.pool_rank): r.reject_reason for r in validate_offers(pages, shops).collect()}
+    for page_id, _, term, _ in rows:
+        n = page_id % 1000
+        assert prices[page_id, 0] == Decimal("5.01") and prices[page_id, 1] == (Decimal("9" * n) if n <= 36 else None)
+        assert prices.get((page_id, 2), 0) == 0
+        assert reasons[term, 1] is None and reasons[term, 2] == (None if n == 8 else "price_out_of_range")
