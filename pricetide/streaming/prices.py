@@ -96,7 +96,7 @@ LATEST = T.StructType([
 ])
 
 
-def _in_history_order() -> Column:
+def in_history_order() -> Column:
     """An observation as a struct that compares by time (NULL last), then id."""
     return F.struct(F.col("recorded_at").isNull().alias("t_null"), F.col("recorded_at").alias("t"),
                     F.col("price_history_id").alias("id"), F.col("price").alias("price"))
@@ -110,7 +110,7 @@ def pair_batch(rows: DataFrame, carried: DataFrame) -> DataFrame:
     """
     before = Window.partitionBy("tracked_product_id").orderBy("price_history_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("_row", _in_history_order()).join(carried, "tracked_product_id", "left") \
+    return rows.withColumn("_row", in_history_order()).join(carried, "tracked_product_id", "left") \
         .withColumn("_last", F.greatest(F.max("_row").over(before), F.col("latest"))) \
         .select("price_history_id", "tracked_product_id", F.col("_last.price").alias("old_price"),
                 F.col("price").alias("new_price"), "recorded_at",
@@ -125,7 +125,7 @@ def start_change_stream(spark: SparkSession, history: DataFrame, folder: str):
         batch = batch.persist()
         carried = latest_per_key(spark, latest_dir, LATEST, ["tracked_product_id"], upto=batch_id - 1).drop("batch_id")
         write_batch(pair_batch(batch, carried), os.path.join(folder, "changes"), batch_id)
-        newest = batch.groupBy("tracked_product_id").agg(F.max(_in_history_order()).alias("_new")) \
+        newest = batch.groupBy("tracked_product_id").agg(F.max(in_history_order()).alias("_new")) \
             .join(carried, "tracked_product_id", "left") \
             .select("tracked_product_id", F.greatest("_new", "latest").alias("latest"))
         write_keyed_batch(newest, latest_dir, batch_id, LATEST, ["tracked_product_id"])

@@ -9,10 +9,12 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from pricetide.operators import dashboard as dashboard_ops
 from pricetide.operators.watch import apply_commands
 from pricetide.plans import accounts, dashboard, pages, search
 from pricetide.sources.tables import load_table
 from pricetide.streaming import common, prices, watch
+from pricetide.streaming import dashboard as dashboard_stream
 from pricetide.streaming import search as search_stream
 from pricetide.streaming.common import read_sink, read_table_stream
 
@@ -103,6 +105,23 @@ def test_feed_stream_with_late_rows_equals_batch(spark, tables_dir, scratch_dir,
     assert _rows(prices.current_feeds(spark, folder)) == _rows(dashboard.activity_feed(spark, tables_dir))
 
 
+def test_stats_stream_is_current_after_every_stop(spark, tables_dir, scratch_dir, monkeypatch):
+    """Shuffled files, one of them twice: the stats always equal those of the rows that have come."""
+    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
+    staging, landing, folder = (os.path.join(scratch_dir, name) for name in ("staging", "landing", "run"))
+    files = _split(tables_dir, "price_history", staging, 4, shuffle_seed=5, repeat_first=True)
+    os.makedirs(landing)
+    profile, watchlist = load_table(spark, tables_dir, "profile"), load_table(spark, tables_dir, "watchlist")
+    for batch in (files[:1], files[1:]):
+        for f in batch:
+            shutil.copy(f, landing)
+        dashboard_stream.start_stats_stream(spark, read_table_stream(spark, landing, "price_history", 1, file_glob="*.parquet"), watchlist, folder)
+        seen = spark.read.parquet(landing).dropDuplicates(["price_history_id"])
+        got = _rows(dashboard_stream.current_stats(spark, folder, profile, watchlist))
+        assert got == _rows(dashboard_ops.dashboard_stats(profile, watchlist, seen)) and any(row[2] for row in got)
+    assert got == _rows(dashboard.dashboard_stats(spark, tables_dir))
+
+
 def test_watch_stream_out_of_order_equals_replay(spark, tables_dir, scratch_dir, monkeypatch):
     monkeypatch.setattr(common, "COMPACT_EVERY", 2)
     parts = os.path.join(scratch_dir, "commands")
