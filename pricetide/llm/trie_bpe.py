@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from array import array
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import pandas as pd
 import regex
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Distinct words that a Python worker remembers between texts.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 #: Texts encoded at a time, which bounds the lists of their words.
 SLICE = 500
 
@@ -71,7 +71,6 @@ class TrieEncoder:
         self.longest = max(map(len, self.ids))
         self.apart: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}  # the same for what follows a space
         self.cut_at = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -140,40 +139,49 @@ class TrieEncoder:
             found.reverse()
             self.known[word] = array("I", found).tobytes()
 
-    def _learn(self, pieces: set[str], lead: str, into: dict[str, bytes]) -> None:
-        """Add the encoding of ``lead`` + piece for each piece to ``into``."""
-        # Letters alone are one word, also behind a space.
-        cut = {piece: (lead + piece,) if piece.isalpha() else PIECES.findall(lead + piece) for piece in pieces}
-        self.encode_words(set().union(*cut.values()).difference(self.known))
-        for piece, words in cut.items():
-            into[piece] = self.known[words[0]] if len(words) == 1 else b"".join([self.known[word] for word in words])
+    def _learn(self, pieces: set[str]) -> None:
+        """Add the encodings of distinct stretches of text to ``known``."""
+        several, words = [], set()
+        for piece in pieces:
+            if (piece[1:] if piece[:1] == " " else piece).isalpha():  # letters alone are one word, also behind a space
+                words.add(piece)
+            else:
+                cut = PIECES.findall(piece)
+                several.append((piece, cut))
+                words.update(cut)
+        self.encode_words(words.difference(self.known))
+        known = self.known
+        for piece, cut in several:
+            if len(cut) != 1:
+                known[piece] = b"".join([known[word] for word in cut])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers.
 
-        A text is looked up in stretches between single spaces, where no word can
-        reach across; one with two spaces in a row is cut as a whole.
+        A text is looked up in stretches that start at single spaces, where no word
+        can reach across; one with two spaces in a row is cut into its words.
         """
-        for memory in (self.known, self.spaced, self.apart):
-            forget_oldest(memory, REMEMBERED)
+        forget_oldest(self.known, REMEMBERED)
+        forget_oldest(self.apart, REMEMBERED)
         parts = [self.cut_at.split(text) if text and self.cut_at and "<" in text else [text or ""] for text in texts]
-        plain = [[PIECES.findall(part) if "  " in part else part.split(" ") for part in row[::2]] for row in parts]
-        whole = [["  " in part for part in row[::2]] for row in parts]
-        rows = [(pieces, flag) for row, flags in zip(plain, whole) for pieces, flag in zip(row, flags)]
-        self._learn(set().union(*[p if flag else p[:1] for p, flag in rows]).difference(self.known), "", self.known)
-        self._learn(set().union(*[p[1:] for p, flag in rows if not flag]).difference(self.spaced), " ", self.spaced)
-        known, spaced, out = self.known.__getitem__, self.spaced.__getitem__, []
-        for row, pieces, flags in zip(parts, plain, whole):
-            ids = []
-            for i, (piece, flag) in enumerate(zip(pieces, flags)):
-                if i:
-                    ids.append(array("I", [self.special[row[2 * i - 1]]]).tobytes())
-                ids += map(known, piece if flag else piece[:1])
-                if not flag:
-                    ids += map(spaced, piece[1:])
+        plain = [[self._stretches(part) for part in row[::2]] for row in parts]
+        self._learn(set().union(*chain.from_iterable(plain)).difference(self.known))
+        look_up, out = self.known.__getitem__, []
+        for row, pieces in zip(parts, plain):
+            ids = list(map(look_up, pieces[0]))
+            for special, following in zip(row[1::2], pieces[1:]):
+                ids.append(array("I", [self.special[special]]).tobytes())
+                ids += map(look_up, following)
             out.append(b"".join(ids))
         return out
 
+    @staticmethod
+    def _stretches(text: str) -> list[str]:
+        if "  " in text:
+            return PIECES.findall(text)
+        first, *others = text.split(" ")
+        return [first, *[" " + piece for piece in others]]
+
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
