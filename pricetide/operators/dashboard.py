@@ -149,6 +149,24 @@ def watchlist_view(watchlist: DataFrame, products: DataFrame, history: DataFrame
         site_of("product_link").alias("source_site"))
 
 
+OVERVIEW_PART = 1000
+
+
+def user_overview(profile: DataFrame, view: DataFrame) -> DataFrame:
+    """Each user with the watched products nested in order; an empty array without watches.
+
+    ``view`` is that of :func:`watchlist_view`, whose rows are ranked already.  They
+    are gathered in parts of ``OVERVIEW_PART`` ranks, so that a very long watchlist
+    is sorted in many tasks and only the finished array lies in one.
+    """
+    item = F.struct("rank", *[c for c in view.columns if c not in ("user_id", "rank")])
+    parts = view.groupBy("user_id", F.floor(F.col("rank") / OVERVIEW_PART).alias("part")).agg(F.array_sort(F.collect_list(item)).alias("items"))
+    nested = parts.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("part", "items"))).alias("parts")) \
+        .select("user_id", F.flatten("parts.items").alias("tracked_products"))
+    return profile.select("user_id", "username").join(nested, "user_id", "left") \
+        .withColumn("tracked_products", F.coalesce("tracked_products", F.array().cast(nested.schema["tracked_products"].dataType)))
+
+
 def orphan_products(products: DataFrame, watchlist: DataFrame, history: DataFrame) -> DataFrame:
     """Tracked products nobody watches, with the number of their observations."""
     orphans = products.join(watchlist.select(PRODUCT), PRODUCT, "left_anti")

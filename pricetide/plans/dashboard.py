@@ -51,6 +51,10 @@ def watchlist_view(spark: SparkSession, tables_dir: str) -> DataFrame:
                               load_table(spark, tables_dir, "price_history"))
 
 
+def user_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.user_overview(load_table(spark, tables_dir, "profile"), watchlist_view(spark, tables_dir))
+
+
 def product_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.product_sites(load_table(spark, tables_dir, "tracked_product"))
 

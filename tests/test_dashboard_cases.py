@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 
 from pricetide.operators import dashboard, history
+from pricetide.plans import dashboard as plans
 from pricetide.schemas import DEFAULT_AS_OF, TABLE_SCHEMAS
+from pricetide.sources.tables import load_table
 
 
 def _h(hours):
@@ -80,3 +82,19 @@ def test_previous_price_across_day_buckets(spark):
     want = {i: (i - 1 if i > 1 else None) for i in range(1, 100)}
     want.update({400: 99, 500: 400})
     assert got == want
+
+
+def test_overview_nests_the_ranked_view(spark, monkeypatch):
+    """Users made up for this test, with no, one and many watches; small parts give the same."""
+    monkeypatch.setattr(dashboard, "OVERVIEW_PART", 7)
+    profile = spark.createDataFrame([(1, "none"), (2, "one"), (3, "many")], "user_id long, username string")
+    view = spark.createDataFrame([(2, 1, "x")] + [(3, i, f"p{i}") for i in range(40, 0, -1)] + [(9, 1, "no account")], "user_id long, rank int, product_name string")
+    rows = {r.username: [(item.rank, item.product_name) for item in r.tracked_products] for r in dashboard.user_overview(profile, view).collect()}
+    assert rows == {"none": [], "one": [(1, "x")], "many": [(i, f"p{i}") for i in range(1, 41)]}
+
+
+def test_overview_holds_every_watch(spark, tables_dir):
+    view = {(r.user_id, r.rank): r.product_link for r in plans.watchlist_view(spark, tables_dir).collect()}
+    rows = plans.user_overview(spark, tables_dir).collect()
+    assert {(r.user_id, i): item.product_link for r in rows for i, item in enumerate(r.tracked_products, 1)} == view
+    assert len(rows) == load_table(spark, tables_dir, "profile").count()
