@@ -29,8 +29,9 @@ SCRIPT_RANGES = {
 }
 SCRIPTS = sorted(set(SCRIPT_RANGES.values()))
 BUCKETS = 1 << 16
-#: Documents the model learns from at most, whole texts, chosen by a hash.
-MAX_TRAINING_DOCS = 20_000
+#: Documents of a language that teach the model, whole texts, chosen by a hash; and how many languages it knows at most.
+DOCS_PER_LANGUAGE = 5_000
+MAX_LANGUAGES = 200
 #: What a change of language costs, in nats.
 SWITCH = 12.0
 #: A language is a candidate for a script that holds this share of its letters.
@@ -106,15 +107,19 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
-def learn(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> dict:
+def learn(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES) -> dict:
     """A model from ``text`` and ``lang`` of ``docs``; rows with a NULL in either teach nothing.
 
-    The model has the same size whatever the number of documents: one number for
-    each language and trigram bucket.
+    About ``docs_per_language`` documents of each language teach it, all of them
+    where there are fewer, so that rare languages are learned too.  Of very many
+    values of ``lang``, the ``max_languages`` most frequent count.  The model has the
+    same size whatever the number of documents: one number for each language and
+    trigram bucket.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = max_docs / max(docs.where("lang IS NOT NULL").count(), 1)
-    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "lang").limit(max_languages)
+    chance = F.xxhash64("doc_id", F.lit("language")).bitwiseAND(2 ** 63 - 1) / F.lit(2.0 ** 63)
+    sample = known.select("doc_id", "text", "lang").join(F.broadcast(sizes), "lang").where(chance < docs_per_language / F.col("_n"))
     rows = sample.select("text", "lang").mapInPandas(_counts, "lang string, bucket int, n bigint") \
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(rows["lang"].unique())
@@ -183,7 +188,7 @@ def _label(texts: list[str], model: dict, switch: float) -> list[tuple]:
     out = []
     for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
         if not known[a:b].any():
-            out.append((UNKNOWN, 0.0, []))
+            out.append((langs[0] if b > a else UNKNOWN, 0.0, []))
             continue
         letters = np.bincount(path[a:b], known[a:b], len(langs))
         turns = np.r_[a, a + 1 + np.flatnonzero(path[a + 1:b] != path[a:b - 1])]
@@ -205,8 +210,9 @@ def identify(text: Column, model, switch: float = SWITCH) -> Column:
     well the text fits the languages of its spans: about 1 for text like that
     learned, about 0 for text in a language that the model doesn't know.  Letters of
     a script that no language was seen in count for neither.  A NULL text, and one
-    without a letter of a known script, is ``und`` with score 0 and no span; so is
-    every text if the model knows no language.  Ties go to the first language in
+    without a letter, is ``und`` with score 0 and no span; so is every text if the
+    model knows no language.  A text with letters of other scripts only has score 0
+    and no span either, and is given the first language.  Ties go to the first language in
     alphabetical order.
     """
     @F.pandas_udf("lang string, score double, spans array<struct<start:int,end:int,lang:string>>")

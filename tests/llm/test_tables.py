@@ -75,3 +75,19 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
     assert found["early"].position < found["late"].position
     assert found["early"].json == '{"arguments":{"x":2.5},"id":"early","name":"f","result":"E"}'
     assert found["bad"].errors == ["wrong type of x"] and len(rows) == 8
+
+
+def test_repeated_identifiers_lose_no_call_and_no_result(spark):
+    """Made-up chats that count their calls anew in each turn, and messages that belong to no chat."""
+    call = lambda i, **args: json.dumps({"tool_calls": [{"id": i, "name": "f", "arguments": args}]})
+    answer = lambda i, text: json.dumps({"tool_call_id": i, "content": text})
+    turns = [(1, 0, "tool", answer("c", "early")), (1, 1, "assistant", call("c", x=1)), (1, 2, "tool", answer("c", "A")),
+             (1, 3, "assistant", call("c", x=2)), (1, 3, "assistant", call("c", x=2)), (1, 4, "tool", answer("c", "B")), (1, 5, "tool", answer("c", "C")),
+             (1, 6, "assistant", call("d", x="$c")), (1, 7, "assistant", call("e", x="$5 only")),
+             (None, 1, "assistant", call("c", x=7)), (None, 1, "assistant", call("c", x=8)), (None, 2, "tool", answer("c", "whose?"))]
+    tools = spark.createDataFrame([("f", "x", "integer", True)], "name string, parameter string, type string, required boolean")
+    rows = linked_calls(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"), tools).collect()
+    found = sorted((r.conv_id or 0, r.call_id, r.status, json.loads(r.json).get("result") or "", str(json.loads(r.json).get("arguments"))) for r in rows)
+    assert found == [(0, "c", "no call", "whose?", "None"), (0, "c", "unanswered", "", "{'x': 7}"), (0, "c", "unanswered", "", "{'x': 8}"),
+                     (1, "c", "no call", "early", "None"), (1, "c", "ok", "A", "{'x': 1}"), (1, "c", "ok", "B", "{'x': 2}"), (1, "c", "repeated result", "C", "None"),
+                     (1, "d", "unanswered", "", "{'x': '$c'}"), (1, "e", "invalid", "", "{'x': '$5 only'}")]

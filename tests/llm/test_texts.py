@@ -142,6 +142,14 @@ def test_odd_rows_have_a_language_and_a_score(docs, spark):
     assert {r.score for r in quality_ranking.ranked(docs, none).collect()} == {0.5}
 
 
+def test_rare_languages_are_learned_too(spark):
+    """Made-up languages of which one has 3 documents in 5,000."""
+    rows = spark.range(5000).selectExpr("id doc_id", "if(id % 2000 = 7, 'xyzzy plugh quux', 'the cat sat on the mat') text", "if(id % 2000 = 7, 'rare', 'common') lang")
+    model = language.learn(rows, docs_per_language=20)
+    assert model["langs"] == ["common", "rare"]
+    assert language.learn(rows, max_languages=1)["langs"] == ["common"] and language.learn(rows.limit(0))["langs"] == []
+
+
 def test_texts_in_unlearned_languages_have_a_low_score(spark):
     """Short declarations in languages and a script that the corpus doesn't have, beside its own texts."""
     known = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
@@ -150,7 +158,7 @@ def test_texts_in_unlearned_languages_have_a_low_score(spark):
                "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。"]
     rows = known.union(spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], known.schema))
     found = language.with_language(rows, known.where(~language.held_out())).where(language.held_out() | (F.col("doc_id") < 0)).collect()
-    assert all(r._language.score < 0.2 for r in found if r.doc_id < 0)
+    assert all(r._language.score < 0.2 and r._language.lang != "und" for r in found if r.doc_id < 0)
     assert np.mean([r._language.score >= 0.4 for r in found if r.doc_id >= 0 and len(r.text or "") > 200]) > 0.99
     kept = corpus_pipeline.in_a_known_language(spark, rows, "").where("doc_id < 0")
     assert kept.count() == 0
