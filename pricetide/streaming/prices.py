@@ -17,7 +17,7 @@ from pricetide.sources.pages import load_shops
 from pricetide.sources.product_pages import finish_prices, read_product_pages, usable_product_pages
 from pricetide.sources.tables import load_table
 from pricetide.streaming.common import (
-    latest_per_key, read_sink, read_table_stream, run_available, run_folder, write_batch, write_keyed_batch,
+    latest_per_key, read_parquet_if_present, read_sink, read_table_stream, run_available, run_folder, write_batch, write_keyed_batch,
 )
 
 COLLECTED = T.StructType([
@@ -31,36 +31,54 @@ REJECTED = T.StructType([
 ])
 
 
+def not_yet_read(spark: SparkSession, batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The rows of ``batch`` whose page no earlier batch has written as an observation or a reject.
+
+    Only files that hold page ids in the range of this batch's are opened, so the
+    search stays short as long as pages come roughly in order of their ids.
+    """
+    low, high = batch.agg(F.min("page_id"), F.max("page_id")).first()
+    for name in ("observations", "rejects"):
+        written = read_parquet_if_present(spark, os.path.join(folder, name))
+        if written is not None and low is not None:
+            earlier = written.where((F.col("batch") < batch_id) & F.col("page_id").between(low, high)).select("page_id")
+            batch = batch.join(earlier, "page_id", "left_anti")
+    return batch
+
+
 def start_price_stream(spark: SparkSession, pages: DataFrame, products: DataFrame,
                        store_source: DataFrame, folder: str):
     """Collect prices from a stream of landed pages into ``folder``.
 
     Each page is routed, read and joined to the static tracked products
-    (stream-static join); repeated page ids are dropped with checkpointed
-    state, and each micro-batch is written under its batch id, so a restart
-    after a stop neither loses nor doubles an observation.  Observation ids are
-    derived from the page id.
+    (stream-static join).  Pages may be delivered again at any time, so each batch
+    looks its page ids up in what earlier batches wrote (see :func:`not_yet_read`);
+    the stream itself keeps no state that would grow.  Each micro-batch is written
+    under its batch id, so a restart after a stop neither loses nor doubles an
+    observation.  Observation ids are derived from the page id.
     """
     shops = load_shops(store_source)
     usable = usable_product_pages(pages, shops)
     read = finish_prices(read_product_pages(usable, keep=("url", "fetched_at")), keep=("url", "fetched_at"))
     tracked = products.select("tracked_product_id", F.col("product_link").alias("url"))
-    matched = read.join(tracked, "url").dropDuplicates(["page_id"])
+    matched = read.join(tracked, "url")
     out = matched.select(
         "page_id", "tracked_product_id", "price", "discount",
         F.col("fetched_at").alias("recorded_at"), "parse_ok", "reject_reason")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        good = batch.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+        batch = batch.dropDuplicates(["page_id"]).persist()
+        fresh = not_yet_read(spark, batch, folder, batch_id).persist()
+        good = fresh.filter(F.col("reject_reason").isNull()).drop("reject_reason")
         write_batch(good, os.path.join(folder, "observations"), batch_id)
         write_batch(good.select(observation_id(F.col("page_id")).alias("price_history_id"),
                                 "tracked_product_id", "price", "discount", "recorded_at",
                                 F.to_date("recorded_at").alias("day")),
                     os.path.join(folder, "price_history"), batch_id)
-        write_batch(batch.filter(F.col("reject_reason").isNotNull()).select(
+        write_batch(fresh.filter(F.col("reject_reason").isNotNull()).select(
             "page_id", "tracked_product_id", F.col("reject_reason").alias("reason")),
             os.path.join(folder, "rejects"), batch_id)
+        fresh.unpersist()
         batch.unpersist()
 
     writer = out.writeStream.foreachBatch(sink).option(

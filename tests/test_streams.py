@@ -58,6 +58,7 @@ def test_price_stream_restart_equals_batch(spark, tables_dir, scratch_dir):
         stream = read_table_stream(spark, landing, "raw_page", 1, file_glob="*.parquet")
         prices.start_price_stream(spark, stream, products, shops, folder)
     assert _rows(prices.collected_rows(spark, folder)) == _rows(pages.collect_prices(spark, tables_dir))
+    assert not os.path.exists(os.path.join(folder, "checkpoint", "state"))  # nothing that grows with the stream
 
 
 def _sequential_changes(tables_dir):
