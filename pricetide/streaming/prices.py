@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import pickle
 
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,18 +122,32 @@ def in_history_order() -> Column:
                     F.col("price_history_id").alias("id"), F.col("price").alias("price"))
 
 
-def pair_batch(rows: DataFrame, carried: DataFrame) -> DataFrame:
+def id_ranges(rows: DataFrame, ranges: int) -> DataFrame:
+    """``rows`` with ``_range``: at least two, about equally large, in the order of ``price_history_id``."""
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    cuts = rows.agg(F.percentile_approx(F.col("price_history_id").cast("double"), shares, 10 * ranges)).first()[0] or [0.0]
+    cut = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_at", outputCol="_range")
+    return cut.transform(rows.withColumn("_at", F.col("price_history_id").cast("double"))).withColumn("_range", F.col("_range").cast("int")).drop("_at")
+
+
+def pair_batch(rows: DataFrame, carried: DataFrame, ranges: int = 1) -> DataFrame:
     """Each new row with the latest one, in history order, among those of its product with a smaller id.
 
     ``carried`` holds each product's latest row of earlier batches.  A row that is
     older than the latest one is late, and never becomes the latest itself.
+
+    The latest row so far is a running maximum.  It is taken within ``ranges`` of
+    ids, and what the ranges before have as their maximum is carried over, so the
+    rows of one product are spread over as many tasks.
     """
-    before = Window.partitionBy("tracked_product_id").orderBy("price_history_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("_row", in_history_order()).join(carried, "tracked_product_id", "left") \
-        .withColumn("_last", F.greatest(F.max("_row").over(before), F.col("latest"))) \
-        .select("price_history_id", "tracked_product_id", F.col("_last.price").alias("old_price"),
-                F.col("price").alias("new_price"), "recorded_at",
+    product, earlier = "tracked_product_id", (Window.unboundedPreceding, -1)
+    marked = id_ranges(rows.withColumn("_row", in_history_order()), ranges)
+    within = Window.partitionBy(product, "_range").orderBy("price_history_id").rowsBetween(*earlier)
+    borders = marked.groupBy(product, "_range").agg(F.max("_row").alias("_most")).join(carried, product, "left") \
+        .withColumn("_before", F.greatest(F.max("_most").over(Window.partitionBy(product).orderBy("_range").rowsBetween(*earlier)), F.col("latest")))
+    return marked.withColumn("_so_far", F.max("_row").over(within)).join(borders.select(product, "_range", "_before"), [product, "_range"]) \
+        .withColumn("_last", F.greatest("_so_far", "_before")) \
+        .select("price_history_id", product, F.col("_last.price").alias("old_price"), F.col("price").alias("new_price"), "recorded_at",
                 F.coalesce(F.col("_last") > F.col("_row"), F.lit(False)).alias("late"))
 
 
@@ -142,7 +158,7 @@ def start_change_stream(spark: SparkSession, history: DataFrame, folder: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         carried = latest_per_key(spark, latest_dir, LATEST, ["tracked_product_id"], upto=batch_id - 1).drop("batch_id")
-        write_batch(pair_batch(batch, carried), os.path.join(folder, "changes"), batch_id)
+        write_batch(pair_batch(batch, carried, spark.sparkContext.defaultParallelism), os.path.join(folder, "changes"), batch_id)
         newest = batch.groupBy("tracked_product_id").agg(F.max(in_history_order()).alias("_new")) \
             .join(carried, "tracked_product_id", "left") \
             .select("tracked_product_id", F.greatest("_new", "latest").alias("latest"))

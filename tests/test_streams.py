@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import shutil
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +87,26 @@ def test_change_stream_equals_one_at_a_time(spark, tables_dir, scratch_dir):
     assert got == _sequential_changes(tables_dir)
 
 
+@pytest.mark.parametrize("ranges", [1, 9])
+def test_running_latest_over_ranges_equals_one_at_a_time(spark, ranges):
+    """One made-up product with most of a batch, late rows and NULL times; some products have earlier rows."""
+    rng = random.Random(2)
+    start = dt.datetime(2026, 11, 1)
+    rows = [(i * 7, rng.choice([1, 1, 1, 2, 3]), Decimal(rng.randrange(9)), start + dt.timedelta(hours=i + rng.choice([0, 0, 0, -9])) if rng.random() < 0.98 else None)
+            for i in range(1, 400)]
+    table = spark.createDataFrame(rows, "price_history_id long, tracked_product_id long, price decimal(10,2), recorded_at timestamp_ntz")
+    order = lambda row: (row[3] is None, row[3] or start, row[0])
+    latest = {1: (3, 1, Decimal(5), start + dt.timedelta(hours=40))}
+    carried = spark.createDataFrame([(p, (False, r[3], r[0], r[2])) for p, r in latest.items()], prices.LATEST)
+    want = {}
+    for row in rows:
+        last = latest.get(row[1])
+        want[row[0]] = (last[2] if last else None, last is not None and order(last) > order(row))
+        latest[row[1]] = row if last is None or order(row) > order(last) else last
+    assert {r.price_history_id: (r.old_price, r.late) for r in prices.pair_batch(table, carried, ranges).collect()} == want
+    assert prices.pair_batch(table.limit(0), carried, ranges).count() == 0
+
+
 def test_change_stream_with_files_read_together(spark, tables_dir, scratch_dir):
     parts = os.path.join(scratch_dir, "history")
     _split(tables_dir, "price_history", parts, 4, shuffle_seed=13)
