@@ -49,6 +49,11 @@ def expand_category(requests: DataFrame) -> DataFrame:
     return requests.filter(F.length(q) >= 2).select("request_id", query.alias("query"))
 
 
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """Requests that get no answer, with the reason."""
+    return normalize_requests(requests).filter(~F.col("valid")).select("request_id", "filters", F.lit("unknown_sort_mode").alias("reason"))
+
+
 def _valid_requests(requests: DataFrame) -> DataFrame:
     return normalize_requests(requests).filter("valid").drop("valid")
 

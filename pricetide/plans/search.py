@@ -102,6 +102,22 @@ def search_offers(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DE
                              _t(spark, tables_dir, "store_source"), as_of)
 
 
+def search_offers_job(spark: SparkSession, tables_dir: str, out_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, str]:
+    """Write the answers to all requests, the requests refused with their reason, and what must be fetched.
+
+    The fetch plan covers missed searches for which no usable page has landed.
+    What was fetched is stored by :func:`store_offers_job`.
+    """
+    cache, pages, shops = _cache(spark, tables_dir), _t(spark, tables_dir, "raw_page"), _t(spark, tables_dir, "store_source")
+    landed = offer_ops.newest_listing_pages(pages).select(*offer_ops.KEY).distinct()
+    waiting = ops.cache_misses(*cache).join(landed, list(offer_ops.KEY), "left_anti")
+    results = {"search_answer": ops.search_offers(*cache, pages, shops, as_of), "search_reject": ops.rejected_requests(cache[0]),
+               "fetch_plan": ops.plan_fetches(waiting, load_shops(shops))}
+    for name, rows in results.items():
+        rows.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    return {name: os.path.join(out_dir, name) for name in results}
+
+
 def store_offers(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return ops.store_offers(*_cache(spark, tables_dir), _t(spark, tables_dir, "raw_page"),
                             _t(spark, tables_dir, "store_source"), as_of)[1]

@@ -13,7 +13,7 @@ import pytest
 
 from pricetide.operators import watch
 from pricetide.operators.maintenance import current_snapshot
-from pricetide.plans import exports, pages, refresh
+from pricetide.plans import exports, pages, refresh, search
 from pricetide.schemas import TABLE_SCHEMAS
 from pricetide.sources.tables import SchemaMismatch, conform_table, load_table
 
@@ -186,3 +186,18 @@ def test_validated_offers_written_apart(spark, tables_dir, scratch_dir):
     rejects = spark.read.parquet(paths["rejects"])
     assert rejects.count() == outcomes.filter("NOT good").count()
     assert rejects.filter("reject_reason IS NULL").count() == 0
+
+
+def test_every_request_is_answered_rejected_or_planned(spark, tables_dir, scratch_dir):
+    paths = search.search_offers_job(spark, tables_dir, scratch_dir)
+    answers, rejects, plan = (spark.read.parquet(paths[name]) for name in ("search_answer", "search_reject", "fetch_plan"))
+    requests = search.normalize_requests(spark, tables_dir)
+    answered = {r[0] for r in answers.select("request_id").distinct().collect()}
+    assert {(r.request_id, r.reason) for r in rejects.collect()} == {(r.request_id, "unknown_sort_mode") for r in requests.where("not valid").collect()}
+    missed = search.cache_misses(spark, tables_dir).collect()
+    planned = {(r.term, r.filters, r.page_number) for r in plan.collect()}
+    keys = {r.request_id: (r.term, r.filters, r.page_number) for r in missed}
+    assert planned and planned <= set(keys.values())
+    assert not {i for i in answered if keys.get(i) in planned}
+    assert plan.count() == len(planned) * load_table(spark, tables_dir, "store_source").count()
+    assert load_table(spark, tables_dir, "search_request").count() == len(answered | {r.request_id for r in rejects.collect()} | set(keys))
