@@ -6,8 +6,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.operators import discounts, periods
 from pricetide.operators import history as ops
-from pricetide.operators import periods
 from pricetide.schemas import DEFAULT_AS_OF
 from pricetide.sources.tables import load_table
 
@@ -64,3 +64,7 @@ def format_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed scan of the price history (fails naming the column on a type mismatch)."""
     return _history(spark, tables_dir)
+
+
+def check_discounts(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    return discounts.check_discounts(load_table(spark, tables_dir, "price_history"), days)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pricetide.plans import pages as jobs
+from pricetide.operators.checks import plan_price_checks
 from pricetide.operators.health import page_outcomes, shop_health
 from pricetide.schemas import TABLE_SCHEMAS
 
@@ -41,3 +42,15 @@ def test_outcomes_add_up_and_follow_the_extractors(spark, tables_dir):
     count = lambda jobs_, where: sum(job(spark, tables_dir).where(where).select("page_id").distinct().count() for job in jobs_)
     assert totals["listing"].good == count([jobs.extract_json_listing, jobs.extract_woo_listing, jobs.extract_odoo_listing], "true")
     assert totals["product"].good == count([jobs.extract_jsonld_price, jobs.extract_woo_price, jobs.extract_odoo_price], "parse_ok")
+
+
+def test_pages_due_for_the_next_collection(spark):
+    """Made-up fetches, hours before the next run: ``+`` worked, ``-`` didn't."""
+    now = dt.datetime(2026, 12, 1)
+    fetches = {"fresh": "+4", "old": "+5 -9", "never": "", "dead": "+50 -40 -30 -3", "hopeless": "-2 -1", "back": "-9 +4", "later": "+-1 -6"}
+    shops = spark.createDataFrame([("w", 1, "woo", r"w\.example", "https://w.example", "/", {})], TABLE_SCHEMAS["store_source"])
+    products = spark.createDataFrame([(i, name, name, None, None) for i, name in enumerate(fetches)], TABLE_SCHEMAS["tracked_product"])
+    rows = [("product", "w", name, None, None, None, 200 if f[0] == "+" else 500, "", now - dt.timedelta(hours=int(f[1:]))) for name, all_ in fetches.items() for f in all_.split()]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)] + [(0, *rows[0])], TABLE_SCHEMAS["raw_page"])
+    got = {r.url: (r.last_success and (now - r.last_success).total_seconds() / 3600, r.failures, r.source) for r in plan_price_checks(products, pages, shops, now).collect()}
+    assert got == {"old": (5, 0, "w"), "never": (None, 0, "w"), "dead": (50, 3, "w"), "hopeless": (None, 2, "w"), "later": (None, 1, "w")}
