@@ -10,13 +10,13 @@ from __future__ import annotations
 import inspect
 import sys
 
-from pricetide.plans import accounts, cycle, dashboard, exports, history, pages, refresh, search
+from pricetide.plans import accounts, cycle, dashboard, exports, history, importing, pages, refresh, search
 from pricetide.session import build_session
 from pricetide.streaming import dashboard as dashboard_streams
 from pricetide.streaming import prices, watch
 from pricetide.streaming import search as search_streams
 
-MODULES = (history, dashboard, pages, search, accounts, exports, refresh, cycle, prices, watch, search_streams,
+MODULES = (history, dashboard, pages, search, accounts, exports, refresh, cycle, importing, prices, watch, search_streams,
            dashboard_streams)
 
 

@@ -13,9 +13,10 @@ import pytest
 
 from pricetide.operators import watch
 from pricetide.operators.maintenance import current_snapshot
-from pricetide.plans import exports, pages, refresh, search
+from pricetide.plans import exports, importing, pages, refresh, search
 from pricetide.schemas import TABLE_SCHEMAS
 from pricetide.sources.tables import SchemaMismatch, conform_table, load_table
+from tests.conftest import data_dir
 
 
 def test_watchlist_csv_reads_back(spark, tables_dir, scratch_dir):
@@ -201,3 +202,13 @@ def test_every_request_is_answered_rejected_or_planned(spark, tables_dir, scratc
     assert not {i for i in answered if keys.get(i) in planned}
     assert plan.count() == len(planned) * load_table(spark, tables_dir, "store_source").count()
     assert load_table(spark, tables_dir, "search_request").count() == len(answered | {r.request_id for r in rejects.collect()} | set(keys))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_imported_tables_are_refused_nothing_again(spark, scratch_dir, scale):
+    report = {r.table_name: (r.kept, r.refused) for r in importing.import_snapshot(spark, data_dir(scale)).collect()}
+    paths = importing.import_snapshot_job(spark, data_dir(scale), scratch_dir)
+    again = {r.table_name: (r.kept, r.refused) for r in importing.import_snapshot(spark, scratch_dir).collect()}
+    assert again == {name: (kept, 0) for name, (kept, _) in report.items()}
+    refused = spark.read.parquet(paths["import_quarantine"]).groupBy("table_name").count().collect()
+    assert {r["table_name"]: r["count"] for r in refused} == {name: n for name, (_, n) in report.items() if n} and refused
