@@ -6,10 +6,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import discounts, periods
+from pricetide.operators import discounts, periods, price_index
 from pricetide.operators import history as ops
 from pricetide.schemas import DEFAULT_AS_OF
-from pricetide.sources.tables import load_table
+from pricetide.sources.tables import load_table, load_tables
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +68,7 @@ def load_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_discounts(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     return discounts.check_discounts(load_table(spark, tables_dir, "price_history"), days)
+
+
+def shop_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_index.shop_price_index(*load_tables(spark, tables_dir, "price_history", "tracked_product", "store_source"))

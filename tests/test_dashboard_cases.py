@@ -98,3 +98,17 @@ def test_overview_holds_every_watch(spark, tables_dir):
     rows = plans.user_overview(spark, tables_dir).collect()
     assert {(r.user_id, i): item.product_link for r in rows for i, item in enumerate(r.tracked_products, 1)} == view
     assert len(rows) == load_table(spark, tables_dir, "profile").count()
+
+
+def test_price_quantiles_lie_near_their_rank(spark, tables_dir):
+    """Exact where a product has few prices, and next to the wanted rank for the one with most."""
+    prices = {}
+    for r in load_table(spark, tables_dir, "price_history").select("tracked_product_id", "price").collect():
+        prices.setdefault(r[0], []).append(r[1])
+    for r in history.approx_price_quantiles(load_table(spark, tables_dir, "price_history")).collect():
+        known = sorted(prices.pop(r.tracked_product_id))
+        slack = len(known) // 5000
+        for share, got in ((0.5, r.p50), (0.9, r.p90)):
+            rank = max(-(-len(known) * int(share * 10) // 10) - 1, 0)
+            assert r.n == len(known) and known[max(rank - slack, 0)] <= got <= known[min(rank + slack, len(known) - 1)]
+    assert not prices

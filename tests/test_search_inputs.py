@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from pricetide.operators.offers import union_offers, validate_offers
-from pricetide.operators.search import approx_term_reach
+from pricetide.operators.search import approx_term_reach, page_summary, search_results_page
 from pricetide.schemas import TABLE_SCHEMAS
 from pricetide.sources.listings import json_listing_offers
 from pricetide.sources.tables import load_table
@@ -58,3 +58,23 @@ def test_very_large_prices_are_reported_and_spare_the_other_offers(spark, tables
         assert prices[page_id, 0] == Decimal("5.01") and prices[page_id, 1] == (Decimal("9" * n) if n <= 36 else None)
         assert prices.get((page_id, 2), 0) == 0
         assert reasons[term, 1] is None and reasons[term, 2] == (None if n == 8 else "price_out_of_range")
+
+
+def test_results_page_and_its_summary(spark):
+    """Made-up cache: a search shows the offers that hold one of its words, ten of which bring a load-more button."""
+    cache = [(f"Zen Laptop {i}", "laptop zen") for i in range(10)] + [("Mouse", "laptop zen"), ("Phone", "phone"), ("Case", "phone")]
+    searches = _table(spark.createDataFrame([(1, "laptop zen"), (2, "phone")], "product_search_id long, searched_product_name string"), "product_search")
+    offers = _table(spark.createDataFrame([(i, 1 if term == "laptop zen" else 2, name, i) for i, (name, term) in enumerate(cache)],
+                                          "scraped_product_id long, product_search_id long, name string, position int")
+                    .withColumns({"filters": F.lit("relevance"), "page_number": F.lit(1), "source_rank": F.lit(0)}), "scraped_product")
+    requests = _table(spark.createDataFrame([(1, " Laptop Zen ", "all"), (2, "zen", "laptop"), (3, "PHONE", "phone"), (4, "x", "all"), (5, "nothing", "all")],
+                                            "request_id long, product_search string, category string"), "search_request")
+    none, shops = _table(spark.range(0), "raw_page"), _table(spark.range(0), "store_source")
+    page = search_results_page(requests, searches, offers, none, shops)
+    shown = {}
+    for r in sorted(page.collect(), key=lambda r: (r.request_id, r.rank)):
+        shown.setdefault(r.request_id, []).append((r.rank, r.product_name))
+    laptops = [(i + 1, f"Zen Laptop {i}") for i in range(10)]
+    assert shown == {1: laptops, 2: laptops, 3: [(1, "Phone")]}
+    summary = {r.request_id: (r.offer_count, r.has_more) for r in page_summary(requests, page).collect()}
+    assert summary == {i: (len(shown.get(i, [])), len(shown.get(i, [])) >= 10) for i in (1, 2, 3, 5)}
