@@ -8,6 +8,10 @@ one at a time, in ``seq`` order, by a small state machine in
 users' existing watches and the number of other watchers, never the whole
 watcher list, so a popular product does not gather its watchlist in one task.
 Watches of users who send no command for a product pass through unchanged.
+
+One user's commands matter to another only where they create or delete the
+product.  As long as someone watches it who never leaves, it stays, so the log of
+such a product is split further, by user (:func:`with_fold`).
 """
 
 from __future__ import annotations
@@ -177,16 +181,16 @@ def _frame(out: list[dict]) -> pd.DataFrame:
 
 
 def fold_sorted_partition(batches):
-    """Apply each link's commands; input is clustered by link and sorted by (link, seq).
+    """Apply the commands of each ``fold``; input is clustered by it and sorted by (fold, seq).
 
-    A link's commands may span Arrow batches, so the open group is carried
-    from one batch to the next.
+    Its commands may span Arrow batches, so the open group is carried from one
+    batch to the next.
     """
     group: list = []
     for pdf in batches:
         out: list[dict] = []
         for row in pdf.itertuples(index=False):
-            if group and row.link != group[0].link:
+            if group and row.fold != group[0].fold:
                 out.extend(apply_link_commands(group))
                 group = []
             group.append(row)
@@ -230,6 +234,20 @@ def prepare_commands(commands: DataFrame, profile: DataFrame, products: DataFram
         F.coalesce("init_watch", F.lit(False)).alias("init_watch"), "init_target", "init_notify")
 
 
+def with_fold(prepared: DataFrame) -> DataFrame:
+    """Name the commands that must be applied together in ``fold``: those of a link, or of one user of it.
+
+    The latter is enough where the product exists and has a watcher at the start
+    who sends no command to leave it.  It is then never deleted nor created anew,
+    whatever the others do.
+    """
+    leaving = prepared.where(F.col("init_watch") & F.col("action").isin("untrack", "remove")) \
+        .groupBy("link").agg(F.count_distinct("user_id").alias("_leaving"))
+    stays = F.col("init_watchers") > F.coalesce("_leaving", F.lit(0))
+    return prepared.join(leaving, "link", "left").withColumn(
+        "fold", F.when(stays, F.concat_ws("\n", F.col("user_id").cast("string"), "link")).otherwise(F.concat(F.lit("\n"), "link"))).drop("_leaving")
+
+
 class CommandResult:
     """Outcome rows and the next snapshot of the three watch tables."""
 
@@ -246,7 +264,7 @@ def apply_commands(commands: DataFrame, profile: DataFrame, products: DataFrame,
     """Apply the commands of the given kinds exactly as if one at a time in seq order."""
     prepared = prepare_commands(commands, profile, products, watchlist, actions)
     routed = prepared.filter(F.col("link").isNotNull())
-    clustered = ids_as_text(routed).repartition("link").sortWithinPartitions("link", "seq")
+    clustered = ids_as_text(with_fold(routed)).repartition("fold").sortWithinPartitions("fold", "seq")
     # The fold feeds four outputs; materialise it once (a reliable checkpoint
     # in the shared checkpoint folder, which also cuts the lineage).
     folded = reliable_checkpoint(clustered.mapInPandas(fold_sorted_partition, FOLD_OUT))

@@ -7,6 +7,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from pricetide.operators.watch import with_fold
 from pricetide.plans import accounts
 from tests import sequential_model as model
 from tests.conftest import data_dir
@@ -108,3 +109,16 @@ def test_large_ids_keep_every_digit(spark):
     frame = _frame([{"kind": "dropped", "link": "x", "tracked_product_id": large}, {"kind": "outcome", "link": "x", "seq": 1}])
     rows = spark.range(0, 1, 1, 1).mapInPandas(lambda batches: iter([frame]), FOLD_OUT).collect()
     assert [r["tracked_product_id"] for r in rows] == [large, None]
+
+
+def test_log_of_a_product_that_stays_is_split_by_user(spark):
+    """Made-up commands on three products: user 9 watches the first and sends nothing, users 1 and 2 may both leave the second."""
+    row = lambda link, seq, action, user, watchers, watching: (link, seq, action, user, watchers, watching)
+    rows = [row("stays", 1, "untrack", 1, 2, True), row("stays", 2, "track", 2, 2, False), row("stays", 3, "track", 1, 2, True),
+            row("may go", 4, "untrack", 1, 2, True), row("may go", 5, "remove", 2, 2, True), row("may go", 6, "track", 3, 2, False),
+            row("new", 7, "track", 1, 0, False), row("new", 8, "track", 2, 0, False)]
+    prepared = spark.createDataFrame(rows, "link string, seq long, action string, user_id long, init_watchers long, init_watch boolean")
+    folds = {}
+    for r in with_fold(prepared).collect():
+        folds.setdefault(r.fold, set()).add(r.seq)
+    assert sorted(map(sorted, folds.values())) == [[1, 3], [2], [4, 5, 6], [7, 8]]
