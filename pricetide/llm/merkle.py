@@ -8,7 +8,8 @@ its siblings, level by level: only the row as it was written leads to the root.
 
 Leaves of one run of siblings share everything above the run.  So they climb in
 one row of the query, which appends the common siblings once and folds the hash
-of each leaf on its own.
+of each leaf on its own.  Near the root, very many runs meet in one node; there are
+as many copies of it as it takes to spread them over tasks.
 """
 
 from __future__ import annotations
@@ -23,16 +24,18 @@ from pricetide.operators.ranking import row_number_within
 from pricetide.session import stored
 
 FAN = 16
+#: Runs that look up the same copy of a node at most.
+RUNS_PER_COPY = 1024
 #: Name of the tree above the sources; those of the sources are numbered from 0.
 TOP = "top"
 
 #: Runs of leaves climb from node to parent until no parent is left.  LIMIT ALL lifts the row limit of recursion.
 CLIMB = """
-WITH RECURSIVE climb (tree, run, node, folded, siblings) AS (
-    SELECT tree, position, node, folded, '' FROM {runs}
+WITH RECURSIVE climb (tree, run, node, copy, folded, siblings) AS (
+    SELECT tree, position, node, 0L, folded, '' FROM {runs}
     UNION ALL
-    SELECT tree, run, parent, transform(folded, hash -> sha2(concat(before, hash, after), 256)), concat(siblings, before, after)
-    FROM climb JOIN {nodes} USING (node)
+    SELECT tree, run, parent, pmod(run, parent_copies), transform(folded, hash -> sha2(concat(before, hash, after), 256)), concat(siblings, before, after)
+    FROM climb JOIN {nodes} USING (node, copy)
 )
 SELECT tree, run AS position, folded, siblings FROM climb WHERE node = :top LIMIT ALL
 """
@@ -71,30 +74,33 @@ def _after(hashes: Column, at: Column) -> Column:
 def _runs(level: DataFrame, members: list[str], number: int) -> DataFrame:
     """Each run of up to ``FAN`` neighbours of a tree as one row, which is a node of level ``number``.
 
-    ``level`` has ``tree``, ``position`` and ``size``, the number of nodes that the
-    tree has on its level.  The last node of a tree bears the tree's name.
+    ``level`` has ``tree``, ``position``, ``size``, the number of nodes that the tree has
+    on its level, and ``below``, the number of runs of leaves below a node.  The last
+    node of a tree bears the tree's name.
     """
     return level.groupBy("tree", F.floor(F.col("position") / FAN).alias("position"), F.ceil(F.col("size") / FAN).alias("size")) \
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("position").alias("at"), *members))).alias("members")) \
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("position").alias("at"), *members))).alias("members"), F.sum("below").alias("below")) \
         .withColumn("node", F.when(F.col("size") == 1, F.col("tree")).otherwise(F.concat_ws(".", "tree", F.lit(number), "position")))
 
 
 def _grow(level: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-    """``(nodes, roots)`` of the trees above a level of ``(tree, position, size, node, hash)``.
+    """``(nodes, roots)`` of the trees above a level of ``(tree, position, size, below, node, hash)``.
 
     Each round stores the next level, which has a ``FAN``-th of the nodes.
     """
     nodes, roots = [], []
     while True:
         level = stored(level)
-        roots.append(level.where("size = 1").select("tree", "hash"))
-        runs = _runs(level.where("size > 1"), ["node", "hash"], number + 1)
+        roots.append(level.where("size = 1").select("tree", "below", "hash"))
+        runs = _runs(level.where("size > 1"), ["node", "hash", "below"], number + 1)
         hashes, at = F.col("hashes"), F.col("child.at") % FAN
-        nodes.append(runs.select(F.col("node").alias("parent"), F.col("members.hash").alias("hashes"), F.explode("members").alias("child"))
-                     .select("child.node", "parent", _before(hashes, at).alias("before"), _after(hashes, at).alias("after")))
+        copies = lambda below: F.ceil(F.col(below) / RUNS_PER_COPY)
+        nodes.append(runs.select(F.col("node").alias("parent"), copies("below").alias("parent_copies"), F.col("members.hash").alias("hashes"), F.explode("members").alias("child"))
+                     .select("child.node", F.explode(F.sequence(F.lit(0).cast("bigint"), copies("child.below") - 1)).alias("copy"), "parent", "parent_copies",
+                             _before(hashes, at).alias("before"), _after(hashes, at).alias("after")))
         if level.where("size > 1").isEmpty():
             return reduce(DataFrame.unionByName, nodes), reduce(DataFrame.unionByName, roots)
-        level, number = runs.select("tree", "position", "size", "node", F.sha2(F.array_join("members.hash", ""), 256).alias("hash")), number + 1
+        level, number = runs.select("tree", "position", "size", "below", "node", F.sha2(F.array_join("members.hash", ""), 256).alias("hash")), number + 1
 
 
 def build(leaves: DataFrame) -> Manifest:
@@ -112,15 +118,15 @@ def build(leaves: DataFrame) -> Manifest:
     sources = stored(row_number_within(counts.withColumn("_all", F.lit(0)), ["_all"], [F.col("source").asc_nulls_first()], "_source", number_type="bigint")
                      .select(F.col("source").alias("name"), (F.col("_source") - 1).alias("number"), "size"))
     placed = ordered.join(sources, F.col("source").eqNullSafe(F.col("name"))) \
-        .withColumn("tree", F.col("number").cast("string")).withColumn("position", F.col("_number") - 1)
+        .withColumn("tree", F.col("number").cast("string")).withColumn("position", F.col("_number") - 1).withColumn("below", F.lit(0))
     runs = stored(_runs(placed, ["leaf", "row"], 1)
                   .withColumn("alone", (F.col("size") == 1) & (F.size("members") == 1)))
     joined = F.array_join("members.leaf", "")
-    nodes, roots = _grow(runs.select("tree", "position", "size", "node", F.when(F.col("alone"), joined).otherwise(F.sha2(joined, 256)).alias("hash")), 1)
+    nodes, roots = _grow(runs.select("tree", "position", "size", F.lit(1).cast("bigint").alias("below"), "node", F.when(F.col("alone"), joined).otherwise(F.sha2(joined, 256)).alias("hash")), 1)
     roots = stored(roots)
     n_sources = roots.count()
     above, root = _grow(roots.select(F.lit(TOP).alias("tree"), F.col("tree").cast("bigint").alias("position"),
-                                     F.lit(n_sources).cast("bigint").alias("size"), F.col("tree").alias("node"), "hash"), 0)
+                                     F.lit(n_sources).cast("bigint").alias("size"), "below", F.col("tree").alias("node"), "hash"), 0)
     found = root.first()
     return Manifest(runs, stored(nodes.unionByName(above)), roots, TOP if n_sources > 1 else "0", found.hash if found else None)
 
@@ -143,6 +149,6 @@ def verified(manifest: Manifest, present: str) -> DataFrame:
              "proof_sha256": F.sha2(F.concat(_before(hashes, at), _after(hashes, at), "siblings"), 256),
              "folded_root": folded, "verified": F.coalesce(folded == F.lit(manifest.root), F.lit(False))}
     kept = [c for c in runs.select(F.explode("members.row").alias("row")).select("row.*").columns if c not in added]
-    return runs.join(climbed, ["tree", "position"]).join(manifest.sources.withColumnRenamed("hash", "subroot"), "tree") \
+    return runs.join(climbed, ["tree", "position"]).join(manifest.sources.select("tree", F.col("hash").alias("subroot")), "tree") \
         .select("subroot", "siblings", "folded", F.col("members.leaf").alias("hashes"), F.explode("members").alias("leaf")) \
         .select(*[F.col("leaf.row")[c].alias(c) for c in kept], *[value.alias(name) for name, value in added.items()])

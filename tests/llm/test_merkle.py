@@ -27,8 +27,9 @@ def climb(hashes):
 
 
 @pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 300, None: 17, "B": 16, "é": 1, "": 2}, {s: 1 for s in "abcdefghijklmnopqrst"}])
-def test_proofs_equal_those_of_a_tree_built_by_hand(spark, sizes):
-    """Every third row has changed since; one id occurs twice, and a column has the name of a result."""
+def test_proofs_equal_those_of_a_tree_built_by_hand(spark, monkeypatch, sizes):
+    """Every third row has changed since; one id occurs twice, and a column has the name of a result.  Nodes have copies."""
+    monkeypatch.setattr(merkle, "RUNS_PER_COPY", 3)
     rows = [(source, i // 2 if i < 2 else i, f"{source} {i}", "x") for source, n in sizes.items() for i in range(n)]
     leaves = spark.createDataFrame(rows, "source string, doc_id bigint, text string, root string") \
         .withColumn("leaf", merkle.row_hash("source", "doc_id", "text")) \
