@@ -62,12 +62,19 @@ def route_pages(products: DataFrame, store_source: DataFrame) -> DataFrame:
                          platform_source(F.col("platform"), shops).alias("source"))
 
 
+#: Session setting: the number of tasks that parse pages, where it isn't that of the scan.
+PARSE_TASKS = "spark.pricetide.parseTasks"
+
+
 def spread_for_python(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal rows to ``tasks`` tasks before a Python step; by default they stay where they were read.
 
+    Without an argument, the setting ``PARSE_TASKS`` counts.
+
     Only useful where a few small files hold pages that take long to parse, since
     it sends every page body over the network.
     """
+    tasks = tasks or int(df.sparkSession.conf.get(PARSE_TASKS, "0"))
     return df.repartition(tasks) if tasks else df
 
 

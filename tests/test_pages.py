@@ -145,6 +145,9 @@ def test_page_rows_move_only_on_request(spark):
     rows = spark.range(100, numPartitions=2)
     assert pages.spread_for_python(rows) is rows
     assert pages.spread_for_python(rows, 5).rdd.getNumPartitions() == 5
+    spark.conf.set(pages.PARSE_TASKS, "3")
+    assert pages.spread_for_python(rows).rdd.getNumPartitions() == 3
+    spark.conf.unset(pages.PARSE_TASKS)
 
 
 def test_many_shops(spark):
