@@ -29,15 +29,17 @@ RUNS_PER_COPY = 1024
 #: Name of the tree above the sources; those of the sources are numbered from 0.
 TOP = "top"
 
-#: Runs of leaves climb from node to parent until no parent is left.  LIMIT ALL lifts the row limit of recursion.
+#: Runs of leaves climb from node to parent until no parent is left.  Hashes travel as bytes, half as long as their text.
+#: LIMIT ALL lifts the row limit of recursion.
 CLIMB = """
 WITH RECURSIVE climb (tree, run, node, copy, folded, siblings) AS (
-    SELECT tree, position, node, 0L, folded, '' FROM {runs}
+    SELECT tree, position, node, 0L, folded, unhex('') FROM {runs}
     UNION ALL
-    SELECT tree, run, parent, pmod(run, parent_copies), transform(folded, hash -> sha2(concat(before, hash, after), 256)), concat(siblings, before, after)
+    SELECT tree, run, parent, pmod(run, parent_copies), transform(folded, hash -> unhex(sha2(concat(before, lower(hex(hash)), after), 256))),
+           concat(siblings, unhex(concat(before, after)))
     FROM climb JOIN {nodes} USING (node, copy)
 )
-SELECT tree, run AS position, folded, siblings FROM climb WHERE node = :top LIMIT ALL
+SELECT tree, run AS position, folded, lower(hex(siblings)) AS siblings FROM climb WHERE node = :top LIMIT ALL
 """
 
 
@@ -140,11 +142,12 @@ def verified(manifest: Manifest, present: str) -> DataFrame:
     """
     spark, runs = manifest.runs.sparkSession, manifest.runs
     hashes = F.col("members.leaf")
-    start = runs.select("tree", "position", "node", F.when(F.col("alone"), F.col("members.row")[present]).otherwise(F.transform(
-        "members", lambda m: F.sha2(F.concat(_before(hashes, m["at"] % FAN), m["row"][present], _after(hashes, m["at"] % FAN)), 256))).alias("folded"))
+    now = lambda m: F.when(F.col("alone"), m["row"][present]).otherwise(
+        F.sha2(F.concat(_before(hashes, m["at"] % FAN), m["row"][present], _after(hashes, m["at"] % FAN)), 256))
+    start = runs.select("tree", "position", "node", F.transform("members", lambda m: F.unhex(now(m))).alias("folded"))
     climbed = spark.sql(CLIMB, runs=start, nodes=manifest.nodes, args={"top": manifest.top})
     at, hashes = F.col("leaf.at") % FAN, F.col("hashes")
-    folded = F.get("folded", at.cast("int"))
+    folded = F.lower(F.hex(F.get("folded", at.cast("int"))))
     added = {"subroot": F.col("subroot"), "root": F.lit(manifest.root),
              "proof_sha256": F.sha2(F.concat(_before(hashes, at), _after(hashes, at), "siblings"), 256),
              "folded_root": folded, "verified": F.coalesce(folded == F.lit(manifest.root), F.lit(False))}
