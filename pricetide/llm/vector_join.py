@@ -2,11 +2,11 @@
 
 On unit vectors a cosine of ``c`` is a distance of ``sqrt(2 - 2c)``, so "cosine
 at least c" is a range join in a metric space.  Pivots partition each label's
-vectors: a vector's home is the cell of its nearest pivot.  If x (home p) and y
-(home q) are within distance r, then by the triangle inequality
-``d(y,p) <= d(x,p) + r <= d(x,q) + r <= d(y,q) + 2r``.  So y is copied to every
-cell whose pivot is at most 2r farther than its nearest, and each x finds all its
-partners in its home cell.  Cells are joined independently of one another.
+vectors: a vector's home is the cell of its nearest pivot.  The points as near to
+pivot p as to pivot q form a plane between the two cells.  If x (home p) and y
+(home q) are within distance r, the way from x to y crosses that plane, so both
+are within r of it.  A pair of cells is therefore joined on the vectors near the
+plane between them alone, and every pair of vectors meets in one place only.
 """
 
 from __future__ import annotations
@@ -21,12 +21,16 @@ from pricetide.llm.components import connected_components
 from pricetide.session import stored
 
 MIN_COSINE = 0.98
-#: Vectors a pivot should have on average.
-CELL_ROWS = 4_000
+#: Vectors a pivot should have on average.  Smaller cells save comparisons and cost copies.
+CELL_ROWS = 12_000
 #: Pivots of all labels together, which bounds what each task gets of them.
 MAX_PIVOTS = 4_096
-#: Vectors compared in one group; larger cells are cut into pairs of blocks.
-GROUP_ROWS = 4_000
+#: Vectors of one group; larger pairs of cells are cut into pairs of blocks.
+GROUP_ROWS = 30_000
+#: Cosines that a task holds at once.
+AT_ONCE = 4_000_000
+#: Error that a cosine in single precision may have; closer ones are computed in double precision.
+SINGLE = 1e-5
 #: Room for rounding when cells are chosen; the cosine decides on its own.
 SLACK = 1e-9
 
@@ -57,7 +61,7 @@ def _pivots(vectors: DataFrame) -> dict:
 
 
 def _cells(pivots, reach: float):
-    """Column function: the cells of a vector, its home first."""
+    """Column function: a vector's home cell, then the cells whose vectors may be within ``reach`` of it."""
     @F.pandas_udf("array<int>")
     def of(labels: pd.Series, vectors: pd.Series) -> pd.Series:
         out = pd.Series([[0]] * len(vectors), dtype=object)
@@ -66,46 +70,73 @@ def _cells(pivots, reach: float):
             centres = pivots.value.get((label, size))
             if centres is None:
                 continue
-            away = np.sqrt(np.maximum(0, 2 - 2 * _unit(vectors.iloc[at]) @ centres.T))
-            order = np.argsort(away, axis=1, kind="stable")
-            near = np.take_along_axis(away, order, 1)
-            counts = (near <= near[:, :1] + 2 * reach + SLACK).sum(axis=1)
-            for i, row, n in zip(at, order, counts):
-                out.iloc[i] = row[:n].tolist()
+            between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+            cosines = _unit(vectors.iloc[at]) @ centres.T
+            homes = cosines.argmax(axis=1)
+            near = cosines.max(axis=1, keepdims=True) - cosines <= reach * between[homes] + SLACK
+            near[np.arange(len(at)), homes] = False
+            for i, home, row in zip(at, homes, near):
+                out.iloc[i] = [int(home), *np.flatnonzero(row).tolist()]
         return out
 
     return of
 
 
-def _join_cell(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Partner counts of the vectors at home here, and links that connect what is connected.
+def _near_pairs(units: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float):
+    """Positions of the linked pairs between two sets of rows, a part of ``left`` at a time."""
+    single = units.astype(np.float32)
+    others, step = single[right].T, max(1, AT_ONCE // max(1, len(right)))
+    for start in range(0, len(left), step):
+        part = left[start:start + step]
+        cosines = single[part] @ others
+        i, j = np.divmod(np.flatnonzero(cosines >= min_cosine - SINGLE), max(1, len(right)))
+        unsure = np.flatnonzero(cosines[i, j] < min_cosine + SINGLE)
+        i, j = part[i], right[j]
+        wrong = [at[np.einsum("ij,ij->i", units[i[at]], units[j[at]]) < min_cosine]
+                 for at in np.array_split(unsure, len(unsure) // 100_000 + 1)]
+        linked = np.ones(len(i), bool)
+        linked[np.concatenate(wrong)] = False
+        yield i[linked], j[linked]
+
+
+def _connect(parent: np.ndarray, one: np.ndarray, two: np.ndarray):
+    """Joins trees that the pairs connect; returns the trees and the pairs that were needed."""
+    used = []
+    while len(apart := np.flatnonzero(parent[one] != parent[two])):
+        one, two = one[apart], two[apart]
+        roots, at = np.unique(np.maximum(parent[one], parent[two]), return_index=True)
+        parent[roots] = np.minimum(parent[one], parent[two])[at]
+        used.append((one[at], two[at]))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    return parent, used
+
+
+def _join_cells(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+    """Partner counts between two cells or within one, and links that connect what is connected.
 
     ``n`` is the number of vectors that the row's vector links to (with ``other``
     NULL); rows with ``other`` are links.
     """
     ids, weight = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
     block, home = rows["block"].to_numpy(), rows["home"].to_numpy()
-    same = rows["first"].iat[0] == rows["second"].iat[0]
-    units = _unit(rows["vector"])
-    linked = units @ units.T >= min_cosine
-    np.fill_diagonal(linked, False)
-    counted = linked if same else linked & (block[:, None] != block[None, :])
-    partners = counted @ weight
-    hit = home & (partners > 0)
-    one, two, left = [], [], np.flatnonzero(linked.any(axis=1))
-    while len(left) > 1:
-        front, left = [left[0]], left[1:]
-        while front and len(left):
-            at = front.pop()
-            near = linked[at, left]
-            hits = left[near].tolist()
-            one += [at] * len(hits)
-            two += hits
-            front += hits
-            left = left[~near]
-    return pd.DataFrame({"vec_id": np.r_[ids[hit], ids[one]],
-                         "other": pd.array([None] * int(hit.sum()) + ids[two].tolist(), "Int64"),
-                         "n": np.r_[partners[hit], np.zeros(len(one), np.int64)].astype(np.int64)})
+    first, second = rows["first"].iat[0], rows["second"].iat[0]
+    low, high = rows["low"].iat[0], rows["high"].iat[0]
+    sides = {((low, first), (high, second)), ((low, second), (high, first))} if low != high else {((low, first), (low, second))}
+    units, partners, parent, used = _unit(rows["vector"]), np.zeros(len(rows)), np.arange(len(rows)), []
+    for one, two in sides:
+        left, right = (np.flatnonzero((home == cell) & (block == part)) for cell, part in (one, two))
+        for i, j in _near_pairs(units, left, right, min_cosine):
+            if one == two:  # here each pair comes up in both orders, and each row with itself
+                i, j = i[i < j], j[i < j]
+            partners += np.bincount(i, weight[j], len(rows)) + np.bincount(j, weight[i], len(rows))
+            parent, more = _connect(parent, i, j)
+            used += more
+    hit = partners > 0
+    ends = [np.concatenate([ids[:0], *(ids[pair[k]] for pair in used)]) for k in (0, 1)]
+    return pd.DataFrame({"vec_id": np.r_[ids[hit], ends[0]],
+                         "other": pd.array([None] * int(hit.sum()) + ends[1].tolist(), "Int64"),
+                         "n": np.r_[partners[hit], np.zeros(len(ends[0]))].astype(np.int64)})
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -121,20 +152,22 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     compared.  Equal vectors are compared once and counted in full.
     """
     spark = vectors.sparkSession
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
+    # Numbers in single precision stay so until they are compared, which halves what is moved.
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = vectors.select("vec_id", "label", F.col("embedding").cast(kind).alias("vector"))
     rows = rows.withColumn("usable", usable("vector", "label"))
     distinct = stored(rows.where("usable").groupBy("label", "vector")
                       .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
     reach = float(np.sqrt(2 - 2 * min_cosine))
     cells = _cells(spark.sparkContext.broadcast(_pivots(distinct)), reach)
-    placed = distinct.withColumn("cells", cells("label", "vector")) \
-        .select("vec_id", "label", "vector", "copies", F.posexplode("cells").alias("place", "pivot")) \
-        .withColumn("cell", F.concat_ws("/", F.col("label").cast("string"), F.size("vector"), "pivot")) \
-        .withColumn("home", F.col("place") == 0)
-    groups = in_block_pairs(placed, "cell", "vec_id", GROUP_ROWS) \
-        .select("cell", "first", "second", "block", "vec_id", "vector", "copies", "home")
-    found = stored(groups.groupBy("cell", "first", "second").applyInPandas(
-        lambda group: _join_cell(group, min_cosine), "vec_id bigint, other bigint, n bigint"))
+    placed = distinct.withColumn("cells", cells("label", "vector")).withColumn("home", F.get("cells", F.lit(0))) \
+        .select("vec_id", "label", "vector", "copies", "home", F.explode("cells").alias("_with")) \
+        .withColumns({"low": F.least("home", "_with"), "high": F.greatest("home", "_with")}) \
+        .withColumn("pair", F.concat_ws("/", F.col("label").cast("string"), F.size("vector"), "low", "high"))
+    groups = in_block_pairs(placed, "pair", "vec_id", GROUP_ROWS) \
+        .select("pair", "low", "high", "first", "second", "block", "vec_id", "vector", "copies", "home")
+    found = stored(groups.groupBy("pair", "first", "second").applyInPandas(
+        lambda group: _join_cells(group, min_cosine), "vec_id bigint, other bigint, n bigint"))
     counts = found.where("other IS NULL").groupBy("vec_id").agg(F.sum("n").alias("n"))
     reachable = connected_components(found.where("other IS NOT NULL"), "vec_id", "other")
     groups = distinct.join(counts, "vec_id", "left") \

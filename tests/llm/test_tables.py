@@ -2,8 +2,11 @@
 
 import json
 import random
+from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +94,15 @@ def test_repeated_identifiers_lose_no_call_and_no_result(spark):
     assert found == [(0, "c", "no call", "whose?", "None"), (0, "c", "unanswered", "", "{'x': 7}"), (0, "c", "unanswered", "", "{'x': 8}"),
                      (1, "c", "no call", "early", "None"), (1, "c", "ok", "A", "{'x': 1}"), (1, "c", "ok", "B", "{'x': 2}"), (1, "c", "repeated result", "C", "None"),
                      (1, "d", "unanswered", "", "{'x': '$c'}"), (1, "e", "invalid", "", "{'x': '$5 only'}")]
+
+
+def test_pivots_spare_comparisons(spark):
+    """Vectors made up at random, which lie far from each other: cells meet only near the plane between them."""
+    rng = np.random.default_rng(1)
+    units = rng.normal(size=(2400, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    pivots = SimpleNamespace(value={(0, 64): units[:24]})
+    cells = vector_join._cells(pivots, 0.2).func(pd.Series([0] * 2400), pd.Series(list(units)))
+    rows = Counter((min(near[0], other), max(near[0], other), near[0]) for near in cells for other in near)
+    pairs = sum(n * rows[a, b, b] if a != b else n * n / 2 for (a, b, home), n in rows.items() if home == a)
+    assert pairs < 0.6 * 2400 ** 2 / 2
