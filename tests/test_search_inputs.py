@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from pricetide.operators import search
 from pricetide.operators.offers import union_offers, validate_offers
 from pricetide.operators.search import approx_term_reach, page_summary, search_results_page
 from pricetide.schemas import TABLE_SCHEMAS
@@ -78,3 +79,24 @@ def test_results_page_and_its_summary(spark):
     assert shown == {1: laptops, 2: laptops, 3: [(1, "Phone")]}
     summary = {r.request_id: (r.offer_count, r.has_more) for r in page_summary(requests, page).collect()}
     assert summary == {i: (len(shown.get(i, [])), len(shown.get(i, [])) >= 10) for i in (1, 2, 3, 5)}
+
+
+def test_equal_searches_share_their_answer(spark, monkeypatch):
+    """Made-up searches on one popular term: parts of an answer reach every request, and what is equal is worked out once."""
+    monkeypatch.setattr(search, "PART_RANKS", 7)
+    searches = _table(spark.createDataFrame([(1, "lamp"), (2, "lamp")], "product_search_id long, searched_product_name string"), "product_search")
+    offers = _table(spark.range(40).select(
+        F.col("id").alias("scraped_product_id"), (F.col("id") % 2 + 1).alias("product_search_id"), F.col("id").alias("position"),
+        F.concat(F.when(F.col("id") % 3 == 0, "Lamp ").otherwise("Bulb "), F.col("id").cast("string")).alias("name"), F.concat(F.lit("l"), (F.col("id") % 10).cast("string")).alias("link"))
+        .withColumns({"filters": F.lit("relevance"), "page_number": F.lit(1), "source_rank": F.lit(0)}), "scraped_product")
+    requests = _table(spark.range(30).select(F.col("id").alias("request_id"), F.lit("lamp").alias("product_search"), F.nullif(F.col("id") % 3, F.lit(0)).alias("user_id")), "search_request")
+    watchlist = _table(spark.createDataFrame([(1, 5), (1, 6), (2, 6)], "user_id long, tracked_product_id long"), "watchlist")
+    products = _table(spark.createDataFrame([(5, "l5"), (6, "l6")], "tracked_product_id long, product_link string"), "tracked_product")
+
+    assert {tuple(r) for r in search.cached_offers(requests, searches, offers).collect()} == {(r, o + 1, o, 2) for r in range(30) for o in range(40)}
+    assert {tuple(r) for r in search.filter_relevant(requests, searches, offers).collect()} == {(r, o, o + 1) for r in range(30) for o in range(0, 40, 3)}
+    tracked = {0: (), 1: (5, 6), 2: (6,)}
+    assert {tuple(r) for r in search.mark_tracked(requests, searches, offers, watchlist, products).collect()} == {
+        (r, o, o % 10 in tracked[r % 3]) for r in range(30) for o in range(40)}
+    equal = search.first_of_equal(requests, ["product_search", "filters"])
+    assert {tuple(r) for r in equal.collect()} == {(r, 0) for r in range(30)} and search.only_first(requests, equal).count() == 1
