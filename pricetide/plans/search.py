@@ -130,8 +130,13 @@ def search_results_page(spark: SparkSession, tables_dir: str,
 
 
 def page_summary(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    requests = _t(spark, tables_dir, "search_request")
-    return ops.page_summary(requests, search_results_page(spark, tables_dir, as_of))
+    """Equal searches show the same page, which is made and counted once."""
+    requests, *cache = _cache(spark, tables_dir)
+    equal = ops.first_of_equal(requests, ["product_search", "category", "filters", "page_number"])
+    firsts = ops.only_first(requests, equal)
+    page = ops.search_results_page(firsts, *cache, _t(spark, tables_dir, "raw_page"), _t(spark, tables_dir, "store_source"), as_of)
+    summary = ops.page_summary(firsts, page).withColumnRenamed("request_id", "first_id")
+    return equal.join(summary, "first_id").select("request_id", "offer_count", "has_more")
 
 
 def approx_term_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
