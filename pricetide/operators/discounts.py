@@ -27,9 +27,10 @@ def highest_before(prices: DataFrame, asked: DataFrame, days: int) -> DataFrame:
     own = asked.select(PRODUCT, "day", "at", F.lit(None).cast("decimal(10,2)"), ROW_ID)
     rows = prices.select(PRODUCT, "day", "at", "price", F.lit(None).cast("bigint").alias(ROW_ID), F.lit(0).alias("part")) \
         .union(first.withColumn("part", F.lit(1))).union(own.withColumn("part", F.lit(2)))
-    in_day = Window.partitionBy(PRODUCT, "day").orderBy("at")
-    edges = rows.withColumn("_from", F.max("price").over(in_day.rangeBetween(0, Window.unboundedFollowing))) \
-        .withColumn("_until", F.max("price").over(in_day.rangeBetween(Window.unboundedPreceding, -1))) \
+    # Both maxima run on from the day's end that they start at; a frame up to the far end is read anew for each row.
+    in_day = Window.partitionBy(PRODUCT, "day")
+    edges = rows.withColumn("_from", F.max("price").over(in_day.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_until", F.max("price").over(in_day.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))) \
         .where("part > 0").groupBy(ROW_ID).agg(F.max(F.when(F.col("part") == 1, F.col("_from")).otherwise(F.col("_until"))).alias("_edge"))
     # Days with a price or a question, each with the highest price of the whole days before it.
     by_day = prices.groupBy(PRODUCT, "day").agg(F.max("price").alias("_most")).unionByName(

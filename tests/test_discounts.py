@@ -29,3 +29,10 @@ def test_highest_price_before_equals_a_plain_look_back(spark, days):
             want[i] = (price + discount, max(before, default=None), max(before) >= price + discount if before else None)
     got = {r.price_history_id: (r.list_price, r.highest_price, r.is_real) for r in check_discounts(spark.createDataFrame(rows, TABLE_SCHEMAS["price_history"]), days).collect()}
     assert got == want
+
+
+def test_no_frame_reaches_to_the_far_end_of_a_day(spark):
+    """Such a frame is read anew for each row, so a day with many prices of a product would take its square."""
+    prices = spark.createDataFrame([], TABLE_SCHEMAS["price_history"])
+    plan = check_discounts(prices)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$()" in plan and "unboundedfollowing$()" not in plan
