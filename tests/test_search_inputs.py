@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pricetide.operators import search
 from pricetide.operators.offers import union_offers, validate_offers
 from pricetide.operators.search import approx_term_reach, page_summary, search_results_page
 from pricetide.schemas import TABLE_SCHEMAS
+from pricetide.sources import listings
 from pricetide.sources.listings import json_listing_offers
 from pricetide.sources.tables import load_table
 
@@ -100,3 +102,12 @@ def test_equal_searches_share_their_answer(spark, monkeypatch):
         (r, o, o % 10 in tracked[r % 3]) for r in range(30) for o in range(40)}
     equal = search.first_of_equal(requests, ["product_search", "filters"])
     assert {tuple(r) for r in equal.collect()} == {(r, 0) for r in range(30)} and search.only_first(requests, equal).count() == 1
+
+
+def test_cards_are_handed_on_a_few_pages_at_a_time():
+    """Made-up pages of two cards each."""
+    body = '<li class="type-product"><h3 class="product-title">Lamp</h3></li>' * 2
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(250)), "platform": ["woo"] * 250, "body": [body] * 250})
+    parts = list(listings._read_cards(iter([batch])))
+    assert [part.num_rows for part in parts] == [200, 200, 100]
+    assert [(r["page_id"], r["position"], r["name"]) for part in parts for r in part.to_pylist()] == [(i, k, "Lamp") for i in range(250) for k in (0, 1)]
