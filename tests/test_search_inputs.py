@@ -104,6 +104,24 @@ def test_equal_searches_share_their_answer(spark, monkeypatch):
     assert {tuple(r) for r in equal.collect()} == {(r, 0) for r in range(30)} and search.only_first(requests, equal).count() == 1
 
 
+def test_an_offer_is_repeated_for_many_requests_in_a_row(spark, monkeypatch):
+    """Made-up searches on one popular term: groups of requests get whole answers, in runs of equal offers."""
+    monkeypatch.setattr(search, "PART_RANKS", 7)
+    monkeypatch.setattr(search, "PART_REQUESTS", 10, raising=False)
+    searches = _table(spark.createDataFrame([(1, "lamp")], "product_search_id long, searched_product_name string"), "product_search")
+    offers = _table(spark.range(40).select(F.col("id").alias("scraped_product_id"), F.lit(1).alias("product_search_id"), F.col("id").alias("position"))
+                    .withColumns({"filters": F.lit("relevance"), "page_number": F.lit(1), "source_rank": F.lit(0)}), "scraped_product")
+    requests = _table(spark.range(30).select(F.col("id").alias("request_id"), F.lit("lamp").alias("product_search")), "search_request")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # large tables are not broadcast either
+    try:
+        rows = search.cached_offers(requests, searches, offers).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(tuple(r) for r in rows) == [(r, o + 1, o, 1) for r in range(30) for o in range(40)]
+    assert 1 + sum(a.rank != b.rank for a, b in zip(rows, rows[1:])) <= 40 * 3
+
+
 def test_cards_are_handed_on_a_few_pages_at_a_time():
     """Made-up pages of two cards each."""
     body = '<li class="type-product"><h3 class="product-title">Lamp</h3></li>' * 2
